@@ -9,6 +9,8 @@ build an :class:`~reachbook.plans.run.AttributionRun` with a ``RunConfig``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from reachbook.config import RunConfig
 from reachbook.functions.expressions import classify_market as market_of
 from reachbook.functions.expressions import map_channel as channel_of
 from reachbook.functions.expressions import with_period_columns
-from reachbook.operators import allocate, facts, kpis, trends
+from reachbook.operators import allocate, facts, insights, kpis, quality, trends
 from reachbook.operators.windows import lookback_window, reporting_window, window_counts
 from reachbook.plans.run import AttributionRun
 from reachbook.sources import staging
@@ -246,3 +248,141 @@ def trend_weekly(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> Da
 def roi_swing_check(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Months whose ROI moved more than the swing limit from the month before."""
     return trends.roi_swing_check(_run(spark, root, cfg).trend_monthly, cfg)
+
+
+# Data-quality checks
+
+
+def _web_split(run: AttributionRun):
+    return quality.split_web_by_pinning(run.staged_web, run.properties)
+
+
+def date_gaps(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Days missing from each property's staged series between its first and last date."""
+    return quality.date_gaps(_run(spark, root, cfg).staged_web)
+
+
+def market_match_rate(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """How many staged campaign-days yield a market from their campaign name."""
+    return quality.market_match_rate(_run(spark, root, cfg).staged_ads, cfg)
+
+
+def market_allowlist(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Reported outcome markets that are not configured, with their row counts."""
+    return quality.market_allowlist(_run(spark, root, cfg).outcomes, cfg)
+
+
+def no_rows_dropped(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Rows lost by market classification across the staged sources."""
+    run = _run(spark, root, cfg)
+    before = [run.staged_web, run.staged_ads, run.outcomes]
+    after = [
+        facts.web_with_market(run.staged_web, run.properties, cfg),
+        facts.ads_with_market(run.staged_ads, cfg),
+        run.outcomes,
+    ]
+    return quality.no_rows_dropped(spark, before, after, cfg.drop_tolerance)
+
+
+def no_row_multiplication(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Whether costing the fact multiplied its rows."""
+    run = _run(spark, root, cfg)
+    return quality.no_row_multiplication(spark, run.fact, run.costed, cfg.multiplication_factor)
+
+
+def shares_sum_to_one(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Whether online lead shares sum to one in every period and market."""
+    shares = allocate.with_online_lead_share(_run(spark, root, cfg).costed, cfg)
+    return quality.shares_sum_to_one(shares, cfg.share_tolerance)
+
+
+def output_checks(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Headline KPI checks: positive cost per new patient, new patients within leads."""
+    return quality.output_checks(_run(spark, root, cfg).overview)
+
+
+def unclassified_rate(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Share of staged web and ad rows that get no market."""
+    run = _run(spark, root, cfg)
+    main, _ = _web_split(run)
+    return quality.unclassified_rate(main, run.staged_ads, cfg)
+
+
+def unclassified_values(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """The 20 most frequent unmatched cities and campaign names."""
+    run = _run(spark, root, cfg)
+    main, _ = _web_split(run)
+    return quality.unclassified_values(main, run.staged_ads, cfg)
+
+
+def flag_anomalies(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Fact rows that spend without leads or have many sessions without leads."""
+    return quality.flag_anomalies(_run(spark, root, cfg).fact)
+
+
+def input_check_suite(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Every declared input check per source, with each source's first failure."""
+    run = _run(spark, root, cfg)
+    main, secondary = _web_split(run)
+    return quality.input_check_suite(main, secondary, run.staged_ads, run.outcomes, cfg)
+
+
+def source_freshness_gate(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Freshness verdict per extraction source from its latest logged run."""
+    as_of = dt.datetime.combine(cfg.as_of, dt.time(18, 0), tzinfo=dt.timezone.utc)
+    return quality.source_freshness(Tables(spark, root).extract_runs, as_of, cfg.freshness_hours)
+
+
+# Insights
+
+
+def period_deltas(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Change in modelled new patients and cost per new patient from the previous period, per market."""
+    return insights.period_deltas(_run(spark, root, cfg).attributed, cfg)
+
+
+def cpc_heatmap(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Cost per click by market, brand or non-brand campaign type and period."""
+    run = _run(spark, root, cfg)
+    return insights.cpc_heatmap(run.staged_ads, cfg, run.window)
+
+
+def campaign_drilldown(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Media results per ad campaign over the reporting window."""
+    run = _run(spark, root, cfg)
+    return insights.campaign_drilldown(run.staged_ads, cfg, run.window)
+
+
+def drilldown_series(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Daily web and ad series per market and channel over the reporting window."""
+    run = _run(spark, root, cfg)
+    web = facts.aggregate_web(run.staged_web, run.properties, cfg, run.window, bucket="day")
+    ads = facts.aggregate_ads(run.staged_ads, cfg, run.window, bucket="day")
+    return facts.blend(web, ads, ("date", "market", "channel"))
+
+
+def funnel(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Funnel steps per market and channel for the reporting month."""
+    return insights.funnel(_run(spark, root, cfg).reporting)
+
+
+def channel_mix(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Each channel's share of its market's leads and new patients in the reporting month."""
+    return insights.channel_mix(_run(spark, root, cfg).reporting)
+
+
+def referral_composition(spark: SparkSession, root: str) -> DataFrame:
+    """Self-referral composition of new patients per month and market."""
+    return insights.referral_composition(Tables(spark, root).referral_counts)
+
+
+def referral_share_check(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Whether self-referral category shares sum to one per month and market."""
+    return insights.referral_share_check(referral_composition(spark, root), cfg.share_tolerance)
+
+
+def exceptions(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """High cost per patient, large campaign CPC moves and falling new patients."""
+    run = _run(spark, root, cfg)
+    deltas = insights.period_deltas(run.attributed, cfg)
+    return insights.exceptions(run.by_market, deltas, run.staged_ads, cfg, run.window)
