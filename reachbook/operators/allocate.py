@@ -38,7 +38,7 @@ UNAVAILABLE = "unavailable"
 DIRECT = "direct_from_key_events"
 
 
-def allocate_fee(fact: DataFrame, cfg: RunConfig) -> DataFrame:
+def allocate_fee(fact: DataFrame, cfg: RunConfig, by: tuple[str, ...] = ()) -> DataFrame:
     """Adds ``media_spend``, ``agency_fee`` and ``all_in_cost``.
 
     Each fee rule's pool (fee per period x share) is spread over that
@@ -46,7 +46,7 @@ def allocate_fee(fact: DataFrame, cfg: RunConfig) -> DataFrame:
     when the weights sum to 0 or less. A channel with no rows in a period
     gets no fee there.
     """
-    by_period_channel = Window.partitionBy("period", "channel")
+    by_period_channel = Window.partitionBy(*by, "period", "channel")
     fee = cfg.fee_per_period
     agency_fee = F.lit(0.0)
     for rule in reversed(cfg.fee_rules):
@@ -68,9 +68,9 @@ def online_leads(cfg: RunConfig):
     return F.when(F.col("channel").isin(*cfg.online_channels), F.col("leads")).otherwise(F.lit(0.0))
 
 
-def with_online_lead_share(costed: DataFrame, cfg: RunConfig) -> DataFrame:
+def with_online_lead_share(costed: DataFrame, cfg: RunConfig, by: tuple[str, ...] = ()) -> DataFrame:
     """Adds each row's share of online leads in its period and market (0 when none)."""
-    total = F.sum(online_leads(cfg)).over(Window.partitionBy("period", "market"))
+    total = F.sum(online_leads(cfg)).over(Window.partitionBy(*by, "period", "market"))
     return costed.withColumn("online_lead_share", F.when(total > 0, online_leads(cfg) / total).otherwise(F.lit(0.0)))
 
 
@@ -93,16 +93,18 @@ def attach_outcomes(fact: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def attribute_outcomes(costed: DataFrame, outcomes: DataFrame, cfg: RunConfig) -> DataFrame:
+def attribute_outcomes(
+    costed: DataFrame, outcomes: DataFrame, cfg: RunConfig, by: tuple[str, ...] = ()
+) -> DataFrame:
     """Spreads each market's monthly new patients over its rows by online leads.
 
     Rows of a month and market with no online leads, or no report, get 0.
     Every row is labelled ``unavailable`` when there are no outcome reports.
     """
-    shared = with_online_lead_share(costed, cfg)
+    shared = with_online_lead_share(costed, cfg, by)
     lookup = outcome_lookup(outcomes).withColumn("_matched", F.lit(True))
     joined = shared.join(lookup, ["month", "market"], "left")
-    total = F.sum(online_leads(cfg)).over(Window.partitionBy("month", "market"))
+    total = F.sum(online_leads(cfg)).over(Window.partitionBy(*by, "month", "market"))
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     nps = F.when(
         (total > 0) & matched,
@@ -110,7 +112,7 @@ def attribute_outcomes(costed: DataFrame, outcomes: DataFrame, cfg: RunConfig) -
     ).otherwise(F.lit(0.0))
     method = F.when(outcomes.exists(), F.lit(PROPORTIONAL)).otherwise(F.lit(UNAVAILABLE))
     return joined.withColumns({"online_nps_attributed": nps, "attribution_method": method}).select(
-        *ATTRIBUTED_COLUMNS
+        *by, *ATTRIBUTED_COLUMNS
     )
 
 

@@ -47,17 +47,19 @@ def aggregate_web(
     staged_web: DataFrame,
     properties: DataFrame,
     cfg: RunConfig,
-    window: tuple[dt.date, dt.date],
+    window: tuple[dt.date, dt.date] | None,
     bucket: str | None = None,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Sessions and leads (key events) per grain for classified rows in the window.
 
-    ``bucket='day'`` keeps the date instead of the period columns.
+    ``bucket='day'`` keeps the date instead of the period columns; ``by``
+    adds leading key columns. A ``window`` of None keeps every date.
     """
     rows = web_with_market(in_window(staged_web, window), properties, cfg).filter(
         F.col("market") != F.lit(UNCLASSIFIED)
     )
-    rows, keys = _bucketed(rows, cfg, bucket)
+    rows, keys = _bucketed(rows, cfg, bucket, by)
     return rows.groupBy(*keys).agg(
         F.sum("sessions").alias("sessions"), F.sum("conversions").alias("leads")
     )
@@ -66,12 +68,13 @@ def aggregate_web(
 def aggregate_ads(
     staged_ads: DataFrame,
     cfg: RunConfig,
-    window: tuple[dt.date, dt.date],
+    window: tuple[dt.date, dt.date] | None,
     bucket: str | None = None,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Spend, clicks and impressions per grain for classified campaigns in the window."""
     rows = ads_with_market(in_window(staged_ads, window), cfg).filter(F.col("market") != F.lit(UNCLASSIFIED))
-    rows, keys = _bucketed(rows, cfg, bucket)
+    rows, keys = _bucketed(rows, cfg, bucket, by)
     return rows.groupBy(*keys).agg(
         F.sum("cost").alias("spend"),
         F.sum("clicks").alias("clicks"),
@@ -79,10 +82,10 @@ def aggregate_ads(
     )
 
 
-def _bucketed(rows: DataFrame, cfg: RunConfig, bucket: str | None):
+def _bucketed(rows: DataFrame, cfg: RunConfig, bucket: str | None, by: tuple[str, ...] = ()):
     if bucket == "day":
-        return rows, ["date", "market", "channel"]
-    return with_period_columns(rows, cfg.cadence), list(GRAIN)
+        return rows, [*by, "date", "market", "channel"]
+    return with_period_columns(rows, cfg.cadence), [*by, *GRAIN]
 
 
 def blend(web_agg: DataFrame, ads_agg: DataFrame, keys=GRAIN) -> DataFrame:
@@ -110,8 +113,8 @@ def blend(web_agg: DataFrame, ads_agg: DataFrame, keys=GRAIN) -> DataFrame:
     )
 
 
-def build_fact(web_agg: DataFrame, ads_agg: DataFrame) -> DataFrame:
-    return blend(web_agg, ads_agg, GRAIN)
+def build_fact(web_agg: DataFrame, ads_agg: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return blend(web_agg, ads_agg, (*by, *GRAIN))
 
 
 def order_fact(fact: DataFrame) -> DataFrame:

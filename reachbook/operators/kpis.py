@@ -41,38 +41,41 @@ def kpi_block(nps, leads, all_in, media, revenue_per_np: float) -> list:
     ]
 
 
-def reporting_month(attributed: DataFrame, min_periods: int = 4) -> DataFrame:
+def reporting_month(attributed: DataFrame, min_periods: int = 4, by: tuple[str, ...] = ()) -> DataFrame:
     """The greatest month with at least ``min_periods`` distinct periods, else the greatest month.
 
-    One row, none for an empty input.
+    One row (per ``by`` key), none for an empty input.
     """
-    per_month = attributed.groupBy("month").agg(F.countDistinct("period").alias("distinct_periods"))
-    chosen = per_month.agg(
+    by = list(by)
+    per_month = attributed.groupBy(*by, "month").agg(F.countDistinct("period").alias("distinct_periods"))
+    chosen = per_month.groupBy(*by).agg(
         F.coalesce(
             F.max(F.when(F.col("distinct_periods") >= min_periods, F.col("month"))), F.max("month")
         ).alias("reporting_month")
     )
-    return chosen.join(per_month, chosen["reporting_month"] == per_month["month"]).select(
-        "reporting_month", "distinct_periods"
-    )
+    return chosen.join(
+        per_month.withColumnRenamed("month", "reporting_month"), [*by, "reporting_month"]
+    ).select(*by, "reporting_month", "distinct_periods")
 
 
-def reporting_rows(attributed: DataFrame, min_periods: int = 4) -> DataFrame:
-    """Attributed rows of the reporting month (a one-row semi join)."""
-    month = reporting_month(attributed, min_periods).select(F.col("reporting_month").alias("month"))
-    return attributed.join(F.broadcast(month), "month", "left_semi")
+def reporting_rows(attributed: DataFrame, min_periods: int = 4, by: tuple[str, ...] = ()) -> DataFrame:
+    """Attributed rows of the reporting month, by a semi join on one row per ``by`` key."""
+    month = reporting_month(attributed, min_periods, by).select(*by, F.col("reporting_month").alias("month"))
+    if not by:
+        month = F.broadcast(month)
+    return attributed.join(month, [*by, "month"], "left_semi")
 
 
-def prefer_reported_totals(attributed: DataFrame, outcomes: DataFrame) -> DataFrame:
+def prefer_reported_totals(attributed: DataFrame, outcomes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (month, market), and per month with market null: reported sums if any report, else modelled."""
     modelled = (
-        attributed.rollup("month", "market")
+        attributed.rollup(*by, "month", "market")
         .agg(
             F.grouping_id().alias("_level"),
             F.sum("online_nps_attributed").alias("_m_np"),
             F.sum("leads").alias("_m_leads"),
         )
-        .filter(F.col("_level") < 3)
+        .filter(F.col("_level") <= 1)
     )
     reported = (
         outcomes.rollup(F.col("month_label").alias("month"), "market")
@@ -81,7 +84,7 @@ def prefer_reported_totals(attributed: DataFrame, outcomes: DataFrame) -> DataFr
             F.sum("new_patients_online").alias("_r_np"),
             F.sum("total_leads").alias("_r_leads"),
         )
-        .filter(F.col("_level") < 3)
+        .filter(F.col("_level") <= 1)
         .withColumnsRenamed({"month": "_r_month", "market": "_r_market", "_level": "_r_level"})
     )
     joined = modelled.join(
@@ -93,6 +96,7 @@ def prefer_reported_totals(attributed: DataFrame, outcomes: DataFrame) -> DataFr
     )
     is_reported = F.col("_r_level").isNotNull()
     return joined.select(
+        *by,
         "month",
         "market",
         is_reported.alias("reported"),
@@ -113,14 +117,16 @@ def kpi_overview(attributed: DataFrame, outcomes: DataFrame, cfg: RunConfig) ->
     )
 
 
-def kpi_by_market(attributed: DataFrame, outcomes: DataFrame, cfg: RunConfig) -> DataFrame:
-    rows = reporting_rows(attributed, cfg.min_periods)
-    costs = rows.groupBy("month", "market").agg(
+def kpi_by_market(
+    attributed: DataFrame, outcomes: DataFrame, cfg: RunConfig, by: tuple[str, ...] = ()
+) -> DataFrame:
+    rows = reporting_rows(attributed, cfg.min_periods, by)
+    costs = rows.groupBy(*by, "month", "market").agg(
         F.sum("all_in_cost").alias("_all_in"), F.sum("media_spend").alias("_media")
     )
-    totals = prefer_reported_totals(rows, outcomes).filter(F.col("market").isNotNull())
-    return costs.join(totals, ["month", "market"]).select(
-        "month", "market", *kpi_block("new_patients", "leads", "_all_in", "_media", cfg.revenue_per_np)
+    totals = prefer_reported_totals(rows, outcomes, by).filter(F.col("market").isNotNull())
+    return costs.join(totals, [*by, "month", "market"]).select(
+        *by, "month", "market", *kpi_block("new_patients", "leads", "_all_in", "_media", cfg.revenue_per_np)
     )
 
 

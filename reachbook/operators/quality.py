@@ -87,7 +87,7 @@ def non_negative(name: str, col: str) -> Check:
 def market_match(cfg: RunConfig, name_col: str = "campaign_name") -> Check:
     matched = classify_market(name_col, cfg.markets) != F.lit(UNCLASSIFIED)
     rate = F.avg(F.when(matched, 1.0).otherwise(0.0))
-    return Check("market_match_rate", WARNING, rate, lambda v: v > 0)
+    return Check("market_match_rate", WARNING, rate, lambda v: F.coalesce(v > 0, F.lit(False)))
 
 
 def market_allowed(cfg: RunConfig) -> Check:

@@ -36,7 +36,9 @@ def lookback_window(as_of: dt.date, days: int = 100) -> tuple[dt.date, dt.date]:
     return as_of - dt.timedelta(days=days), as_of
 
 
-def in_window(df: DataFrame, window: tuple[dt.date, dt.date], date_col: str = "date") -> DataFrame:
+def in_window(df: DataFrame, window: tuple[dt.date, dt.date] | None, date_col: str = "date") -> DataFrame:
+    if window is None:
+        return df
     start, end = window
     return df.filter(F.col(date_col).between(F.lit(start), F.lit(end)))
 

@@ -76,24 +76,26 @@ class Staged:
     quarantine: DataFrame
 
 
-def stage_web_traffic(raw: DataFrame, pulled_by: dt.date | None = None) -> Staged:
+def stage_web_traffic(
+    raw: DataFrame, pulled_by: dt.date | None = None, by: tuple[str, ...] = (), pick=F.max
+) -> Staged:
     """Latest pull per property and date, exact repeats once, null metrics as 0.
 
     ``pulled_by`` limits the input to rows pulled on or before that UTC day,
-    which replays staging as it stood on that day.
+    which replays staging as it stood on that day. ``by`` names extra key
+    columns of ``raw`` (such as a replay date) that stage independently.
+    ``pick=F.min`` keeps the earliest pull instead.
     """
     if pulled_by is not None:
         raw = raw.filter(utc_day("pulled_at") <= F.lit(pulled_by))
     parsed = raw.withColumns({"_date": strict_date("date"), "_pull_day": utc_day("pulled_at")})
     quarantine = parsed.filter(F.col("_date").isNull()).drop("_date", "_pull_day").dropDuplicates()
     valid = parsed.filter(F.col("_date").isNotNull())
-    latest = valid.groupBy("property_id", "_date").agg(F.max("_pull_day").alias("_pull_day"))
-    kept = (
-        valid.join(latest, ["property_id", "_date", "_pull_day"], "left_semi")
-        .drop("_pull_day")
-        .dropDuplicates([c for c in raw.columns] )
-    )
+    key = [*by, "property_id", "_date"]
+    chosen = valid.groupBy(*key).agg(pick("_pull_day").alias("_pull_day"))
+    kept = valid.join(chosen, key + ["_pull_day"], "left_semi").drop("_pull_day").dropDuplicates(raw.columns)
     rows = kept.select(
+        *by,
         "property_id",
         F.col("_date").alias("date"),
         "channel_group",
@@ -111,27 +113,12 @@ def stage_web_traffic(raw: DataFrame, pulled_by: dt.date | None = None) -> Stage
 
 def earliest_web_pulls(raw: DataFrame) -> DataFrame:
     """As :func:`stage_web_traffic`, keeping the earliest pull of each property and date."""
-    parsed = raw.withColumns({"_date": strict_date("date"), "_pull_day": utc_day("pulled_at")})
-    valid = parsed.filter(F.col("_date").isNotNull())
-    first = valid.groupBy("property_id", "_date").agg(F.min("_pull_day").alias("_pull_day"))
-    kept = valid.join(first, ["property_id", "_date", "_pull_day"], "left_semi").dropDuplicates(raw.columns)
-    return kept.select(
-        "property_id",
-        F.col("_date").alias("date"),
-        "channel_group",
-        "city",
-        "source",
-        "medium",
-        zero_if_null("sessions", "long").alias("sessions"),
-        zero_if_null("users", "long").alias("users"),
-        zero_if_null("conversions", "double").alias("conversions"),
-        zero_if_null("event_count", "long").alias("event_count"),
-        "pulled_at",
-    )
+    return stage_web_traffic(raw, pick=F.min).rows
 
 
-def _flatten_ads(raw: DataFrame) -> DataFrame:
+def _flatten_ads(raw: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
+        *by,
         F.col("segments.date").alias("date_text"),
         F.col("customer.id").alias("customer_id"),
         F.col("customer.descriptive_name").alias("account_name"),
@@ -147,8 +134,8 @@ def _flatten_ads(raw: DataFrame) -> DataFrame:
     )
 
 
-def _stage_ads(raw: DataFrame, start, end, pulled_by, pick) -> Staged:
-    flat = _flatten_ads(raw)
+def _stage_ads(raw: DataFrame, start, end, pulled_by, pick, by: tuple[str, ...] = ()) -> Staged:
+    flat = _flatten_ads(raw, by)
     if pulled_by is not None:
         flat = flat.filter(utc_day("pulled_at") <= F.lit(pulled_by))
     # Exact repeats count once; the flattened columns carry every landed value.
@@ -160,7 +147,7 @@ def _stage_ads(raw: DataFrame, start, end, pulled_by, pick) -> Staged:
         valid = valid.filter(F.col("date") >= F.lit(start))
     if end is not None:
         valid = valid.filter(F.col("date") <= F.lit(end))
-    key = ["customer_id", "campaign_id", "date"]
+    key = [*by, "customer_id", "campaign_id", "date"]
     chosen = valid.groupBy(*key).agg(pick(F.col("_pull_day")).alias("_pull_day"))
     kept = valid.join(chosen, key + ["_pull_day"], "left_semi")
     latest_names = F.max_by(
@@ -178,6 +165,7 @@ def _stage_ads(raw: DataFrame, start, end, pulled_by, pick) -> Staged:
         )
         .filter(F.coalesce(F.col("_names.status") != F.lit("REMOVED"), F.lit(True)))
         .select(
+            *by,
             "date",
             "customer_id",
             F.col("_names.account_name").alias("account_name"),
@@ -198,14 +186,16 @@ def stage_ad_performance(
     start: dt.date | None = None,
     end: dt.date | None = None,
     pulled_by: dt.date | None = None,
+    by: tuple[str, ...] = (),
 ) -> Staged:
     """One row per (customer, campaign, date) from the latest pull, cost in dollars.
 
     Several differing rows of that pull are summed and take their names and
     status from the latest-pulled one; campaigns whose status is REMOVED are
-    dropped. ``start`` and ``end`` bound the date, both inclusive.
+    dropped. ``start`` and ``end`` bound the date, both inclusive; ``by`` as
+    in :func:`stage_web_traffic`.
     """
-    return _stage_ads(raw, start, end, pulled_by, F.max)
+    return _stage_ads(raw, start, end, pulled_by, F.max, by)
 
 
 def earliest_ad_pulls(raw: DataFrame) -> DataFrame:
