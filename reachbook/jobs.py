@@ -386,3 +386,9 @@ def exceptions(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> Data
     run = _run(spark, root, cfg)
     deltas = insights.period_deltas(run.attributed, cfg)
     return insights.exceptions(run.by_market, deltas, run.staged_ads, cfg, run.window)
+
+
+def campaign_np_attribution(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Estimated new patients and cost per new patient per ad campaign and month."""
+    run = _run(spark, root, cfg)
+    return insights.campaign_np_attribution(run.staged_ads, run.outcomes, cfg)

@@ -279,3 +279,44 @@ def _label(start: dt.date, cadence: str) -> str:
         return f"{year}-W{week:02d}"
     return start.strftime("%Y-%m")
 
+
+
+def campaign_np_attribution(staged_ads: DataFrame, outcomes: DataFrame, cfg: RunConfig) -> DataFrame:
+    """New patients per ad campaign and month, until leads can be matched to patients.
+
+    A market-month's reported new patients are split into a paid part by the
+    paid share of its reported leads (paid conversions / total leads), and
+    the paid part is spread over that market's campaigns of the month by
+    their share of ad conversions. Campaigns of markets or months without a
+    report, or a month with no ad conversions, get null new patients.
+    """
+    rows = staged_ads.withColumns(
+        {"market": classify_market("campaign_name", cfg.markets), "month": F.date_format("date", "yyyy-MM")}
+    )
+    per = rows.groupBy("month", "market", "customer_id", "campaign_id").agg(
+        F.max_by("campaign_name", "date").alias("campaign_name"),
+        F.sum("cost").alias("spend"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("conversions").alias("ad_leads"),
+    )
+    reported = outcomes.groupBy(F.col("month_label").alias("month"), "market").agg(
+        F.max_by(F.struct("new_patients_online", "paid_conversions", "total_leads"), "row_seq").alias("r")
+    )
+    paid_share = ratio(F.col("r.paid_conversions"), F.col("r.total_leads"))
+    paid_nps = F.col("r.new_patients_online") * paid_share
+    month_leads = F.sum("ad_leads").over(Window.partitionBy("month", "market"))
+    joined = per.join(reported, ["month", "market"], "left")
+    nps = F.when(month_leads > 0, paid_nps * F.col("ad_leads") / month_leads)
+    return joined.select(
+        "month",
+        "market",
+        "customer_id",
+        "campaign_id",
+        "campaign_name",
+        "spend",
+        "clicks",
+        "ad_leads",
+        paid_share.alias("paid_share"),
+        nps.alias("new_patients"),
+        ratio("spend", nps).alias("cpnp"),
+    )

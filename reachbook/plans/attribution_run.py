@@ -27,7 +27,7 @@ from reachbook.operators import allocate, facts, quality
 from reachbook.plans import snapshots
 from reachbook.plans.bundle import kpi_bundle
 from reachbook.plans.run import AttributionRun
-from reachbook.plans.storage import overwrite, overwrite_partitions, shared_root
+from reachbook.plans.storage import folder_for, overwrite, overwrite_partitions, shared_root
 
 
 def _dated(df: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -176,10 +176,10 @@ def _empty_attributed(spark: SparkSession) -> DataFrame:
 def weekly_attribution_run(spark: SparkSession, root: str) -> DataFrame:
     """The weekly run as of 2026-06-29 over 13 weeks, written under the session's shared folder."""
     cfg = RunConfig()
-    return attribution_run(spark, root, f"{shared_root(spark)}/attribution/weekly", cfg)
+    return attribution_run(spark, root, f"{shared_root(spark)}/attribution/{folder_for(root)}/weekly", cfg)
 
 
 def monthly_attribution_run(spark: SparkSession, root: str) -> DataFrame:
     """The monthly run as of 2026-06-29 over 13 months, written under the session's shared folder."""
     cfg = RunConfig(cadence="monthly")
-    return attribution_run(spark, root, f"{shared_root(spark)}/attribution/monthly", cfg)
+    return attribution_run(spark, root, f"{shared_root(spark)}/attribution/{folder_for(root)}/monthly", cfg)

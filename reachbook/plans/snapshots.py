@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reachbook.config import RunConfig
 from reachbook.operators.allocate import ATTRIBUTED_COLUMNS
-from reachbook.plans.storage import overwrite_partitions
+from reachbook.plans.run import AttributionRun
+from reachbook.plans.storage import folder_for, overwrite_partitions, shared_root
 
 RAW = "raw"
 TRANSFORMED = "transformed"
@@ -102,3 +104,17 @@ def snapshot_drift(current: DataFrame, previous: DataFrame) -> DataFrame:
         "cost_current",
         (F.col("cost_current") - F.col("cost_previous")).alias("cost_delta"),
     )
+
+
+def write_stage_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot the staged sources and attributed fact of the default run; read the fact back."""
+    cfg = RunConfig()
+    run = AttributionRun(spark, root, cfg)
+    store = f"{shared_root(spark)}/snapshots/{folder_for(root)}"
+    write_stage_snapshot(
+        store,
+        cfg.as_of,
+        raw={"web_traffic": run.staged_web, "ad_performance": run.staged_ads, "outcome_reports": run.outcomes},
+        transformed=run.attributed,
+    )
+    return load_snapshot(spark, store, cfg.as_of)

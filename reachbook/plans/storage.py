@@ -8,6 +8,7 @@ temporary folder, as in tests.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,3 +47,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
 
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
+
+
+def folder_for(root: str) -> str:
+    """A short, stable folder name for the input tables at ``root``.
+
+    Outputs that resume or accumulate are kept apart per input, so a run over
+    one set of tables never picks up results computed from another.
+    """
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
