@@ -67,7 +67,7 @@ def attribution_run(spark: SparkSession, root: str, out: str, cfg: RunConfig | N
     """
     cfg = cfg or RunConfig()
     out = out.rstrip("/")
-    base = AttributionRun(spark, root, cfg)
+    base = AttributionRun(spark, root, cfg, materialize=False)
 
     staged_paths = {
         "web_traffic": base.web_stage,
@@ -82,6 +82,7 @@ def attribution_run(spark: SparkSession, root: str, out: str, cfg: RunConfig | N
         cfg,
         staged_web=spark.read.parquet(f"{out}/staged/web_traffic"),
         staged_ads=spark.read.parquet(f"{out}/staged/ad_performance"),
+        materialize=False,
     )
 
     main, secondary = quality.split_web_by_pinning(run.staged_web, run.properties)

@@ -1,9 +1,8 @@
 """One attribution run: staged sources to the attributed fact, built lazily.
 
 ``AttributionRun`` wires the operators into one logical plan per output.
-Nothing here triggers an action; callers decide what to write or collect,
-and :meth:`AttributionRun.persist_fact` cuts the lineage once the fact
-exists so that the many small reports built on it do not rescan the input.
+The only action it takes itself is the checkpoint of the attributed fact
+(see the class docstring); callers decide what else to write or collect.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachbook.config import RunConfig
 from reachbook.operators import allocate, facts, kpis, trends
 from reachbook.operators.windows import reporting_window
+from reachbook.plans.storage import ensure_checkpoint_dir
 from reachbook.sources import staging
 from reachbook.sources.tables import Tables
 
@@ -25,6 +25,11 @@ class AttributionRun:
 
     ``pulled_by`` replays the run with only the rows pulled on or before that
     day. Any staged table can be supplied instead of being derived.
+
+    With ``materialize`` (the default) the attributed fact is checkpointed
+    the first time it is used: it is small (periods x markets x channels),
+    and every KPI, trend and check built on it then reads those rows instead
+    of re-running staging once per reference in its plan.
     """
 
     def __init__(
@@ -35,11 +40,13 @@ class AttributionRun:
         pulled_by: dt.date | None = None,
         staged_web: DataFrame | None = None,
         staged_ads: DataFrame | None = None,
+        materialize: bool = True,
     ):
         self.spark = spark
         self.tables = Tables(spark, root)
         self.cfg = cfg or RunConfig()
         self.pulled_by = pulled_by
+        self.materialize = materialize
         if staged_web is not None:
             self.__dict__["staged_web"] = staged_web
         if staged_ads is not None:
@@ -91,23 +98,10 @@ class AttributionRun:
 
     @cached_property
     def attributed(self) -> DataFrame:
-        return allocate.attribute_outcomes(self.costed, self.outcomes, self.cfg)
-
-    def persist_fact(self, path: str | None = None) -> DataFrame:
-        """Materialize the attributed fact once and reuse it for every report.
-
-        With ``path`` the fact is written as Parquet and read back, which is
-        safe against lost executors; otherwise it is checkpointed into the
-        session's checkpoint folder.
-        """
-        if path is not None:
-            self.attributed.write.mode("overwrite").parquet(path)
-            fact = self.spark.read.parquet(path)
-        else:
-            fact = self.attributed.checkpoint(eager=True)
-        self.__dict__["attributed"] = fact
-        for name in ("reporting", "overview", "by_market", "by_channel", "by_market_channel"):
-            self.__dict__.pop(name, None)
+        fact = allocate.attribute_outcomes(self.costed, self.outcomes, self.cfg)
+        if self.materialize:
+            ensure_checkpoint_dir(self.spark)
+            fact = fact.checkpoint(eager=True)
         return fact
 
     @cached_property

@@ -49,7 +49,8 @@ def apply_web_pulls(batch: DataFrame, batch_id: int, store: str) -> None:
     keyed.write.mode("overwrite").partitionBy("day").parquet(f"{landed_path}/batch={batch_id}")
 
     landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
-    days = spark.read.parquet(f"{landed_path}/batch={batch_id}").select("day").distinct()
+    batch_schema = T.StructType(WEB_TRAFFIC.fields + [T.StructField("day", T.StringType())])
+    days = spark.read.schema(batch_schema).parquet(f"{landed_path}/batch={batch_id}").select("day").distinct()
     affected = landed.join(days, "day", "left_semi")
 
     valid = affected.filter(F.col("day") != F.lit(INVALID_DAY)).drop("day", "batch")
