@@ -146,3 +146,12 @@ def round_half_away(c, places: int) -> Column:
 
 def date_lit(d: dt.date | str) -> Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
+
+
+def is_branded(name) -> Column:
+    """True when the campaign name contains ``brand`` in any case; a null name is not branded.
+
+    Negated names (``Non-Brand``, ``NonBrand``) contain the word too and are
+    flagged; use a negation-aware campaign type where that matters.
+    """
+    return F.coalesce(F.lower(col_(name)).contains("brand"), F.lit(False))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reachbook.config import RunConfig
 from reachbook.functions.expressions import classify_market as market_of
+from reachbook.functions.expressions import is_branded
 from reachbook.functions.expressions import map_channel as channel_of
 from reachbook.functions.expressions import with_period_columns
 from reachbook.operators import allocate, facts, insights, kpis, quality, trends
@@ -90,6 +91,16 @@ def classify_market(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) ->
     )
 
 
+def flag_branded(spark: SparkSession, root: str) -> DataFrame:
+    """Branded flag of every distinct ad campaign name, with row counts."""
+    names = Tables(spark, root).ad_performance.select(F.col("campaign.name").alias("campaign_name"))
+    return (
+        names.groupBy("campaign_name")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select("campaign_name", is_branded("campaign_name").alias("is_branded"), "row_count")
+    )
+
+
 def map_channel(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Reporting channel of every distinct web channel group, with row counts."""
     return (

@@ -59,6 +59,66 @@ def _with_detail(df: DataFrame) -> DataFrame:
     return df.withColumn("detail", F.lit(None).cast("string")) if "detail" not in df.columns else df
 
 
+def ingestion_checks(run: AttributionRun) -> DataFrame:
+    """The declared input checks of every source, as check records."""
+    main, secondary = quality.split_web_by_pinning(run.staged_web, run.properties)
+    return quality.input_check_suite(main, secondary, run.staged_ads, run.outcomes, run.cfg)
+
+
+def transform_checks(spark: SparkSession, run: AttributionRun, attributed: DataFrame) -> DataFrame:
+    """Row guards around classification and costing, and the lead-share check."""
+    cfg = run.cfg
+    dropped = quality.no_rows_dropped(
+        spark,
+        [run.staged_web, run.staged_ads, run.outcomes],
+        [facts.web_with_market(run.staged_web, run.properties, cfg), facts.ads_with_market(run.staged_ads, cfg), run.outcomes],
+        cfg.drop_tolerance,
+    )
+    multiplied = quality.no_row_multiplication(spark, run.fact, run.costed, cfg.multiplication_factor)
+    shares = quality.shares_sum_to_one(allocate.with_online_lead_share(attributed, cfg), cfg.share_tolerance)
+    return (
+        quality.as_results(dropped, "transform", "all", "no_rows_dropped", ["before_rows", "after_rows", "drop_rate"], "drop_rate")
+        .unionByName(
+            quality.as_results(multiplied, "transform", "fact", "no_row_multiplication", ["before_rows", "after_rows"], "after_rows")
+        )
+        .unionByName(
+            quality.as_results(shares, "transform", "attributed", "shares_sum_to_one", ["groups", "failing_groups"], "failing_groups")
+        )
+    )
+
+
+def output_checks(run: AttributionRun) -> DataFrame:
+    """Headline KPI checks on the overview row, as check records."""
+    return _with_detail(quality.output_checks(run.overview)).select(
+        F.lit("output").alias("stage"), F.lit("kpis").alias("source"), "name", "passed", "severity", "observed", "detail"
+    )
+
+
+def check_records(spark: SparkSession, run: AttributionRun) -> DataFrame:
+    """Every check of a run: ingestion, transform and output, with stage, source, name and detail."""
+    ingestion = _with_detail(ingestion_checks(run).drop("seq", "first_failure"))
+    return ingestion.unionByName(transform_checks(spark, run, run.attributed)).unionByName(output_checks(run))
+
+
+def quality_report(spark: SparkSession, root: str, out: str, cfg: RunConfig | None = None) -> DataFrame:
+    """Write every check record of a run and its summary under ``out``; return the summary.
+
+    The summary counts checks, failed errors and failed warnings; its status
+    is ``error``, ``warning`` or ``ok``. A run must stop when it is ``error``.
+    """
+    cfg = cfg or RunConfig()
+    run = AttributionRun(spark, root, cfg)
+    _write_quality(spark, out.rstrip("/"), check_records(spark, run), cfg)
+    return spark.read.parquet(f"{out.rstrip('/')}/quality/summary").filter(
+        F.col("run_date") == F.lit(cfg.as_of)
+    ).select("checks", "errors", "warnings", "status")
+
+
+def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The quality report of the default weekly run, written under the session's shared folder."""
+    return quality_report(spark, root, f"{shared_root(spark)}/quality/{folder_for(root)}")
+
+
 def attribution_run(spark: SparkSession, root: str, out: str, cfg: RunConfig | None = None) -> DataFrame:
     """Run one attribution pass over the landed tables in ``root``; write outputs under ``out``.
 
@@ -85,8 +145,7 @@ def attribution_run(spark: SparkSession, root: str, out: str, cfg: RunConfig | N
         materialize=False,
     )
 
-    main, secondary = quality.split_web_by_pinning(run.staged_web, run.properties)
-    ingestion = quality.input_check_suite(main, secondary, run.staged_ads, run.outcomes, cfg)
+    ingestion = ingestion_checks(run)
     checks = _with_detail(ingestion.drop("seq", "first_failure"))
     if not ingestion.filter(~F.col("passed") & (F.col("severity") == quality.ERROR)).isEmpty():
         _write_quality(spark, out, checks, cfg)
@@ -103,43 +162,7 @@ def attribution_run(spark: SparkSession, root: str, out: str, cfg: RunConfig | N
     attributed = spark.read.parquet(fact_path).filter(F.col("run_date") == F.lit(cfg.as_of)).drop("run_date")
     run.__dict__["attributed"] = attributed
 
-    transform = [
-        quality.as_results(
-            quality.no_rows_dropped(
-                spark,
-                [run.staged_web, run.staged_ads, run.outcomes],
-                [facts.web_with_market(run.staged_web, run.properties, cfg), facts.ads_with_market(run.staged_ads, cfg), run.outcomes],
-                cfg.drop_tolerance,
-            ),
-            "transform",
-            "all",
-            "no_rows_dropped",
-            ["before_rows", "after_rows", "drop_rate"],
-            "drop_rate",
-        ),
-        quality.as_results(
-            quality.no_row_multiplication(spark, run.fact, run.costed, cfg.multiplication_factor),
-            "transform",
-            "fact",
-            "no_row_multiplication",
-            ["before_rows", "after_rows"],
-            "after_rows",
-        ),
-        quality.as_results(
-            quality.shares_sum_to_one(allocate.with_online_lead_share(attributed, cfg), cfg.share_tolerance),
-            "transform",
-            "attributed",
-            "shares_sum_to_one",
-            ["groups", "failing_groups"],
-            "failing_groups",
-        ),
-    ]
-    output = _with_detail(quality.output_checks(run.overview)).select(
-        F.lit("output").alias("stage"), F.lit("kpis").alias("source"), "name", "passed", "severity", "observed", "detail"
-    )
-    for t in transform:
-        checks = checks.unionByName(t)
-    checks = checks.unionByName(output)
+    checks = checks.unionByName(transform_checks(spark, run, attributed)).unionByName(output_checks(run))
     summary = _write_quality(spark, out, checks, cfg)
     if summary["status"] == "error":
         return _empty_attributed(spark)

@@ -22,6 +22,9 @@ REFERENCE = {
     "stage_ad_performance": (SOURCES, ("staged",)),
     "load_outcome_reports": (SOURCES, ("staged",)),
     "conform_web_export": (SOURCES, ()),
+    "flag_branded": (SOURCES, ()),
+    "map_channel": (SOURCES, ()),
+    "classify_market": (SOURCES, ()),
     "aggregate_web": (OPERATORS, ("staged", "fact")),
     "aggregate_ads": (OPERATORS, ("staged", "fact")),
     "build_fact": (OPERATORS, ("staged", "fact")),
