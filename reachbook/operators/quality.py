@@ -95,6 +95,31 @@ def market_allowed(cfg: RunConfig) -> Check:
     return Check("market_allowlist", WARNING, F.count_distinct(outside), lambda v: v == 0)
 
 
+def named_checks(specs: list, df: DataFrame, role: str, cfg: RunConfig) -> list[Check]:
+    """Checks from declared names, each a name or a ``{name: argument}`` pair, in order.
+
+    An unknown name is an error, so a misspelt check never passes silently.
+    """
+    factories = {
+        "columns_present": lambda arg: columns_present(df, role),
+        "row_count_min": lambda arg: row_count_min(int(arg)),
+        "date_continuity": lambda arg: date_continuity(),
+        "no_null_dates": lambda arg: no_null_dates(),
+        "cost_non_negative": lambda arg: non_negative("cost_non_negative", "cost"),
+        "conversions_non_negative": lambda arg: non_negative("conversions_non_negative", "conversions"),
+        "market_match_rate": lambda arg: market_match(cfg),
+        "new_patients_non_negative": lambda arg: non_negative("new_patients_non_negative", "new_patients_online"),
+        "market_allowlist": lambda arg: market_allowed(cfg),
+    }
+    checks = []
+    for spec in specs:
+        name, arg = next(iter(spec.items())) if isinstance(spec, dict) else (spec, None)
+        if name not in factories:
+            raise ValueError(f"unknown check {name!r}; known checks: {sorted(factories)}")
+        checks.append(factories[name](arg))
+    return checks
+
+
 def run_checks(df: DataFrame, stage: str, source: str, checks: list[Check]) -> DataFrame:
     """Evaluate ``checks`` over ``df`` in one aggregate; one result row per check, in order."""
     agg = df.agg(*[c.observed.alias(f"_obs_{c.name}") for c in checks])

@@ -49,6 +49,7 @@ def _write_quality(spark: SparkSession, out: str, results: DataFrame, cfg: RunCo
         F.coalesce(F.col("detail"), F.to_json(F.struct(F.col("observed")))).alias("detail"),
     )
     _write_dated(records, f"{out}/quality/checks", cfg)
+    overwrite_partitions(_dated(records, cfg), f"{out}/quality/records_json", ["run_date"], fmt="json")
     saved = spark.read.parquet(f"{out}/quality/checks").filter(F.col("run_date") == F.lit(cfg.as_of))
     summary = quality.quality_summary(saved)
     _write_dated(summary, f"{out}/quality/summary", cfg)

@@ -306,3 +306,68 @@ def load_outcome_reports(reports: DataFrame) -> DataFrame:
         ],
         F.col("row_seq").cast("long").alias("row_seq"),
     )
+
+
+def load_staged_table(
+    spark,
+    path: str,
+    expected_columns: tuple[str, ...],
+    numeric_columns: tuple[str, ...] = (),
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Load a staged table written by any tool, as text columns checked by name.
+
+    Every column is read as text (CSV binds columns by position, so names are
+    checked after the read) and selected by name: a missing expected column
+    raises, an empty input gives an empty table with the expected columns,
+    malformed numbers become 0, ``market`` is stripped and lower-cased and
+    ``date`` is stripped. Extra columns pass through.
+    """
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    raw = reader.load(path)
+    missing = [c for c in expected_columns if c not in raw.columns]
+    if missing:
+        raise ValueError(f"staged table at {path} lacks required columns: {missing}")
+    out = []
+    for c in raw.columns:
+        if c in numeric_columns:
+            out.append(lenient_double(c).alias(c))
+        elif c == "market":
+            out.append(normalize_name(F.col(c).cast("string")).alias(c))
+        elif c == "date":
+            out.append(F.trim(F.col(c).cast("string")).alias(c))
+        else:
+            out.append(F.col(c))
+    return raw.select(*out)
+
+
+def read_outcome_reports_csv(spark, path: str) -> DataFrame:
+    """Monthly outcome reports from a CSV file with a header.
+
+    The seven report columns are required; malformed numbers stay null
+    (unlike staged tables, where they become 0) and ``market`` is stripped
+    and lower-cased. Columns are bound by name, never by position.
+    """
+    raw = spark.read.option("header", True).csv(path)
+    missing = [c for c in OUTCOME_REPORT_COLUMNS if c not in raw.columns]
+    if missing:
+        raise ValueError(f"outcome report file {path} lacks required columns: {missing}")
+    cols = [
+        lenient_double("year", default=None).cast("int").alias("year"),
+        lenient_double("month", default=None).cast("int").alias("month"),
+        normalize_name("market").alias("market"),
+        *[
+            lenient_double(c, default=None).alias(c)
+            for c in ("new_patients_online", "total_leads", "paid_conversions", "organic_conversions")
+        ],
+    ]
+    if "row_seq" in raw.columns:
+        cols.append(lenient_double("row_seq", default=None).cast("long").alias("row_seq"))
+    return raw.select(*cols)
+
+
+def refresh_staged_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace a staged table whole (no append, no merge); the write commits atomically."""
+    df.write.mode("overwrite").format(fmt).save(path)

@@ -169,3 +169,14 @@ def test_source_freshness_rules(spark):
         36.0,
     ).first()
     assert stale.reason == "stale" and not stale.passed
+
+
+def test_named_checks_in_order_and_unknown_names_fail(spark):
+    import pytest
+
+    w = web(spark, range(3))
+    checks = quality.named_checks(["columns_present", {"row_count_min": 5}, "date_continuity"], w, "web", CFG)
+    got = [(r.name, r.passed) for r in quality.run_checks(w, "ingestion", "web_main", checks).collect()]
+    assert got == [("columns_present", True), ("row_count_min", False), ("date_continuity", True)]
+    with pytest.raises(ValueError):
+        quality.named_checks(["no_such_check"], w, "web", CFG)

@@ -158,3 +158,27 @@ def test_union_web_sources_counts_add_up(spark, small):
     assert union.count() == sum(p.count() for p in parts)
     total = union.agg(F.sum("sessions")).first()[0]
     assert total == sum(p.agg(F.sum("sessions")).first()[0] for p in parts)
+
+
+def test_load_staged_table_by_name(spark, tmp_path):
+    # A staged sheet export, made up for the test, with columns out of order.
+    path = tmp_path / "staged.csv"
+    path.write_text("sessions,date,market,extra\n12,  2026-05-30 ,\t Ohio ,x\nn/a,2026-05-31,DENVER,y\n")
+    df = staging.load_staged_table(spark, str(path), ("date", "market", "sessions"), ("sessions",), fmt="csv")
+    rows = sorted(df.collect(), key=lambda r: r.date)
+    assert [(r.date, r.market, r.sessions, r.extra) for r in rows] == [
+        ("2026-05-30", "ohio", 12.0, "x"),
+        ("2026-05-31", "denver", 0.0, "y"),
+    ]
+    with pytest.raises(ValueError):
+        staging.load_staged_table(spark, str(path), ("date", "city"), fmt="csv")
+
+
+def test_outcome_csv_keeps_bad_numbers_null(spark, tmp_path):
+    path = tmp_path / "outcomes.csv"
+    path.write_text(
+        "market,year,month,new_patients_online,total_leads,paid_conversions,organic_conversions\n"
+        " Ohio ,2026,3,4,n/a,1,2\n"
+    )
+    row = staging.read_outcome_reports_csv(spark, str(path)).first()
+    assert (row.market, row.year, row.month, row.new_patients_online, row.total_leads) == ("ohio", 2026, 3, 4.0, None)
