@@ -286,13 +286,12 @@ def market_allowlist(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -
 def no_rows_dropped(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Rows lost by market classification across the staged sources."""
     run = _run(spark, root, cfg)
-    before = [run.staged_web, run.staged_ads, run.outcomes]
-    after = [
+    classified = [
         facts.web_with_market(run.staged_web, run.properties, cfg),
         facts.ads_with_market(run.staged_ads, cfg),
         run.outcomes,
     ]
-    return quality.no_rows_dropped(spark, before, after, cfg.drop_tolerance)
+    return quality.classification_drop(spark, classified, cfg.drop_tolerance)
 
 
 def no_row_multiplication(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:

@@ -251,6 +251,29 @@ def no_rows_dropped(spark: SparkSession, before: list[DataFrame], after: list[Da
     )
 
 
+def classification_drop(spark: SparkSession, classified: list[DataFrame], tolerance: float) -> DataFrame:
+    """:func:`no_rows_dropped` around market classification, reading each source once.
+
+    Each frame carries the ``market`` its rows were given: its rows before
+    classification are all its rows, those after are the rows that came out
+    with a market, and both are counted by one aggregate over the frame.
+    """
+    before_rows = F.lit(0).cast("long")
+    after_rows = F.lit(0).cast("long")
+    for df in classified:
+        counts = df.select(F.struct(F.count(F.lit(1)).alias("b"), F.count("market").alias("a"))).scalar()
+        before_rows = before_rows + counts["b"]
+        after_rows = after_rows + counts["a"]
+    rate = F.when(before_rows > 0, (before_rows - after_rows) / before_rows).otherwise(F.lit(0.0))
+    return spark.range(1).select(
+        before_rows.alias("before_rows"),
+        after_rows.alias("after_rows"),
+        rate.alias("drop_rate"),
+        (rate <= tolerance).alias("passed"),
+        F.lit(ERROR).alias("severity"),
+    )
+
+
 def _total_rows(frames: list[DataFrame]) -> Column:
     total = F.lit(0).cast("long")
     for df in frames:

@@ -69,9 +69,8 @@ def ingestion_checks(run: AttributionRun) -> DataFrame:
 def transform_checks(spark: SparkSession, run: AttributionRun, attributed: DataFrame) -> DataFrame:
     """Row guards around classification and costing, and the lead-share check."""
     cfg = run.cfg
-    dropped = quality.no_rows_dropped(
+    dropped = quality.classification_drop(
         spark,
-        [run.staged_web, run.staged_ads, run.outcomes],
         [facts.web_with_market(run.staged_web, run.properties, cfg), facts.ads_with_market(run.staged_ads, cfg), run.outcomes],
         cfg.drop_tolerance,
     )

@@ -180,3 +180,10 @@ def test_named_checks_in_order_and_unknown_names_fail(spark):
     assert got == [("columns_present", True), ("row_count_min", False), ("date_continuity", True)]
     with pytest.raises(ValueError):
         quality.named_checks(["no_such_check"], w, "web", CFG)
+
+
+def test_classification_drop_counts_rows_with_and_without_market(spark):
+    df = spark.createDataFrame([("ohio",), ("texas",), (None,)], "market string")
+    row = quality.classification_drop(spark, [df, spark.createDataFrame([("ohio",)], "market string")], 0.02).first()
+    assert (row.before_rows, row.after_rows, row.passed) == (4, 3, False)
+    assert row.drop_rate == 0.25
