@@ -2,16 +2,16 @@
 
 Each micro-batch is handled in ``foreachBatch``:
 
-1. the batch's raw rows are landed under ``<store>/landed/batch=<id>/day=<date>``
-   (overwriting that batch folder, so a replayed batch lands the same files);
-2. the days the batch touches are re-staged from every landed row of those
-   days, read with a semi join on the partition column so only those day
-   partitions are scanned;
-3. the re-staged days replace their partitions of ``<store>/staged`` and every
-   other day is left as it is. Rows with unusable dates land under
-   ``day=invalid`` and rebuild ``<store>/quarantine``.
-
-Staging picks the latest pull per property and day from everything landed,
+1. the batch's raw rows are landed under ``<store>/landed/week=<monday>/batch=<id>``
+   (replacing only those folders, so a replayed batch lands the same files);
+2. the weeks the batch touches are re-staged from every landed row of those
+   weeks, reading only those week folders (pulls land weekly, so a pull
+   touches whole weeks);
+3. the re-staged weeks replace their partitions of ``<store>/staged`` and
+   every other week is left as it is. Rows with unusable dates land under
+   ``week=invalid`` and rebuild ``<store>/quarantine``.
+
+Staging picks the latest pull per property and date from everything landed,
 so a late batch carrying an older pull changes nothing and a newer pull
 replaces the older one, whatever the arrival order or batch sizes. The
 stream's checkpoint plus idempotent batch writes give exactly-once results
@@ -30,35 +30,47 @@ from reachbook.plans.storage import overwrite, overwrite_partitions
 from reachbook.sources.staging import stage_web_traffic
 from reachbook.sources.tables import WEB_TRAFFIC
 
-INVALID_DAY = "invalid"
+INVALID = "invalid"
 LANDED_SCHEMA = T.StructType(
-    WEB_TRAFFIC.fields + [T.StructField("batch", T.LongType()), T.StructField("day", T.StringType())]
+    WEB_TRAFFIC.fields + [T.StructField("batch", T.LongType()), T.StructField("week", T.StringType())]
 )
 
 
-def _day(c="date"):
-    return F.coalesce(F.date_format(strict_date(c), "yyyy-MM-dd"), F.lit(INVALID_DAY))
+def _week(c="date"):
+    """Monday of the row's date as text, or ``invalid`` for rows without a usable date."""
+    return F.coalesce(F.date_format(F.trunc(strict_date(c), "week"), "yyyy-MM-dd"), F.lit(INVALID))
 
 
 def apply_web_pulls(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Land one micro-batch and re-stage the days it touches."""
+    """Land one micro-batch and re-stage the weeks it touches."""
     spark = batch.sparkSession
     store = store.rstrip("/")
     landed_path = f"{store}/landed"
-    keyed = batch.select(*[F.col(f.name) for f in WEB_TRAFFIC.fields]).withColumn("day", _day())
-    keyed.write.mode("overwrite").partitionBy("day").parquet(f"{landed_path}/batch={batch_id}")
-
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
-    batch_schema = T.StructType(WEB_TRAFFIC.fields + [T.StructField("day", T.StringType())])
-    days = spark.read.schema(batch_schema).parquet(f"{landed_path}/batch={batch_id}").select("day").distinct()
-    affected = landed.join(days, "day", "left_semi")
-
-    valid = affected.filter(F.col("day") != F.lit(INVALID_DAY)).drop("day", "batch")
-    staged = stage_web_traffic(valid).rows.withColumn("day", F.date_format("date", "yyyy-MM-dd"))
-    overwrite_partitions(staged, f"{store}/staged", ["day"])
-
-    if not days.filter(F.col("day") == F.lit(INVALID_DAY)).isEmpty():
-        bad = landed.filter(F.col("day") == F.lit(INVALID_DAY)).drop("day", "batch").dropDuplicates()
+    keyed = (
+        batch.select(*[F.col(f.name) for f in WEB_TRAFFIC.fields])
+        .withColumns({"week": _week(), "batch": F.lit(batch_id).cast("long")})
+        .persist()
+    )
+    try:
+        overwrite_partitions(keyed, landed_path, ["week", "batch"])
+        # The weeks of one batch are bounded by the calendar, so they are listed on the driver
+        # and only those week folders are read back.
+        weeks = sorted(r.week for r in keyed.select("week").distinct().collect())
+    finally:
+        keyed.unpersist()
+    if not weeks:
+        return
+    affected = (
+        spark.read.schema(LANDED_SCHEMA)
+        .option("basePath", landed_path)
+        .parquet(*[f"{landed_path}/week={w}" for w in weeks])
+    )
+    if any(w != INVALID for w in weeks):
+        valid = affected.filter(F.col("week") != F.lit(INVALID)).drop("week", "batch")
+        staged = stage_web_traffic(valid).rows.withColumn("week", F.date_format(F.trunc("date", "week"), "yyyy-MM-dd"))
+        overwrite_partitions(staged, f"{store}/staged", ["week"])
+    if INVALID in weeks:
+        bad = affected.filter(F.col("week") == F.lit(INVALID)).drop("week", "batch").dropDuplicates()
         overwrite(bad, f"{store}/quarantine")
 
 
