@@ -42,6 +42,20 @@ REFERENCE = {
     "channel_mix": (OPERATORS, ("staged", "fact")),
     "fact_profile": (OPERATORS, ("staged", "fact")),
     "flag_anomalies": (OPERATORS, ("staged", "fact")),
+    "kpi_by_market_channel": (OPERATORS, ("staged", "fact")),
+    "attach_outcomes": (OPERATORS, ("staged", "fact")),
+    "prefer_reported_totals": (OPERATORS, ("staged", "fact")),
+    "cpl_vs_benchmark": (OPERATORS, ("staged", "fact")),
+    "period_deltas": (OPERATORS, ("staged", "fact")),
+    "funnel": (OPERATORS, ("staged", "fact")),
+    "kpi_grid": (OPERATORS, ("staged", "fact")),
+    "drilldown_series": (OPERATORS, ("staged", "fact")),
+    "campaign_drilldown": (OPERATORS, ("staged",)),
+    "cpc_heatmap": (OPERATORS, ("staged", "fact")),
+    "referral_composition": (SOURCES, ()),
+    "market_allowlist": (SOURCES, ("staged",)),
+    "date_gaps": (SOURCES, ("staged",)),
+    "source_freshness_gate": (SOURCES, ()),
 }
 
 SHARED = {
@@ -60,6 +74,9 @@ def reference_query(name: str) -> str:
     if not shared:
         return final
     ctes = ",\n".join(_strip_comments(SHARED[s].read_text()) for s in shared)
+    if final[:5].upper() == "WITH ":
+        # The final query's own expressions continue the shared list.
+        return f"WITH {ctes},\n{final[5:]}"
     return f"WITH {ctes}\n{final}"
 
 
