@@ -56,6 +56,20 @@ REFERENCE = {
     "market_allowlist": (SOURCES, ("staged",)),
     "date_gaps": (SOURCES, ("staged",)),
     "source_freshness_gate": (SOURCES, ()),
+    "flatten_web_report": (SOURCES, ()),
+    "bucket_period": (SOURCES, ("staged",)),
+    "filter_reporting_window": (SOURCES, ("staged",)),
+    "filter_lookback": (SOURCES, ("staged",)),
+    "union_ad_accounts": (SOURCES, ("staged",)),
+    "market_match_rate": (SOURCES, ("staged",)),
+    "unclassified_rate": (SOURCES, ("staged",)),
+    "unclassified_values": (SOURCES, ("staged",)),
+    "referral_share_check": (SOURCES, ()),
+    "shares_sum_to_one": (OPERATORS, ("staged", "fact")),
+    "no_row_multiplication": (OPERATORS, ("staged", "fact")),
+    "output_checks": (OPERATORS, ("staged", "fact")),
+    "roi_swing_check": (OPERATORS, ("staged", "fact")),
+    "attribute_direct": (OPERATORS, ("staged", "fact")),
 }
 
 SHARED = {
