@@ -65,6 +65,7 @@ REFERENCE = {
     "unclassified_rate": (SOURCES, ("staged",)),
     "unclassified_values": (SOURCES, ("staged",)),
     "referral_share_check": (SOURCES, ()),
+    "input_check_suite": (SOURCES, ("staged",)),
     "shares_sum_to_one": (OPERATORS, ("staged", "fact")),
     "no_row_multiplication": (OPERATORS, ("staged", "fact")),
     "output_checks": (OPERATORS, ("staged", "fact")),

@@ -1,7 +1,7 @@
 -- Share of staged rows without a market: web rows of unpinned properties by city, ad rows by campaign name.
 WITH vals AS (
     SELECT 'web' AS source, w.city AS value FROM web_staged w
-    JOIN web_properties p ON p.property_id = w.property_id WHERE p.market_override IS NULL
+    LEFT JOIN web_properties p ON p.property_id = w.property_id WHERE p.market_override IS NULL
     UNION ALL
     SELECT 'ads', campaign_name FROM ads_staged
 ), flagged AS (

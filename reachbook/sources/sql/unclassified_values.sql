@@ -1,7 +1,7 @@
 -- The 20 most frequent unmatched cities (by sessions) and campaign names (by cost) per source.
 WITH vals AS (
     SELECT 'web' AS source, w.city AS value, CAST(w.sessions AS DOUBLE) AS m FROM web_staged w
-    JOIN web_properties p ON p.property_id = w.property_id WHERE p.market_override IS NULL
+    LEFT JOIN web_properties p ON p.property_id = w.property_id WHERE p.market_override IS NULL
     UNION ALL
     SELECT 'ads', campaign_name, cost FROM ads_staged
 ), unmatched AS (
