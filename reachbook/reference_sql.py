@@ -71,6 +71,8 @@ REFERENCE = {
     "output_checks": (OPERATORS, ("staged", "fact")),
     "roi_swing_check": (OPERATORS, ("staged", "fact")),
     "attribute_direct": (OPERATORS, ("staged", "fact")),
+    "no_rows_dropped": (OPERATORS, ("staged",)),
+    "exceptions": (OPERATORS, ("staged", "fact")),
 }
 
 SHARED = {
