@@ -21,6 +21,7 @@ from reachbook.functions.expressions import map_channel as channel_of
 from reachbook.functions.expressions import with_period_columns
 from reachbook.operators import allocate, facts, insights, kpis, quality, trends
 from reachbook.operators.windows import lookback_window, reporting_window, window_counts
+from reachbook.plans.replay import late_data_restatement as late_data_restatement
 from reachbook.plans.run import AttributionRun
 from reachbook.sources import staging
 from reachbook.sources.tables import Tables

@@ -1,11 +1,12 @@
 """Reference SQL (DuckDB) for the jobs, used to test them.
 
 Each reference query is a ``.sql`` file beside the code it checks
-(``sources/sql``, ``operators/sql``). Queries over the staged tables or the
-attributed fact begin with the shared common table expressions of
-``staged_sources.sql`` and ``attributed_fact.sql``; they run over the landed
-tables registered as views under their own names, with the default run
-parameters (as of 2026-06-29, weekly, 13 periods).
+(``sources/sql``, ``operators/sql``). Queries over the staged tables, the
+flattened or conformed web rows, or the attributed fact begin with the shared
+common table expressions of ``staged_sources.sql``, ``landed_web.sql`` and
+``attributed_fact.sql``; they run over the landed tables registered as views
+under their own names, with the default run parameters (as of 2026-06-29,
+weekly, 13 periods).
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ REFERENCE = {
     "stage_web_traffic": (SOURCES, ("staged",)),
     "stage_ad_performance": (SOURCES, ("staged",)),
     "load_outcome_reports": (SOURCES, ("staged",)),
-    "conform_web_export": (SOURCES, ()),
+    "conform_web_export": (SOURCES, ("landed",)),
+    "union_web_sources": (SOURCES, ("staged", "landed")),
     "flag_branded": (SOURCES, ()),
     "map_channel": (SOURCES, ()),
     "classify_market": (SOURCES, ()),
@@ -56,7 +58,7 @@ REFERENCE = {
     "market_allowlist": (SOURCES, ("staged",)),
     "date_gaps": (SOURCES, ("staged",)),
     "source_freshness_gate": (SOURCES, ()),
-    "flatten_web_report": (SOURCES, ()),
+    "flatten_web_report": (SOURCES, ("landed",)),
     "bucket_period": (SOURCES, ("staged",)),
     "filter_reporting_window": (SOURCES, ("staged",)),
     "filter_lookback": (SOURCES, ("staged",)),
@@ -73,10 +75,12 @@ REFERENCE = {
     "attribute_direct": (OPERATORS, ("staged", "fact")),
     "no_rows_dropped": (OPERATORS, ("staged",)),
     "exceptions": (OPERATORS, ("staged", "fact")),
+    "late_data_restatement": (OPERATORS, ("staged",)),
 }
 
 SHARED = {
     "staged": SOURCES / "staged_sources.sql",
+    "landed": SOURCES / "landed_web.sql",
     "fact": OPERATORS / "attributed_fact.sql",
 }
 

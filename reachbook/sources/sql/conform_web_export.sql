@@ -1,14 +1 @@
--- Web exports renamed to the staged schema, with compact dates and lenient numbers.
-SELECT property_id,
-    CASE WHEN regexp_full_match(date, '[0-9]{8}') THEN TRY_CAST(strptime(date, '%Y%m%d') AS DATE) END AS date,
-    sessionDefaultChannelGroup AS channel_group, city,
-    sessionSource AS source, sessionMedium AS medium,
-    CAST(trunc(CASE WHEN regexp_full_match(trim(sessions), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                    THEN CAST(trim(sessions) AS DOUBLE) ELSE 0 END) AS BIGINT) AS sessions,
-    CAST(trunc(CASE WHEN regexp_full_match(trim(coalesce(totalUsers, activeUsers)), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                    THEN CAST(trim(coalesce(totalUsers, activeUsers)) AS DOUBLE) ELSE 0 END) AS BIGINT) AS users,
-    CASE WHEN regexp_full_match(trim(keyEvents), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-         THEN CAST(trim(keyEvents) AS DOUBLE) ELSE 0.0 END AS conversions,
-    CAST(trunc(CASE WHEN regexp_full_match(trim(eventCount), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-                    THEN CAST(trim(eventCount) AS DOUBLE) ELSE 0 END) AS BIGINT) AS event_count
-FROM web_exports
+SELECT * FROM web_conformed
