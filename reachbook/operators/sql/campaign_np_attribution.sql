@@ -1,0 +1,33 @@
+-- New patients per ad campaign and month: the paid share (paid conversions / total leads) of the
+-- market-month's latest report, spread over the market's campaigns of the month by ad conversions.
+WITH rows AS (
+    SELECT strftime(date, '%Y-%m') AS month, customer_id, campaign_id, date, campaign_name, cost, clicks, conversions,
+        CASE
+            WHEN contains(lower(campaign_name), 'ky') OR contains(lower(campaign_name), 'louisville')
+              OR contains(lower(campaign_name), 'lexington') THEN 'kentucky'
+            WHEN contains(lower(campaign_name), 'oh') OR contains(lower(campaign_name), 'columbus')
+              OR contains(lower(campaign_name), 'pickerington') OR contains(lower(campaign_name), 'new albany') THEN 'ohio'
+            WHEN contains(lower(campaign_name), 'co') OR contains(lower(campaign_name), 'denver') THEN 'colorado'
+            WHEN contains(lower(campaign_name), 'tx') OR contains(lower(campaign_name), 'austin') THEN 'texas'
+            WHEN contains(lower(campaign_name), 'in') OR contains(lower(campaign_name), 'indianapolis') THEN 'indiana'
+            ELSE 'unclassified'
+        END AS market
+    FROM ads_staged
+), per AS (
+    SELECT month, market, customer_id, campaign_id, arg_max(campaign_name, date) AS campaign_name,
+        sum(cost) AS spend, CAST(sum(clicks) AS BIGINT) AS clicks, sum(conversions) AS ad_leads
+    FROM rows GROUP BY month, market, customer_id, campaign_id
+), reports AS (
+    SELECT month_label AS month, market, arg_max(new_patients_online, row_seq) AS np,
+        arg_max(paid_conversions, row_seq) AS paid, arg_max(total_leads, row_seq) AS leads
+    FROM outcomes_loaded GROUP BY month_label, market
+), joined AS (
+    SELECT p.*, CASE WHEN r.leads > 0 THEN r.paid / r.leads END AS paid_share, r.np,
+        sum(p.ad_leads) OVER (PARTITION BY p.month, p.market) AS month_leads
+    FROM per p LEFT JOIN reports r ON r.month = p.month AND r.market = p.market
+)
+SELECT month, market, customer_id, campaign_id, campaign_name, spend, clicks, ad_leads, paid_share,
+    CASE WHEN month_leads > 0 THEN np * paid_share * ad_leads / month_leads END AS new_patients,
+    CASE WHEN month_leads > 0 AND np * paid_share * ad_leads / month_leads > 0
+         THEN spend / (np * paid_share * ad_leads / month_leads) END AS cpnp
+FROM joined

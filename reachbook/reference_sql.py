@@ -76,6 +76,9 @@ REFERENCE = {
     "no_rows_dropped": (OPERATORS, ("staged",)),
     "exceptions": (OPERATORS, ("staged", "fact")),
     "late_data_restatement": (OPERATORS, ("staged",)),
+    "weekly_attribution_run": (OPERATORS, ("staged", "fact")),
+    "write_stage_snapshot": (OPERATORS, ("staged", "fact")),
+    "campaign_np_attribution": (OPERATORS, ("staged",)),
 }
 
 SHARED = {
