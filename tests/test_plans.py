@@ -22,3 +22,17 @@ def test_scans_read_only_needed_columns(spark, small):
     text = plan(jobs.map_channel(spark, small))
     scan = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "ReadSchema: struct<channel_group:string>" in scan
+
+
+def test_staging_and_fact_aggregate_before_shuffling(spark, small):
+    staged = plan(jobs.stage_web_traffic(spark, small))
+    assert "partial_max" in staged
+    fact = plan(jobs.build_fact(spark, small))
+    assert "partial_sum" in fact
+    # The latest-pull keys are joined back with a semi join, never by shuffling a window over raw rows.
+    assert "LeftSemi" in staged and "Window" not in staged
+
+
+def test_reports_read_the_checkpointed_fact(spark, small):
+    text = plan(jobs.kpi_by_market(spark, small))
+    assert "web_traffic.parquet" not in text and "ad_performance.parquet" not in text

@@ -182,3 +182,19 @@ def test_outcome_csv_keeps_bad_numbers_null(spark, tmp_path):
     )
     row = staging.read_outcome_reports_csv(spark, str(path)).first()
     assert (row.market, row.year, row.month, row.new_patients_online, row.total_leads) == ("ohio", 2026, 3, 4.0, None)
+
+
+def test_hot_key_and_piled_copies_stage_exactly(spark):
+    # One property-day holds a third of the rows, and many rows are exact copies; made up for the test.
+    hot = [web_row("2026-05-30", sessions=i % 7, city="Columbus", pulled=MON) for i in range(3000)]
+    hot += [web_row("2026-05-30", sessions=i % 5, city="Denver", pulled=LATER) for i in range(3000)]
+    cold = [web_row(f"2026-05-{d:02d}", sessions=d, pid=2 + i % 50, pulled=MON) for i in range(6000) for d in [1 + i % 28]]
+    df = spark.createDataFrame(hot + cold, WEB_TRAFFIC).repartition(13)
+    staged = staging.stage_web_traffic(df).rows
+    expect_hot = {(1, "Denver", s) for s in range(5)}
+    got_hot = {(r.property_id, r.city, r.sessions) for r in staged.filter("property_id = 1").collect()}
+    assert got_hot == expect_hot
+    expect_cold = {(2 + i % 50, 1 + i % 28) for i in range(6000)}
+    got_cold = {(r.property_id, r.date.day) for r in staged.filter("property_id > 1").collect()}
+    assert got_cold == expect_cold
+    assert staged.filter("property_id > 1").count() == len(expect_cold)
