@@ -18,6 +18,8 @@ before any later output is written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,9 +135,10 @@ def attribution_run(spark: SparkSession, root: str, out: str, cfg: RunConfig | N
         "web_traffic": base.web_stage,
         "ad_performance": base.ads_stage,
     }
-    for name, stage in staged_paths.items():
-        overwrite(stage.rows, f"{out}/staged/{name}")
-        overwrite(stage.quarantine, f"{out}/staged/{name}_quarantine")
+    run_concurrently(
+        [lambda n=n, st=st: overwrite(st.rows, f"{out}/staged/{n}") for n, st in staged_paths.items()]
+        + [lambda n=n, st=st: overwrite(st.quarantine, f"{out}/staged/{n}_quarantine") for n, st in staged_paths.items()]
+    )
     run = AttributionRun(
         spark,
         root,
@@ -151,14 +154,17 @@ def attribution_run(spark: SparkSession, root: str, out: str, cfg: RunConfig | N
         _write_quality(spark, out, checks, cfg)
         return _empty_attributed(spark)
 
-    snapshots.write_stage_snapshot(
-        f"{out}/snapshots",
-        cfg.as_of,
-        raw={"web_traffic": run.staged_web, "ad_performance": run.staged_ads, "outcome_reports": run.outcomes},
-    )
-
     fact_path = f"{out}/fact"
-    _write_dated(run.attributed, fact_path, cfg)
+    run_concurrently(
+        [
+            lambda: snapshots.write_stage_snapshot(
+                f"{out}/snapshots",
+                cfg.as_of,
+                raw={"web_traffic": run.staged_web, "ad_performance": run.staged_ads, "outcome_reports": run.outcomes},
+            ),
+            lambda: _write_dated(run.attributed, fact_path, cfg),
+        ]
+    )
     attributed = spark.read.parquet(fact_path).filter(F.col("run_date") == F.lit(cfg.as_of)).drop("run_date")
     run.__dict__["attributed"] = attributed
 
@@ -167,21 +173,36 @@ def attribution_run(spark: SparkSession, root: str, out: str, cfg: RunConfig | N
     if summary["status"] == "error":
         return _empty_attributed(spark)
 
-    snapshots.write_stage_snapshot(f"{out}/snapshots", cfg.as_of, transformed=attributed)
     kpi_tables = run.kpi_tables()
-    for name, df in kpi_tables.items():
-        _write_dated(df, f"{out}/kpis/{name}", cfg)
     trend_tables = run.trend_tables()
-    for name, df in trend_tables.items():
-        _write_dated(df, f"{out}/trends/{name}", cfg)
     meta = {"run_date": cfg.as_of.isoformat(), "cadence": cfg.cadence, "periods": cfg.periods}
     bundle = kpi_bundle(spark, meta, *kpi_tables.values(), trend_tables)
-    bundle.withColumn("run_date", F.lit(cfg.as_of)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("run_date").text(f"{out}/bundle")
+    writes = [lambda: snapshots.write_stage_snapshot(f"{out}/snapshots", cfg.as_of, transformed=attributed)]
+    writes += [lambda n=n, df=df: _write_dated(df, f"{out}/kpis/{n}", cfg) for n, df in kpi_tables.items()]
+    writes += [lambda n=n, df=df: _write_dated(df, f"{out}/trends/{n}", cfg) for n, df in trend_tables.items()]
+    writes.append(
+        lambda: bundle.withColumn("run_date", F.lit(cfg.as_of))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date")
+        .text(f"{out}/bundle")
+    )
+    run_concurrently(writes)
     return attributed
 
 
+def run_concurrently(actions: list, workers: int = 4) -> None:
+    """Submit independent Spark writes from a few threads so small jobs overlap.
+
+    Each output is small and read from the same written fact, so running
+    them side by side keeps the executors busy instead of paying each job's
+    scheduling latency in turn. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
+
+
 def _empty_attributed(spark: SparkSession) -> DataFrame:
     types = {
         "period_start": T.DateType(),
