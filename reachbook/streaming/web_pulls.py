@@ -9,7 +9,8 @@ Each micro-batch is handled in ``foreachBatch``:
    touches whole weeks);
 3. the re-staged weeks replace their partitions of ``<store>/staged`` and
    every other week is left as it is. Rows with unusable dates land under
-   ``week=invalid`` and rebuild ``<store>/quarantine``.
+   ``week=invalid``, which is the quarantine; :func:`read_quarantine` reads
+   it with exact repeats once.
 
 Staging picks the latest pull per property and date from everything landed,
 so a late batch carrying an older pull changes nothing and a newer pull
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reachbook.functions.expressions import strict_date
-from reachbook.plans.storage import overwrite, overwrite_partitions
+from reachbook.plans.storage import overwrite_partitions
 from reachbook.sources.staging import stage_web_traffic
 from reachbook.sources.tables import WEB_TRAFFIC
 
@@ -58,20 +59,17 @@ def apply_web_pulls(batch: DataFrame, batch_id: int, store: str) -> None:
         weeks = sorted(r.week for r in keyed.select("week").distinct().collect())
     finally:
         keyed.unpersist()
-    if not weeks:
+    valid_weeks = [w for w in weeks if w != INVALID]
+    if not valid_weeks:
         return
     affected = (
         spark.read.schema(LANDED_SCHEMA)
         .option("basePath", landed_path)
-        .parquet(*[f"{landed_path}/week={w}" for w in weeks])
+        .parquet(*[f"{landed_path}/week={w}" for w in valid_weeks])
+        .drop("week", "batch")
     )
-    if any(w != INVALID for w in weeks):
-        valid = affected.filter(F.col("week") != F.lit(INVALID)).drop("week", "batch")
-        staged = stage_web_traffic(valid).rows.withColumn("week", F.date_format(F.trunc("date", "week"), "yyyy-MM-dd"))
-        overwrite_partitions(staged, f"{store}/staged", ["week"])
-    if INVALID in weeks:
-        bad = affected.filter(F.col("week") == F.lit(INVALID)).drop("week", "batch").dropDuplicates()
-        overwrite(bad, f"{store}/quarantine")
+    staged = stage_web_traffic(affected).rows.withColumn("week", F.date_format(F.trunc("date", "week"), "yyyy-MM-dd"))
+    overwrite_partitions(staged, f"{store}/staged", ["week"])
 
 
 def start_web_pull_stream(
@@ -93,6 +91,13 @@ def start_web_pull_stream(
     return writer.start()
 
 
+def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """Landed rows without a usable date, exact repeats once."""
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(f"{store.rstrip('/')}/landed")
+    bad = landed.filter(F.col("week") == F.lit(INVALID)).drop("week", "batch")
+    return bad.dropDuplicates()
+
+
 def read_staged(spark: SparkSession, store: str) -> DataFrame:
     """The staged web table kept by the stream, with the columns of batch staging."""
     staged = spark.read.parquet(f"{store.rstrip('/')}/staged")

@@ -52,7 +52,7 @@ def test_web_pull_stream_equals_batch_staging_across_restarts(spark, work):
     batch = staging.stage_web_traffic(spark.createDataFrame([r for b in BATCHES for r in b], WEB_TRAFFIC))
     assert streamed == sorted(batch.rows.collect())
     assert [r.sessions for r in streamed if r.date == dt.date(2026, 5, 30)] == [9]
-    assert spark.read.parquet(f"{store}/quarantine").count() == batch.quarantine.count() == 1
+    assert web_pulls.read_quarantine(spark, store).count() == batch.quarantine.count() == 1
 
 
 def test_freshness_stream_equals_gate(spark, work):
