@@ -8,7 +8,7 @@ a care provider with five live markets and one planned market.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ class RunConfig:
     share_tolerance: float = 0.01
     unclassified_tolerance: float = 0.05
     freshness_hours: float = 36.0
-    extra: dict = field(default_factory=dict, compare=False)
+    whole_word_markets: bool = False
 
     def __post_init__(self):
         check_cadence(self.cadence)

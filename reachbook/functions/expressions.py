@@ -7,6 +7,7 @@ code generation; no Python runs per row.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,10 +72,13 @@ def utc_day(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(col_(ts)) / 86400).cast("int"))
 
 
-def classify_market(value, markets: tuple[Market, ...]) -> Column:
+def classify_market(value, markets: tuple[Market, ...], whole_words: bool = False) -> Column:
     """First market, in priority order, having a token inside ``value``, ignoring case.
 
     Planned markets are never matched; null or no match is ``unclassified``.
+    Tokens match anywhere in the value, so short tokens also hit inside other
+    words (``Minneapolis`` contains ``in``); with ``whole_words`` a token must
+    stand between non-letters instead.
     """
     lowered = F.lower(col_(value))
     expr = None
@@ -82,7 +86,10 @@ def classify_market(value, markets: tuple[Market, ...]) -> Column:
         if market.planned:
             continue
         for token in market.tokens:
-            cond = lowered.contains(token.lower())
+            if whole_words:
+                cond = lowered.rlike(f"(^|[^a-z0-9]){re.escape(token.lower())}([^a-z0-9]|$)")
+            else:
+                cond = lowered.contains(token.lower())
             expr = F.when(cond, F.lit(market.id)) if expr is None else expr.when(cond, F.lit(market.id))
     if expr is None:
         return F.lit(UNCLASSIFIED)

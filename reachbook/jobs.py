@@ -88,7 +88,7 @@ def classify_market(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) ->
     return (
         values.groupBy("kind", "value")
         .agg(F.count(F.lit(1)).alias("row_count"))
-        .select("kind", "value", market_of("value", cfg.markets).alias("market"), "row_count")
+        .select("kind", "value", market_of("value", cfg.markets, cfg.whole_word_markets).alias("market"), "row_count")
     )
 
 

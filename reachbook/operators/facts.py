@@ -31,7 +31,7 @@ def web_with_market(staged_web: DataFrame, properties: DataFrame, cfg: RunConfig
     overrides = properties.select("property_id", "market_override")
     return staged_web.join(overrides, "property_id", "left").withColumns(
         {
-            "market": F.coalesce(F.col("market_override"), classify_market("city", cfg.markets)),
+            "market": F.coalesce(F.col("market_override"), classify_market("city", cfg.markets, cfg.whole_word_markets)),
             "channel": map_channel("channel_group", cfg.channels),
         }
     )
@@ -39,7 +39,7 @@ def web_with_market(staged_web: DataFrame, properties: DataFrame, cfg: RunConfig
 
 def ads_with_market(staged_ads: DataFrame, cfg: RunConfig) -> DataFrame:
     return staged_ads.withColumns(
-        {"market": classify_market("campaign_name", cfg.markets), "channel": F.lit(AD_CHANNEL)}
+        {"market": classify_market("campaign_name", cfg.markets, cfg.whole_word_markets), "channel": F.lit(AD_CHANNEL)}
     )
 
 

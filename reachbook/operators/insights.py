@@ -75,7 +75,7 @@ def campaign_type(name: Column) -> Column:
 def cpc_heatmap(staged_ads: DataFrame, cfg: RunConfig, window: tuple[dt.date, dt.date]) -> DataFrame:
     """Cost per click per market, campaign type and period, with the change from the previous period."""
     rows = in_window(staged_ads, window).withColumns(
-        {"market": classify_market("campaign_name", cfg.markets), "campaign_type": campaign_type(F.col("campaign_name"))}
+        {"market": classify_market("campaign_name", cfg.markets, cfg.whole_word_markets), "campaign_type": campaign_type(F.col("campaign_name"))}
     ).filter(F.col("market") != F.lit(UNCLASSIFIED))
     rows = with_period_columns(rows, cfg.cadence)
     per = rows.groupBy("market", "campaign_type", "period", "period_start").agg(
@@ -106,7 +106,7 @@ def campaign_drilldown(staged_ads: DataFrame, cfg: RunConfig, window: tuple[dt.d
         "customer_id",
         "campaign_id",
         "campaign_name",
-        classify_market("campaign_name", cfg.markets).alias("market"),
+        classify_market("campaign_name", cfg.markets, cfg.whole_word_markets).alias("market"),
         "spend",
         "clicks",
         ratio("spend", "clicks").alias("cpc"),
@@ -291,7 +291,7 @@ def campaign_np_attribution(staged_ads: DataFrame, outcomes: DataFrame, cfg: Run
     report, or a month with no ad conversions, get null new patients.
     """
     rows = staged_ads.withColumns(
-        {"market": classify_market("campaign_name", cfg.markets), "month": F.date_format("date", "yyyy-MM")}
+        {"market": classify_market("campaign_name", cfg.markets, cfg.whole_word_markets), "month": F.date_format("date", "yyyy-MM")}
     )
     per = rows.groupBy("month", "market", "customer_id", "campaign_id").agg(
         F.max_by("campaign_name", "date").alias("campaign_name"),

@@ -85,7 +85,7 @@ def non_negative(name: str, col: str) -> Check:
 
 
 def market_match(cfg: RunConfig, name_col: str = "campaign_name") -> Check:
-    matched = classify_market(name_col, cfg.markets) != F.lit(UNCLASSIFIED)
+    matched = classify_market(name_col, cfg.markets, cfg.whole_word_markets) != F.lit(UNCLASSIFIED)
     rate = F.avg(F.when(matched, 1.0).otherwise(0.0))
     return Check("market_match_rate", WARNING, rate, lambda v: F.coalesce(v > 0, F.lit(False)))
 
@@ -218,7 +218,7 @@ def date_gaps(staged_web: DataFrame) -> DataFrame:
 
 
 def market_match_rate(staged_ads: DataFrame, cfg: RunConfig) -> DataFrame:
-    matched = classify_market("campaign_name", cfg.markets) != F.lit(UNCLASSIFIED)
+    matched = classify_market("campaign_name", cfg.markets, cfg.whole_word_markets) != F.lit(UNCLASSIFIED)
     agg = staged_ads.agg(F.count(F.lit(1)).alias("rows"), F.count_if(matched).alias("matched_rows"))
     return agg.select(
         "rows",
@@ -333,7 +333,7 @@ def unclassified_rate(web_main: DataFrame, staged_ads: DataFrame, cfg: RunConfig
     """Share of rows per source whose market is unclassified, warning above the tolerance."""
 
     def rate(df: DataFrame, source: str, value: str) -> DataFrame:
-        miss = classify_market(value, cfg.markets) == F.lit(UNCLASSIFIED)
+        miss = classify_market(value, cfg.markets, cfg.whole_word_markets) == F.lit(UNCLASSIFIED)
         return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(miss).alias("unclassified_rows")).select(
             F.lit(source).alias("source"), "rows", "unclassified_rows"
         )
@@ -372,7 +372,7 @@ def unclassified_values(web_main: DataFrame, staged_ads: DataFrame, cfg: RunConf
         F.lit("web").alias("source"), F.col("city").alias("value"), F.col("sessions").cast("double").alias("m")
     )
     ads = staged_ads.select(F.lit("ads").alias("source"), F.col("campaign_name").alias("value"), F.col("cost").alias("m"))
-    rows = web.unionByName(ads).filter(classify_market("value", cfg.markets) == F.lit(UNCLASSIFIED))
+    rows = web.unionByName(ads).filter(classify_market("value", cfg.markets, cfg.whole_word_markets) == F.lit(UNCLASSIFIED))
     per_value = rows.groupBy("source", "value").agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("m"), F.lit(0.0)).alias("measure")
     )

@@ -58,3 +58,13 @@ def test_channel_groups_match_exactly(spark):
         "Direct": "direct", "Referral": "direct", "organic search": "other", "Paid search": "other",
         " Direct": "other", None: "other", "Email": "other",
     }
+
+
+def test_whole_word_market_tokens(spark):
+    values = ["Minneapolis", "San Francisco", "OH - Brand", "Columbus", "TX - Conversions", "in-network Indianapolis"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = dict(df.select("v", classify_market("v", DEFAULT_MARKETS, whole_words=True).alias("m")).collect())
+    assert got == {
+        "Minneapolis": "unclassified", "San Francisco": "unclassified", "OH - Brand": "ohio",
+        "Columbus": "ohio", "TX - Conversions": "texas", "in-network Indianapolis": "indiana",
+    }
