@@ -5,14 +5,16 @@ arrives again when a later pull restates it. Staging keeps, per key, only the
 rows of the latest pull, drops exact repeats and moves rows with unusable
 dates to a quarantine table.
 
-Plan shape at scale: exact repeats are removed first, with map-side partial
-aggregation, in the one shuffle of full rows. The latest pull per key is a
-grouped ``max`` over those deduplicated rows, whose shuffle carries one row
-per key and pull; it is joined back with a left-semi join. Both branches
-read the same shuffle output (the exchange is reused), so the raw table is
-scanned once. The keyed side is small, so adaptive execution turns the join
-into a broadcast at run time when its measured size allows, and otherwise
-splits skewed partitions.
+Plan shape at scale: the latest pull per key is a grouped ``max`` with
+map-side partial aggregation over a scan of three columns only (property,
+date, pull time), so its shuffle carries one row per key and pull rather
+than the raw rows. It is joined back with a left-semi join; the keyed side is
+small, so adaptive execution turns the join into a broadcast at run time
+when its measured size allows, and otherwise splits skewed partitions. Exact
+repeats are removed after that filter, so the one shuffle of full rows
+carries no superseded pulls. (Deduplicating first lets both branches share
+one scan, but then every superseded row is shuffled too; measured, this
+order is faster.)
 """
 
 from __future__ import annotations
@@ -92,12 +94,10 @@ def stage_web_traffic(
         raw = raw.filter(utc_day("pulled_at") <= F.lit(pulled_by))
     parsed = raw.withColumns({"_date": strict_date("date"), "_pull_day": utc_day("pulled_at")})
     quarantine = parsed.filter(F.col("_date").isNull()).drop("_date", "_pull_day").dropDuplicates()
-    # Exact repeats go first: both the latest-pull keys and the kept rows then read the one
-    # shuffle of deduplicated rows (the exchange is reused), so the raw table is scanned once.
-    valid = parsed.filter(F.col("_date").isNotNull()).dropDuplicates([*raw.columns])
+    valid = parsed.filter(F.col("_date").isNotNull())
     key = [*by, "property_id", "_date"]
     chosen = valid.groupBy(*key).agg(pick("_pull_day").alias("_pull_day"))
-    kept = valid.join(chosen, key + ["_pull_day"], "left_semi")
+    kept = valid.join(chosen, key + ["_pull_day"], "left_semi").drop("_pull_day").dropDuplicates(raw.columns)
     rows = kept.select(
         *by,
         "property_id",
