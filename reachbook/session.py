@@ -27,6 +27,8 @@ def session_conf(
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        # Runs checkpoint their small fact; let the cleaner remove checkpoints no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if input_bytes is not None or cores is not None:
         by_size = (input_bytes or 0) // target_partition_bytes
