@@ -334,8 +334,8 @@ def flag_anomalies(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) ->
 def input_check_suite(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Every declared input check per source, with each source's first failure."""
     run = _run(spark, root, cfg)
-    main, secondary = _web_split(run)
-    return quality.input_check_suite(main, secondary, run.staged_ads, run.outcomes, cfg)
+    web = quality.tag_pinned(run.staged_web, run.properties)
+    return quality.input_check_suite(web, run.staged_ads, run.outcomes, cfg)
 
 
 def source_freshness_gate(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:

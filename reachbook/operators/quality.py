@@ -47,14 +47,18 @@ class Check:
     observed: Column
     rule: object  # Column -> Column
 
-    def result(self) -> Column:
-        value = F.col(f"_obs_{self.name}")
-        return F.struct(
+    def result_fields(self, alias: str) -> list[Column]:
+        value = F.col(alias)
+        return [
             F.lit(self.name).alias("name"),
             F.coalesce(self.rule(value), F.lit(True)).alias("passed"),
             F.lit(self.severity).alias("severity"),
             value.cast("double").alias("observed"),
-        )
+        ]
+
+
+def _rows(where: Column | None) -> Column:
+    return F.lit(True) if where is None else F.coalesce(where, F.lit(False))
 
 
 def columns_present(df: DataFrame, role: str) -> Check:
@@ -62,13 +66,14 @@ def columns_present(df: DataFrame, role: str) -> Check:
     return Check("columns_present", ERROR, F.lit(len(missing)), lambda v: v == 0)
 
 
-def row_count_min(minimum: int) -> Check:
-    return Check("row_count_min", ERROR, F.count(F.lit(1)), lambda v: v >= minimum)
+def row_count_min(minimum: int, where: Column | None = None) -> Check:
+    """At least ``minimum`` rows (those meeting ``where``, when given)."""
+    return Check("row_count_min", ERROR, F.count_if(_rows(where)), lambda v: v >= minimum)
 
 
-def date_continuity(date_col: str = "date") -> Check:
+def date_continuity(date_col: str = "date", where: Column | None = None) -> Check:
     """Days with no rows between the first and last date; fewer than two dates pass."""
-    d = F.col(date_col)
+    d = F.when(_rows(where), F.col(date_col))
     gaps = F.when(
         F.countDistinct(d) >= 2,
         F.datediff(F.max(d), F.min(d)) + 1 - F.countDistinct(d),
@@ -76,8 +81,8 @@ def date_continuity(date_col: str = "date") -> Check:
     return Check("date_continuity", WARNING, gaps, lambda v: v == 0)
 
 
-def no_null_dates(date_col: str = "date") -> Check:
-    return Check("no_null_dates", ERROR, F.count_if(F.col(date_col).isNull()), lambda v: v == 0)
+def no_null_dates(date_col: str = "date", where: Column | None = None) -> Check:
+    return Check("no_null_dates", ERROR, F.count_if(_rows(where) & F.col(date_col).isNull()), lambda v: v == 0)
 
 
 def non_negative(name: str, col: str) -> Check:
@@ -120,24 +125,30 @@ def named_checks(specs: list, df: DataFrame, role: str, cfg: RunConfig) -> list[
     return checks
 
 
-def run_checks(df: DataFrame, stage: str, source: str, checks: list[Check]) -> DataFrame:
-    """Evaluate ``checks`` over ``df`` in one aggregate; one result row per check, in order."""
-    agg = df.agg(*[c.observed.alias(f"_obs_{c.name}") for c in checks])
-    results = agg.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i + 1).alias("seq"), *[c.result()[f].alias(f) for f in ("name", "passed", "severity", "observed")])
-                    for i, c in enumerate(checks)
-                ]
+def run_check_suites(df: DataFrame, stage: str, suites: list[tuple[str, list[Check]]]) -> DataFrame:
+    """Evaluate several sources' checks over ``df`` in one aggregate; one row per check, in order.
+
+    Sources that are slices of one table (rows meeting a condition) pass
+    checks built with that condition, so the table is read once for all.
+    """
+    aggs, results = [], []
+    for source, checks in suites:
+        for i, check in enumerate(checks):
+            alias = f"_obs_{source}_{check.name}"
+            aggs.append(check.observed.alias(alias))
+            results.append(
+                F.struct(F.lit(source).alias("source"), F.lit(i + 1).alias("seq"), *check.result_fields(alias))
             )
-        )
-    )
-    return results.select(
-        F.lit(stage).alias("stage"), F.lit(source).alias("source"), "seq", "name", "passed", "severity", "observed"
+    return df.agg(*aggs).select(F.inline(F.array(*results))).select(
+        F.lit(stage).alias("stage"), "source", "seq", "name", "passed", "severity", "observed"
     )
 
 
+def run_checks(df: DataFrame, stage: str, source: str, checks: list[Check]) -> DataFrame:
+    """Evaluate one source's ``checks`` over ``df`` in one aggregate; one result row per check, in order."""
+    return run_check_suites(df, stage, [(source, checks)])
+
+
 def with_first_failure(results: DataFrame) -> DataFrame:
     """Marks each source's first failing check in declared order."""
     first = F.min(F.when(~F.col("passed"), F.col("seq"))).over(Window.partitionBy("stage", "source"))
@@ -145,25 +156,35 @@ def with_first_failure(results: DataFrame) -> DataFrame:
 
 
 def input_check_suite(
-    web_main: DataFrame,
-    web_secondary: DataFrame,
+    web: DataFrame,
     ads: DataFrame,
     outcomes: DataFrame,
     cfg: RunConfig,
 ) -> DataFrame:
-    """The declared input checks per source, every result plus the first failure."""
+    """The declared input checks per source, every result plus the first failure.
+
+    ``web`` carries a boolean ``pinned`` column (see :func:`tag_pinned`):
+    unpinned rows are source ``web_main``, pinned rows ``web_secondary``; both
+    are checked in one aggregate over ``web``.
+    """
+    main = ~F.col("pinned")
+    secondary = F.col("pinned")
     suites = [
-        run_checks(
-            web_main,
-            "ingestion",
-            "web_main",
-            [columns_present(web_main, "web"), row_count_min(100), date_continuity(), no_null_dates()],
-        ),
-        run_checks(
-            web_secondary,
+        run_check_suites(
+            web,
             "ingestion",
-            "web_secondary",
-            [columns_present(web_secondary, "web"), row_count_min(20), date_continuity()],
+            [
+                (
+                    "web_main",
+                    [
+                        columns_present(web, "web"),
+                        row_count_min(100, main),
+                        date_continuity(where=main),
+                        no_null_dates(where=main),
+                    ],
+                ),
+                ("web_secondary", [columns_present(web, "web"), row_count_min(20, secondary), date_continuity(where=secondary)]),
+            ],
         ),
         run_checks(
             ads,
@@ -193,6 +214,12 @@ def input_check_suite(
     return with_first_failure(out).withColumn("seq", F.col("seq").cast("int"))
 
 
+def tag_pinned(staged_web: DataFrame, properties: DataFrame) -> DataFrame:
+    """Staged web rows with ``pinned``: whether their property is pinned to a market."""
+    pins = properties.select("property_id", F.col("market_override").isNotNull().alias("pinned"))
+    return staged_web.join(pins, "property_id", "left").withColumn("pinned", F.coalesce("pinned", F.lit(False)))
+
+
 def split_web_by_pinning(staged_web: DataFrame, properties: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Staged web rows of unpinned properties and of properties pinned to a market."""
     pins = properties.select("property_id", "market_override")

@@ -64,8 +64,8 @@ def _with_detail(df: DataFrame) -> DataFrame:
 
 def ingestion_checks(run: AttributionRun) -> DataFrame:
     """The declared input checks of every source, as check records."""
-    main, secondary = quality.split_web_by_pinning(run.staged_web, run.properties)
-    return quality.input_check_suite(main, secondary, run.staged_ads, run.outcomes, run.cfg)
+    web = quality.tag_pinned(run.staged_web, run.properties)
+    return quality.input_check_suite(web, run.staged_ads, run.outcomes, run.cfg)
 
 
 def transform_checks(spark: SparkSession, run: AttributionRun, attributed: DataFrame) -> DataFrame:

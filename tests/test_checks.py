@@ -23,11 +23,17 @@ def web(spark, days):
     return spark.createDataFrame([(1, D + dt.timedelta(days=d), "Direct", "Denver", 1, 1.0) for d in days], WEB)
 
 
+def pinned(df, flag):
+    from pyspark.sql import functions as F
+
+    return df.withColumn("pinned", F.lit(flag))
+
+
 def test_input_checks_pass_on_clean_sources(spark):
-    w = web(spark, range(120))
+    w = pinned(web(spark, range(120)), False).unionByName(pinned(web(spark, range(30)), True))
     ads = spark.createDataFrame([(D, "OH - Brand", 1, 2, 1.0, 0.0)], ADS)
     out = spark.createDataFrame([(2026, 5, "ohio", 1.0, 2.0, 0.0, 0.0)], OUT)
-    suite = quality.input_check_suite(w, web(spark, range(30)), ads, out, CFG).collect()
+    suite = quality.input_check_suite(w, ads, out, CFG).collect()
     assert all(r.passed for r in suite)
     assert not any(r.first_failure for r in suite)
     assert [r.name for r in suite if r.source == "web_main"] == [
@@ -36,14 +42,15 @@ def test_input_checks_pass_on_clean_sources(spark):
 
 
 def test_input_checks_fail_and_mark_first_failure(spark):
-    gappy = web(spark, [0, 1, 5])
+    gappy = pinned(web(spark, [0, 1, 5]), False).unionByName(pinned(web(spark, [0, 1, 5]), True))
     ads = spark.createDataFrame([(D, "No market here", 1, 2, -1.0, -2.0)], ADS)
     out = spark.createDataFrame([(2026, 5, "florida", -1.0, 2.0, 0.0, 0.0)], OUT)
-    suite = quality.input_check_suite(gappy.drop("city"), gappy, ads, out, CFG).collect()
+    suite = quality.input_check_suite(gappy.drop("city"), ads, out, CFG).collect()
     by = {(r.source, r.name): r for r in suite}
     assert not by["web_main", "columns_present"].passed and by["web_main", "columns_present"].observed == 1
     assert by["web_main", "columns_present"].first_failure
     assert not by["web_main", "row_count_min"].passed and not by["web_main", "row_count_min"].first_failure
+    assert by["web_main", "row_count_min"].observed == 3 and by["web_secondary", "row_count_min"].observed == 3
     assert by["web_secondary", "date_continuity"].observed == 3 and not by["web_secondary", "date_continuity"].passed
     assert not by["ads", "cost_non_negative"].passed and by["ads", "cost_non_negative"].first_failure
     assert not by["ads", "conversions_non_negative"].passed
