@@ -1,0 +1 @@
+"""Marketing attribution and performance reporting as PySpark DataFrame jobs."""

@@ -111,10 +111,6 @@ class RunConfig:
     def with_(self, **changes) -> "RunConfig":
         return replace(self, **changes)
 
-    @property
-    def live_markets(self) -> tuple[Market, ...]:
-        return tuple(m for m in self.markets if not m.planned)
-
     @property
     def market_ids(self) -> tuple[str, ...]:
         return tuple(m.id for m in self.markets)

@@ -6,7 +6,6 @@ code generation; no Python runs per row.
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 
 from pyspark.sql import Column
@@ -151,9 +150,6 @@ def round_half_away(c, places: int) -> Column:
     return F.round(col_(c), places)
 
 
-def date_lit(d: dt.date | str) -> Column:
-    return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(d))
-
 
 def is_branded(name) -> Column:
     """True when the campaign name contains ``brand`` in any case; a null name is not branded.

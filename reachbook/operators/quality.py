@@ -35,8 +35,6 @@ REQUIRED_COLUMNS = {
     ),
 }
 
-RESULT_COLUMNS = ("stage", "source", "name", "passed", "severity", "observed")
-
 
 @dataclass(frozen=True)
 class Check:

@@ -48,19 +48,6 @@ WEB_COLUMNS = (
     "event_count",
 )
 
-AD_COLUMNS = (
-    "date",
-    "customer_id",
-    "account_name",
-    "campaign_id",
-    "campaign_name",
-    "status",
-    "clicks",
-    "impressions",
-    "cost",
-    "conversions",
-)
-
 OUTCOME_REPORT_COLUMNS = (
     "year",
     "month",
