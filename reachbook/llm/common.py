@@ -54,20 +54,19 @@ def paired_blocks(members: DataFrame, key: str, spread: Column, block_rows: int)
     """``members`` of each ``key`` dealt into tasks of bounded size in which every pair of them still meets.
 
     A key with more than ``block_rows`` members is cut into blocks by ``spread``
-    (a hash of the member), and each pair of blocks becomes a group of its own.
-    Adds ``left_block`` and ``right_block``; group by them and ``key``. Members
-    alone under their key are left out, as they have no partner.
+    (a hash of the member), and each pair of blocks becomes a group of its own; all
+    other keys are one block. Adds ``left_block`` and ``right_block``; group by them and ``key``.
     """
-    sizes = (
+    large = (
         members.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
-        .where("_n > 1")
-        .withColumn("_blocks", F.ceil(F.col("_n") / block_rows).cast("int"))
-        .drop("_n")
+        .where(F.col("_n") > block_rows)
+        .select(key, F.ceil(F.col("_n") / block_rows).cast("int").alias("_blocks"))
     )
     own = F.pmod(spread, F.col("_blocks")).cast("int")
     return (
-        members.join(sizes, key)
+        members.join(large, key, "left")
+        .withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
         .withColumn("_own", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumn("left_block", F.least("_own", "_other"))

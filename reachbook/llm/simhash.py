@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachbook.llm.common import components, paired_blocks, read_table, saved
+from reachbook.llm.common import components, paired_blocks, read_table, saved, slices
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -80,7 +80,7 @@ def spanning_links(values: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[i
 
 def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links (a, b) that connect the ``distinct`` fingerprints lying within ``max_bits`` of each other."""
-    if max_bits > 2 * len(SEGMENTS) - 2 + 1:
+    if max_bits >= 2 * len(SEGMENTS):
         raise ValueError("more differing bits than the segments can find")
     variants = []
     for first, width in SEGMENTS:
@@ -88,11 +88,14 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, block_row
         variants += [
             segment.bitwiseAND(F.lit(~(1 << bit))) + F.lit((first + bit) << 22) for bit in range(width)
         ]
-    filed = distinct.select("fingerprint", F.explode(F.array(*variants)).alias("variant"))
+    # Each row becomes 64, so the few bytes of fingerprints are spread over all partitions first.
+    wide = distinct.repartition(slices(distinct.sparkSession) // 4, "fingerprint")
+    filed = wide.select("fingerprint", F.explode(F.array(*variants)).alias("variant"))
     met = (
         paired_blocks(filed, "variant", F.xxhash64("fingerprint"), block_rows)
         .groupBy("variant", "left_block", "right_block")
         .agg(F.collect_list("fingerprint").alias("members"))
+        .where(F.size("members") > 1)
         .select("members")
     )
 
