@@ -114,6 +114,7 @@ def _compared(blocks: DataFrame, length: int) -> DataFrame:
         paired_blocks(blocks, "key", F.xxhash64("doc_id", "place"), BLOCK_ROWS)
         .groupBy("key", "left_block", "right_block")
         .agg(F.sort_array(F.collect_list(F.struct("doc_id", "place", "raw"))).alias("members"))
+        .where(F.size("members") > 1)
         .select("members")
     )
 
@@ -201,7 +202,7 @@ def without_spans(raw: bytes, spans: list | None) -> tuple[bytes, int]:
 
 def passages_removed(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with ``text`` less its repeated strings; characters cut in half at an edge are dropped whole."""
-    spans = repeated_spans(docs, length).select(F.col("doc_id").alias("_span_id"), "spans")
+    spans = repeated_spans(docs, length).select(F.col("doc_id").alias("_span_id"), F.col("spans").alias("_spans"))
 
     @F.pandas_udf("string")
     def keep(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -215,7 +216,7 @@ def passages_removed(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             )
 
     joined = docs.join(spans, F.col("doc_id") == F.col("_span_id"), "left")
-    return joined.select(*[keep("text", "spans").alias("text") if c == "text" else F.col(c) for c in docs.columns])
+    return joined.select(*[keep("text", "_spans").alias("text") if c == "text" else F.col(c) for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
