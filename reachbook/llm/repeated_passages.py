@@ -113,13 +113,14 @@ def _compared(blocks: DataFrame, length: int) -> DataFrame:
     groups = (
         paired_blocks(blocks, "key", F.xxhash64("doc_id", "place"), BLOCK_ROWS)
         .groupBy("key", "left_block", "right_block")
-        .agg(F.sort_array(F.collect_list(F.struct("doc_id", "place", "raw"))).alias("members"))
+        .agg(F.collect_list(F.struct("doc_id", "place", "raw")).alias("members"))
         .where(F.size("members") > 1)
         .select("members")
     )
 
-    def repeated(members: list[dict]) -> Iterator[tuple[int, int, int]]:
-        """Equal strings only occur within a group, so groups may be sorted together; earlier places come first in each."""
+    def repeated(gathered: list[dict]) -> Iterator[tuple[int, int, int]]:
+        """Equal strings only occur within a group, so groups may be sorted together; a block in several of them counts once."""
+        members = [m for _, m in sorted({(m["doc_id"], m["place"]): m for m in gathered}.items())]
         sizes = [len(m["raw"]) for m in members]
         begin = np.cumsum([0, *[s + 1 for s in sizes[:-1]]])
         counts = np.array(sizes) - length + 1
