@@ -48,7 +48,7 @@ DEFAULT_MARKETS = (
     Market("colorado", ("CO", "Denver")),
     Market("texas", ("TX", "Austin")),
     Market("indiana", ("IN", "Indianapolis")),
-    Market("minnesota", ("MN", "Minneapolis", "St Paul", "Saint Paul"), planned=True),
+    Market("minnesota", (), planned=True),
 )
 
 # Channels in match priority order with the web channel groups they claim;

@@ -42,7 +42,7 @@ def normalize_name(c) -> Column:
 
 def lenient_double(c, default: float | None = 0.0) -> Column:
     """Read text or a number as a double; empty, malformed or missing gives ``default``."""
-    text = F.trim(col_(c).cast("string"))
+    text = strip_all(col_(c).cast("string"))
     parsed = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     if default is None:
         return parsed
@@ -50,11 +50,13 @@ def lenient_double(c, default: float | None = 0.0) -> Column:
 
 
 def lenient_long(c) -> Column:
-    """As :func:`lenient_double`, dropping any fraction toward zero."""
-    return F.coalesce(
-        F.when(F.abs(lenient_double(c)) < 9.2e18, lenient_double(c).cast("long")),
-        F.lit(0).cast("long"),
-    )
+    """Read text or a number as a whole number with all its digits, dropping any fraction toward zero.
+
+    Empty and malformed values, and numbers that no long can hold, give 0.
+    """
+    text = strip_all(col_(c).cast("string"))
+    exact = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,18)"))
+    return F.coalesce(exact.try_cast("long"), F.lit(0).cast("long"))
 
 
 def zero_if_null(c, dtype: str) -> Column:
@@ -63,7 +65,7 @@ def zero_if_null(c, dtype: str) -> Column:
 
 def strict_date(c, pattern: str = "yyyy-MM-dd") -> Column:
     """A real calendar date written in ``pattern`` after trimming, else null."""
-    return F.try_to_date(F.trim(col_(c)), pattern)
+    return F.try_to_date(strip_all(c), pattern)
 
 
 def utc_day(ts) -> Column:

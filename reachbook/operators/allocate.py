@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reachbook.config import RunConfig
 from reachbook.functions.expressions import normalize_name
@@ -33,6 +34,14 @@ ATTRIBUTED_COLUMNS = (
     "attribution_method",
 )
 
+
+def attributed_schema() -> T.StructType:
+    """Columns and types of the attributed fact."""
+    types = dict.fromkeys(("sessions", "clicks", "impressions"), T.LongType()) | {"period_start": T.DateType()}
+    types |= dict.fromkeys(("period", "month", "market", "channel", "attribution_method"), T.StringType())
+    return T.StructType([T.StructField(c, types.get(c, T.DoubleType())) for c in ATTRIBUTED_COLUMNS])
+
+
 PROPORTIONAL = "proportional_from_online_leads"
 UNAVAILABLE = "unavailable"
 DIRECT = "direct_from_key_events"

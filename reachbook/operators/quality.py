@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachbook.config import UNCLASSIFIED, RunConfig
-from reachbook.functions.expressions import classify_market
+from reachbook.functions.expressions import classify_market, strip_all
 
 ERROR = "error"
 WARNING = "warning"
@@ -462,11 +462,19 @@ def source_freshness(runs: DataFrame, as_of: dt.datetime, limit_hours: float) ->
     return freshness_verdict(latest.select("source", "r.seq", "r.run_at", "r.status"), as_of, limit_hours)
 
 
+def require_fresh(runs: DataFrame, as_of: dt.datetime, limit_hours: float = 36.0) -> None:
+    """Raise with the names of the sources whose latest run failed or is too old."""
+    failed = source_freshness(runs, as_of, limit_hours).filter(~F.col("passed")).select("source", "reason")
+    found = [f"{r['source']} ({r['reason']})" for r in failed.orderBy("source").limit(20).collect()]
+    if found:
+        raise RuntimeError(f"sources are not fresh, among them: {', '.join(found)}")
+
+
 ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
 def parse_run_at(c: Column) -> Column:
-    text = F.trim(c)
+    text = strip_all(c)
     zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_PATTERN), zoned.try_cast("timestamp"))
 
@@ -477,7 +485,7 @@ def freshness_verdict(latest: DataFrame, as_of: dt.datetime, limit_hours: float)
     ts = parse_run_at(F.col("run_at"))
     with_ts = latest.withColumn("_ts", ts)
     age = (F.unix_micros(F.lit(as_of)) - F.unix_micros(F.col("_ts"))) / F.lit(3_600_000_000.0)
-    status_ok = F.coalesce(F.trim(F.col("status")) == F.lit("success"), F.lit(False))
+    status_ok = F.coalesce(strip_all("status") == F.lit("success"), F.lit(False))
     reason = (
         F.when(~status_ok, F.lit("status"))
         .when(F.col("_ts").isNull(), F.lit("unparseable"))

@@ -18,6 +18,7 @@ before any later output is written.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +30,12 @@ from reachbook.operators import allocate, facts, quality
 from reachbook.plans import snapshots
 from reachbook.plans.bundle import kpi_bundle
 from reachbook.plans.run import AttributionRun
-from reachbook.plans.storage import folder_for, overwrite, overwrite_partitions, shared_root
-
-
-def _dated(df: DataFrame, cfg: RunConfig) -> DataFrame:
-    return df.withColumn("run_date", F.lit(cfg.as_of))
+from reachbook.sources.tables import read_table
+from reachbook.plans.storage import folder_for, overwrite, replace_dated, shared_root
 
 
 def _write_dated(df: DataFrame, path: str, cfg: RunConfig) -> None:
-    overwrite_partitions(_dated(df, cfg), path, ["run_date"])
+    replace_dated(df, path, cfg.as_of)
 
 
 def _write_quality(spark: SparkSession, out: str, results: DataFrame, cfg: RunConfig) -> dict:
@@ -51,8 +49,9 @@ def _write_quality(spark: SparkSession, out: str, results: DataFrame, cfg: RunCo
         F.coalesce(F.col("detail"), F.to_json(F.struct(F.col("observed")))).alias("detail"),
     )
     _write_dated(records, f"{out}/quality/checks", cfg)
-    overwrite_partitions(_dated(records, cfg), f"{out}/quality/records_json", ["run_date"], fmt="json")
-    saved = spark.read.parquet(f"{out}/quality/checks").filter(F.col("run_date") == F.lit(cfg.as_of))
+    # The checks are computed once; everything else is read from what was saved.
+    saved = spark.read.parquet(f"{out}/quality/checks/run_date={cfg.as_of.isoformat()}")
+    replace_dated(saved, f"{out}/quality/records_json", cfg.as_of, fmt="json")
     summary = quality.quality_summary(saved)
     _write_dated(summary, f"{out}/quality/summary", cfg)
     return summary.first().asDict()
@@ -121,13 +120,22 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality_report(spark, root, f"{shared_root(spark)}/quality/{folder_for(root)}")
 
 
-def attribution_run(spark: SparkSession, root: str, out: str, cfg: RunConfig | None = None) -> DataFrame:
+def attribution_run(
+    spark: SparkSession,
+    root: str,
+    out: str,
+    cfg: RunConfig | None = None,
+    fresh_at: dt.datetime | None = None,
+) -> DataFrame:
     """Run one attribution pass over the landed tables in ``root``; write outputs under ``out``.
 
     Returns the attributed fact of the run, or no rows when a check of
-    severity error failed.
+    severity error failed. With ``fresh_at`` the extraction log is checked first,
+    and a stale or failed source stops the run before anything is written.
     """
     cfg = cfg or RunConfig()
+    if fresh_at is not None:
+        quality.require_fresh(read_table(spark, root, "extract_runs"), fresh_at)
     out = out.rstrip("/")
     base = AttributionRun(spark, root, cfg, materialize=False)
 
@@ -165,7 +173,7 @@ def attribution_run(spark: SparkSession, root: str, out: str, cfg: RunConfig | N
             lambda: _write_dated(run.attributed, fact_path, cfg),
         ]
     )
-    attributed = spark.read.parquet(fact_path).filter(F.col("run_date") == F.lit(cfg.as_of)).drop("run_date")
+    attributed = spark.read.parquet(f"{fact_path}/run_date={cfg.as_of.isoformat()}")
     run.__dict__["attributed"] = attributed
 
     checks = checks.unionByName(transform_checks(spark, run, attributed)).unionByName(output_checks(run))
@@ -204,18 +212,7 @@ def run_concurrently(actions: list, workers: int = 4) -> None:
 
 
 def _empty_attributed(spark: SparkSession) -> DataFrame:
-    types = {
-        "period_start": T.DateType(),
-        "sessions": T.LongType(),
-        "clicks": T.LongType(),
-        "impressions": T.LongType(),
-    }
-    text = {"period", "month", "market", "channel", "attribution_method"}
-    fields = [
-        T.StructField(c, types.get(c, T.StringType() if c in text else T.DoubleType()))
-        for c in allocate.ATTRIBUTED_COLUMNS
-    ]
-    return spark.createDataFrame([], T.StructType(fields))
+    return spark.createDataFrame([], allocate.attributed_schema())
 
 
 def weekly_attribution_run(spark: SparkSession, root: str) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reachbook.config import RunConfig
-from reachbook.operators.allocate import ATTRIBUTED_COLUMNS
+from reachbook.operators.allocate import ATTRIBUTED_COLUMNS, attributed_schema
 from reachbook.plans.run import AttributionRun
-from reachbook.plans.storage import folder_for, overwrite_partitions, shared_root
+from reachbook.plans.storage import folder_for, replace_dated, shared_root
 
 RAW = "raw"
 TRANSFORMED = "transformed"
@@ -36,15 +36,9 @@ def write_stage_snapshot(
 ) -> None:
     """Save the staged sources (``raw``) and the attributed fact (``transformed``) of a run."""
     for table, df in (raw or {}).items():
-        overwrite_partitions(
-            df.withColumn("run_date", F.lit(run_date)), snapshot_path(store, RAW, table), ["run_date"]
-        )
+        replace_dated(df, snapshot_path(store, RAW, table), run_date)
     if transformed is not None:
-        overwrite_partitions(
-            transformed.withColumn("run_date", F.lit(run_date)),
-            snapshot_path(store, TRANSFORMED, FACT_TABLE),
-            ["run_date"],
-        )
+        replace_dated(transformed, snapshot_path(store, TRANSFORMED, FACT_TABLE), run_date)
 
 
 def read_transformed(spark: SparkSession, store: str) -> DataFrame | None:
@@ -56,10 +50,8 @@ def read_transformed(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
-def _empty_fact(spark: SparkSession, like: DataFrame | None) -> DataFrame:
-    fields = [T.StructField("run_date", T.DateType())]
-    if like is not None:
-        fields += [f for f in like.schema.fields if f.name != "run_date"]
+def _empty_fact(spark: SparkSession) -> DataFrame:
+    fields = [T.StructField("run_date", T.DateType()), *attributed_schema().fields]
     return spark.createDataFrame([], T.StructType(fields))
 
 
@@ -67,7 +59,7 @@ def load_snapshot(spark: SparkSession, store: str, run_date: dt.date) -> DataFra
     """The transformed snapshot of one run date (partition pruned)."""
     fact = read_transformed(spark, store)
     if fact is None:
-        return _empty_fact(spark, None)
+        return _empty_fact(spark)
     return fact.filter(F.col("run_date") == F.lit(run_date)).select("run_date", *ATTRIBUTED_COLUMNS)
 
 
@@ -79,7 +71,7 @@ def load_previous_snapshot(spark: SparkSession, store: str, as_of: dt.date) -> D
     """
     fact = read_transformed(spark, store)
     if fact is None:
-        return _empty_fact(spark, None)
+        return _empty_fact(spark)
     earlier = fact.filter(F.col("run_date") < F.lit(as_of))
     latest = earlier.select(F.max("run_date")).scalar()
     return earlier.filter(F.col("run_date") == latest).select("run_date", *ATTRIBUTED_COLUMNS)

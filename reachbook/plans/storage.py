@@ -8,6 +8,7 @@ temporary folder, as in tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import tempfile
 
@@ -53,6 +54,11 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
     )
 
 
+def replace_dated(df: DataFrame, path: str, run_date: dt.date, fmt: str = "parquet") -> None:
+    """Replace what ``path`` holds for ``run_date`` by ``df``, also when ``df`` has no rows."""
+    df.write.mode("overwrite").format(fmt).save(f"{path}/run_date={run_date.isoformat()}")
+
+
 def overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 

@@ -31,6 +31,7 @@ from reachbook.functions.expressions import (
     normalize_name,
     month_label,
     strict_date,
+    strip_all,
     utc_day,
     zero_if_null,
 )
@@ -84,7 +85,9 @@ def stage_web_traffic(
     valid = parsed.filter(F.col("_date").isNotNull())
     key = [*by, "property_id", "_date"]
     chosen = valid.groupBy(*key).agg(pick("_pull_day").alias("_pull_day"))
-    kept = valid.join(chosen, key + ["_pull_day"], "left_semi").drop("_pull_day").dropDuplicates(raw.columns)
+    kept = valid.join(chosen, key + ["_pull_day"], "left_semi").drop("_pull_day")
+    # Repeats share their date; naming it lets a filter on dates pass below, to the scan.
+    kept = kept.dropDuplicates([*raw.columns, "_date"])
     rows = kept.select(
         *by,
         "property_id",
@@ -328,7 +331,7 @@ def load_staged_table(
         elif c == "market":
             out.append(normalize_name(F.col(c).cast("string")).alias(c))
         elif c == "date":
-            out.append(F.trim(F.col(c).cast("string")).alias(c))
+            out.append(strip_all(F.col(c).cast("string")).alias(c))
         else:
             out.append(F.col(c))
     return raw.select(*out)

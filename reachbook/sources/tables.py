@@ -155,34 +155,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# A landed table at least this large that arrives in fewer input splits than
-# half the session's cores is spread over all cores right after the scan.
-SPREAD_MIN_BYTES = 4 << 20
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read landed table ``name`` from folder ``root`` with its declared schema.
+    """Read landed table ``name`` from folder ``root`` with the declared types of the columns that landed.
 
-    Parquet splits at row-group boundaries, so a large file written as one
-    row group is scanned by one task and every per-row step before the first
-    shuffle runs on one core. Such a scan is spread round-robin over the
-    session's cores. On a cluster reading many files the scan already has
-    more splits than cores and is left as it is.
+    Declared columns that the files lack are left out rather than read as nulls,
+    so whoever needs them fails instead of counting zeros.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    return spread_if_narrow(spark, df, table_path(root, name))
-
-
-def spread_if_narrow(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    cores = spark.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits * 2 > cores:
-        return df
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.getContentSummary(jvm_path).getLength() < SPREAD_MIN_BYTES:
-        return df
-    return df.repartition(cores)
+    path = table_path(root, name)
+    landed = set(spark.read.parquet(path).columns)
+    declared = [f for f in SCHEMAS[name].fields if f.name in landed]
+    return spark.read.schema(T.StructType(declared)).parquet(path)
 
 
 class Tables:

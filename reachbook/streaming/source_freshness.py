@@ -30,11 +30,12 @@ def start_freshness_stream(
     checkpoint: str,
     as_of: dt.datetime,
     limit_hours: float = 36.0,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     store = store.rstrip("/")
-    runs = spark.readStream.schema(EXTRACT_RUNS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    runs = spark.readStream.schema(EXTRACT_RUNS).options(**limit).parquet(source_dir)
     latest = runs.groupBy("source").agg(F.max_by(F.struct("seq", "run_at", "status"), "seq").alias("r"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -77,13 +77,12 @@ def start_web_pull_stream(
     source_dir: str,
     store: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream landed pull files from ``source_dir`` into the staged table under ``store``."""
-    stream = (
-        spark.readStream.schema(WEB_TRAFFIC).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
-    )
+    limit = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    stream = spark.readStream.schema(WEB_TRAFFIC).options(**limit).parquet(source_dir)
     writer = stream.writeStream.foreachBatch(lambda df, bid: apply_web_pulls(df, bid, store)).option(
         "checkpointLocation", checkpoint
     )
