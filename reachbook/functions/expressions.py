@@ -78,8 +78,8 @@ def classify_market(value, markets: tuple[Market, ...], whole_words: bool = Fals
 
     Planned markets are never matched; null or no match is ``unclassified``.
     Tokens match anywhere in the value, so short tokens also hit inside other
-    words (``Minneapolis`` contains ``in``); with ``whole_words`` a token must
-    stand between non-letters instead.
+    words (``Minneapolis`` contains ``in``); with ``whole_words`` no letter or
+    digit of any script may stand right before or after a token.
     """
     lowered = F.lower(col_(value))
     expr = None
@@ -88,7 +88,7 @@ def classify_market(value, markets: tuple[Market, ...], whole_words: bool = Fals
             continue
         for token in market.tokens:
             if whole_words:
-                cond = lowered.rlike(f"(^|[^a-z0-9]){re.escape(token.lower())}([^a-z0-9]|$)")
+                cond = lowered.rlike(rf"(?<![\p{{L}}\p{{Nd}}]){re.escape(token.lower())}(?![\p{{L}}\p{{Nd}}])")
             else:
                 cond = lowered.contains(token.lower())
             expr = F.when(cond, F.lit(market.id)) if expr is None else expr.when(cond, F.lit(market.id))

@@ -19,7 +19,7 @@ from reachbook.functions.expressions import classify_market as market_of
 from reachbook.functions.expressions import is_branded
 from reachbook.functions.expressions import map_channel as channel_of
 from reachbook.functions.expressions import with_period_columns
-from reachbook.operators import allocate, facts, insights, kpis, quality, trends
+from reachbook.operators import allocate, facts, insights, kpis, leads, quality, trends
 from reachbook.operators.windows import lookback_window, reporting_window, window_counts
 from reachbook.plans.replay import late_data_restatement as late_data_restatement
 from reachbook.plans.run import AttributionRun
@@ -226,6 +226,11 @@ def kpi_grid(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFr
     return kpis.kpi_grid(spark, run.overview, run.by_market, run.by_channel, run.by_market_channel, cfg)
 
 
+def kpi_trend_by_market(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """KPIs per period and market, with all channels together and per channel."""
+    return kpis.kpi_trend_by_market(_run(spark, root, cfg).attributed, cfg)
+
+
 def cpl_vs_benchmark(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Blended cost per lead against the benchmark, overall and per market."""
     run = _run(spark, root, cfg)
@@ -326,6 +331,18 @@ def unclassified_values(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT
     return quality.unclassified_values(main, run.staged_ads, cfg)
 
 
+def unclassified_trend(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Weekly share of web and ad rows that get no market, with its change from the week before."""
+    run = _run(spark, root, cfg)
+    return quality.unclassified_trend(_web_split(run)[0], run.staged_ads, cfg)
+
+
+def whole_word_market_impact(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """What would change market if market tokens matched whole words only."""
+    run = _run(spark, root, cfg)
+    return quality.whole_word_market_impact(_web_split(run)[0], run.staged_ads, cfg)
+
+
 def flag_anomalies(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Fact rows that spend without leads or have many sessions without leads."""
     return quality.flag_anomalies(_run(spark, root, cfg).fact)
@@ -399,6 +416,18 @@ def exceptions(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> Data
     return insights.exceptions(run.by_market, deltas, run.staged_ads, cfg, run.window)
 
 
+def match_leads_to_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Every new patient with the lead that brought them, where one can be told."""
+    t = Tables(spark, root)
+    return leads.match_leads_to_patients(t.ad_leads, t.patient_intakes)
+
+
+def lead_reconciliation(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Leads per month and market as web analytics, the ad platform and the monthly reports count them."""
+    run = _run(spark, root, cfg)
+    return leads.lead_reconciliation(run.staged_web, run.staged_ads, run.tables.outcome_reports, run.properties, cfg)
+
+
 def campaign_np_attribution(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Estimated new patients and cost per new patient per ad campaign and month."""
     run = _run(spark, root, cfg)

@@ -130,15 +130,18 @@ def kpi_by_market(
     )
 
 
-def _modelled_kpis(attributed: DataFrame, cfg: RunConfig, keys: list[str]) -> DataFrame:
-    rows = reporting_rows(attributed, cfg.min_periods)
-    sums = rows.groupBy("month", *keys).agg(
+def _modelled_block(rows: DataFrame, cfg: RunConfig, keys: list[str]) -> DataFrame:
+    sums = rows.groupBy(*keys).agg(
         F.sum("online_nps_attributed").alias("_np"),
         F.sum("leads").alias("_leads"),
         F.sum("all_in_cost").alias("_all_in"),
         F.sum("media_spend").alias("_media"),
     )
-    return sums.select("month", *keys, *kpi_block("_np", "_leads", "_all_in", "_media", cfg.revenue_per_np))
+    return sums.select(*keys, *kpi_block("_np", "_leads", "_all_in", "_media", cfg.revenue_per_np))
+
+
+def _modelled_kpis(attributed: DataFrame, cfg: RunConfig, keys: list[str]) -> DataFrame:
+    return _modelled_block(reporting_rows(attributed, cfg.min_periods), cfg, ["month", *keys])
 
 
 def kpi_by_channel(attributed: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -149,6 +152,16 @@ def kpi_by_market_channel(attributed: DataFrame, cfg: RunConfig) -> DataFrame:
     return _modelled_kpis(attributed, cfg, ["market", "channel"])
 
 
+def kpi_trend_by_market(attributed: DataFrame, cfg: RunConfig) -> DataFrame:
+    """KPIs per period and market with all channels together (channel null), and per channel.
+
+    New patients are modelled ones and leads come from web analytics, since reports are monthly.
+    """
+    keys = ["period", "period_start", "market", "channel"]
+    together = attributed.withColumn("channel", F.lit(None).cast("string"))
+    return _modelled_block(together.unionByName(attributed), cfg, keys)
+
+
 def kpi_grid(
     spark: SparkSession,
     overview: DataFrame,

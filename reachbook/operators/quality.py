@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachbook.config import UNCLASSIFIED, RunConfig
-from reachbook.functions.expressions import classify_market, strip_all
+from reachbook.functions.expressions import classify_market, strip_all, with_period_columns
 
 ERROR = "error"
 WARNING = "warning"
@@ -90,12 +90,12 @@ def non_negative(name: str, col: str) -> Check:
 def market_match(cfg: RunConfig, name_col: str = "campaign_name") -> Check:
     matched = classify_market(name_col, cfg.markets, cfg.whole_word_markets) != F.lit(UNCLASSIFIED)
     rate = F.avg(F.when(matched, 1.0).otherwise(0.0))
-    return Check("market_match_rate", WARNING, rate, lambda v: F.coalesce(v > 0, F.lit(False)))
+    return Check("market_extractable", WARNING, rate, lambda v: F.coalesce(v > 0, F.lit(False)))
 
 
 def market_allowed(cfg: RunConfig) -> Check:
     outside = F.when(F.col("market").isNotNull() & ~F.col("market").isin(*cfg.market_ids), F.col("market"))
-    return Check("market_allowlist", WARNING, F.count_distinct(outside), lambda v: v == 0)
+    return Check("market_in_allowlist", WARNING, F.count_distinct(outside), lambda v: v == 0)
 
 
 def named_checks(specs: list, df: DataFrame, role: str, cfg: RunConfig) -> list[Check]:
@@ -110,9 +110,9 @@ def named_checks(specs: list, df: DataFrame, role: str, cfg: RunConfig) -> list[
         "no_null_dates": lambda arg: no_null_dates(),
         "cost_non_negative": lambda arg: non_negative("cost_non_negative", "cost"),
         "conversions_non_negative": lambda arg: non_negative("conversions_non_negative", "conversions"),
-        "market_match_rate": lambda arg: market_match(cfg),
+        "market_extractable": lambda arg: market_match(cfg),
         "new_patients_non_negative": lambda arg: non_negative("new_patients_non_negative", "new_patients_online"),
-        "market_allowlist": lambda arg: market_allowed(cfg),
+        "market_in_allowlist": lambda arg: market_allowed(cfg),
     }
     checks = []
     for spec in specs:
@@ -375,6 +375,44 @@ def unclassified_rate(web_main: DataFrame, staged_ads: DataFrame, cfg: RunConfig
     )
 
 
+def unclassified_trend(web_main: DataFrame, staged_ads: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Weekly share of rows per source whose market is unclassified, with its change from the week before."""
+    values = web_main.select(F.lit("web").alias("source"), "date", F.col("city").alias("value")).unionByName(
+        staged_ads.select(F.lit("ads").alias("source"), "date", F.col("campaign_name").alias("value"))
+    )
+    miss = classify_market("value", cfg.markets, cfg.whole_word_markets) == F.lit(UNCLASSIFIED)
+    per_week = (
+        with_period_columns(values, "weekly").groupBy("source", "period", "period_start")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(miss).alias("unclassified_rows"))
+        .withColumn("rate", F.col("unclassified_rows") / F.col("rows"))
+    )
+    # One row for each week of a source, so the ordered window stays small.
+    before = F.lag(F.struct("period_start", "rate")).over(Window.partitionBy("source").orderBy("period_start"))
+    adjacent = F.date_add(F.col("_before.period_start"), 7) == F.col("period_start")
+    return per_week.withColumn("_before", before).select(
+        *per_week.columns, F.when(adjacent, F.col("rate") - F.col("_before.rate")).alias("rate_change")
+    )
+
+
+def whole_word_market_impact(web_main: DataFrame, staged_ads: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Rows, traffic, leads and spend by the market they have now and the one whole-word tokens would give."""
+    nothing = F.lit(None)
+    values = web_main.select(
+        F.lit("web").alias("source"), F.col("city").alias("value"), "sessions", "conversions", nothing.cast("double").alias("cost")
+    ).unionByName(
+        staged_ads.select(
+            F.lit("ads").alias("source"), F.col("campaign_name").alias("value"), nothing.cast("long").alias("sessions"), "conversions", "cost"
+        )
+    )
+    now, proposed = (classify_market("value", cfg.markets, whole_words) for whole_words in (False, True))
+    return values.groupBy("source", now.alias("market_now"), proposed.alias("market_proposed")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.sum("sessions").alias("sessions"),
+        F.sum("conversions").alias("leads"),
+        F.sum("cost").alias("cost"),
+    )
+
+
 def flag_anomalies(fact: DataFrame) -> DataFrame:
     """Paid search spending without leads, and any channel with many sessions and no leads."""
     rules = F.array_compact(

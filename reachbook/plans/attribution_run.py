@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reachbook.config import RunConfig
 from reachbook.operators import allocate, facts, quality
 from reachbook.plans import snapshots
-from reachbook.plans.bundle import kpi_bundle
+from reachbook.plans.bundle import bundle_values, kpi_bundle
 from reachbook.plans.run import AttributionRun
 from reachbook.plans.storage import folder_for, overwrite, replace_dated, shared_root
 from reachbook.sources.tables import read_table
@@ -182,22 +182,22 @@ def attribution_run(
 
     kpi_tables = run.kpi_tables()
     trend_tables = run.trend_tables()
-    meta = {"run_date": cfg.as_of.isoformat(), "cadence": cfg.cadence, "periods": cfg.periods}
-    bundle = kpi_bundle(spark, meta, *kpi_tables.values(), trend_tables)
     writes = [lambda: snapshots.write_stage_snapshot(f"{out}/snapshots", cfg.as_of, transformed=attributed)]
     writes += [lambda n=n, df=df: _write_dated(df, f"{out}/kpis/{n}", cfg) for n, df in kpi_tables.items()]
     writes += [lambda n=n, df=df: _write_dated(df, f"{out}/trends/{n}", cfg) for n, df in trend_tables.items()]
-    writes.append(
-        lambda: bundle.withColumn("run_date", F.lit(cfg.as_of))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .text(f"{out}/bundle")
-    )
+    writes.append(lambda: replace_dated(kpi_bundle(spark, run), f"{out}/bundle", cfg.as_of, fmt="text"))
     run_concurrently(writes)
     return attributed
 
 
+def export_kpi_bundle(spark: SparkSession, root: str, out: str | None = None, cfg: RunConfig | None = None) -> DataFrame:
+    """Write the run's KPI document under ``out`` (by default the session's shared folder) and list its values."""
+    cfg = cfg or RunConfig()
+    run = AttributionRun(spark, root, cfg)
+    replace_dated(kpi_bundle(spark, run), out or f"{shared_root(spark)}/bundle/{folder_for(root)}", cfg.as_of, fmt="text")
+    return bundle_values(run)
+
+
 def run_concurrently(actions: list, workers: int = 4) -> None:
     """Submit independent Spark writes from a few threads so small jobs overlap.
 

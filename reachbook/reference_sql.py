@@ -79,6 +79,7 @@ REFERENCE = {
     "weekly_attribution_run": (OPERATORS, ("staged", "fact")),
     "write_stage_snapshot": (OPERATORS, ("staged", "fact")),
     "campaign_np_attribution": (OPERATORS, ("staged",)),
+    "match_leads_to_patients": (OPERATORS, ()),
 }
 
 SHARED = {

@@ -37,10 +37,10 @@ wstats AS (
     UNION ALL SELECT 'ads', 1, 'columns_present', true, 'error', 0.0
     UNION ALL SELECT 'ads', 2, 'cost_non_negative', neg_cost = 0, 'error', neg_cost FROM astats
     UNION ALL SELECT 'ads', 3, 'conversions_non_negative', neg_conv = 0, 'error', neg_conv FROM astats
-    UNION ALL SELECT 'ads', 4, 'market_match_rate', coalesce(match_rate > 0, false), 'warning', match_rate FROM astats
+    UNION ALL SELECT 'ads', 4, 'market_extractable', coalesce(match_rate > 0, false), 'warning', match_rate FROM astats
     UNION ALL SELECT 'outcomes', 1, 'columns_present', true, 'error', 0.0
     UNION ALL SELECT 'outcomes', 2, 'new_patients_non_negative', neg_np = 0, 'error', neg_np FROM ostats
-    UNION ALL SELECT 'outcomes', 3, 'market_allowlist', outside = 0, 'warning', outside FROM ostats
+    UNION ALL SELECT 'outcomes', 3, 'market_in_allowlist', outside = 0, 'warning', outside FROM ostats
 )
 SELECT 'ingestion' AS stage, source, CAST(seq AS INTEGER) AS seq, name, passed, severity, CAST(observed AS DOUBLE) AS observed,
     coalesce(seq = min(CASE WHEN NOT passed THEN seq END) OVER (PARTITION BY source), false) AS first_failure

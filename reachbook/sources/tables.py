@@ -138,6 +138,29 @@ EXTRACT_RUNS = T.StructType(
     ]
 )
 
+_CONTACT = [T.StructField(name, T.StringType()) for name in ("click_id", "email", "phone")]
+
+AD_LEADS = T.StructType(
+    [
+        T.StructField("lead_id", T.LongType()),
+        T.StructField("created_at", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("campaign_id", T.LongType()),
+        *_CONTACT,
+    ]
+)
+
+PATIENT_INTAKES = T.StructType(
+    [
+        T.StructField("patient_id", T.LongType()),
+        T.StructField("intake_date", T.DateType()),
+        T.StructField("market", T.StringType()),
+        T.StructField("referral_source", T.StringType()),
+        *_CONTACT,
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "web_properties": WEB_PROPERTIES,
     "web_traffic": WEB_TRAFFIC,
@@ -148,6 +171,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "referral_counts": REFERRAL_COUNTS,
     "direct_outcomes": DIRECT_OUTCOMES,
     "extract_runs": EXTRACT_RUNS,
+    "ad_leads": AD_LEADS,
+    "patient_intakes": PATIENT_INTAKES,
 }
 
 

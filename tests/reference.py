@@ -18,6 +18,8 @@ TABLES = (
     "referral_counts",
     "direct_outcomes",
     "extract_runs",
+    "ad_leads",
+    "patient_intakes",
 )
 
 

@@ -54,9 +54,9 @@ def test_input_checks_fail_and_mark_first_failure(spark):
     assert by["web_secondary", "date_continuity"].observed == 3 and not by["web_secondary", "date_continuity"].passed
     assert not by["ads", "cost_non_negative"].passed and by["ads", "cost_non_negative"].first_failure
     assert not by["ads", "conversions_non_negative"].passed
-    assert not by["ads", "market_match_rate"].passed and by["ads", "market_match_rate"].observed == 0.0
+    assert not by["ads", "market_extractable"].passed and by["ads", "market_extractable"].observed == 0.0
     assert not by["outcomes", "new_patients_non_negative"].passed
-    assert not by["outcomes", "market_allowlist"].passed and by["outcomes", "market_allowlist"].severity == "warning"
+    assert not by["outcomes", "market_in_allowlist"].passed and by["outcomes", "market_in_allowlist"].severity == "warning"
 
 
 def test_market_match_fails_on_empty_table(spark):
