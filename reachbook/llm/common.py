@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """As :func:`saved`, as a compressed table in the same folder; for rows that grow with the corpus."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def slices(spark: SparkSession) -> int:
     """How many pieces to cut a long ordered run into: a few for each shuffle partition."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -63,11 +72,14 @@ def paired_blocks(members: DataFrame, key: str, spread: Column, block_rows: int)
         .where(F.col("_n") > block_rows)
         .select(key, F.ceil(F.col("_n") / block_rows).cast("int").alias("_blocks"))
     )
-    own = F.pmod(spread, F.col("_blocks")).cast("int")
+    return in_paired_blocks(members.join(large, key, "left"), F.coalesce("_blocks", F.lit(1)), spread)
+
+
+def in_paired_blocks(members: DataFrame, blocks: Column, spread: Column) -> DataFrame:
+    """As :func:`paired_blocks`, where the number of ``blocks`` of each member's key is known."""
     return (
-        members.join(large, key, "left")
-        .withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
-        .withColumn("_own", own)
+        members.withColumn("_blocks", blocks)
+        .withColumn("_own", F.pmod(spread, F.col("_blocks")).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumn("left_block", F.least("_own", "_other"))
         .withColumn("right_block", F.greatest("_own", "_other"))

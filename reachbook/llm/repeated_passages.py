@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachbook.llm.common import paired_blocks, read_table, saved
+from reachbook.llm.common import in_paired_blocks, read_table, stored
 from reachbook.llm.suffix_sort import repeated_windows
 
 LENGTH = 100
@@ -109,9 +109,9 @@ def _corpus_blocks(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _compared(blocks: DataFrame, length: int) -> DataFrame:
-    """Repeated strings among different blocks of a piece (key, doc_id, place, raw): doc_id, start, stop."""
+    """Repeated strings among different blocks of a piece (key, members, doc_id, place, raw): doc_id, start, stop."""
     groups = (
-        paired_blocks(blocks, "key", F.xxhash64("doc_id", "place"), BLOCK_ROWS)
+        in_paired_blocks(blocks, F.ceil(F.col("members") / BLOCK_ROWS).cast("int"), F.xxhash64("doc_id", "place"))
         .groupBy("key", "left_block", "right_block")
         .agg(F.collect_list(F.struct("doc_id", "place", "raw")).alias("members"))
         .where(F.size("members") > 1)
@@ -160,30 +160,32 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     one. Only documents with spans are returned. Null and short texts have none, and
     rows that repeat a doc_id count as one document.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.encode("text", "UTF-8").alias("raw"))
-    blocks = _corpus_blocks(texts, length)
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
+    raw = F.encode("text", "UTF-8").alias("raw")
+    blocks = _corpus_blocks(texts.select(F.col("doc_id").cast("long"), raw), length)
     # Most pieces occur once; only the others go further.
     known = blocks.groupBy("key").agg(F.count(F.lit(1)).alias("_places")).where("_places > 1").select("key")
-    shared = saved(blocks.join(known, "key"))
+    shared = stored(blocks.join(known, "key"))
     firsts = shared.groupBy("key", "body").agg(F.min("doc_id").alias("first_id"))
     met = shared.join(firsts, ["key", "body"])
     stop = F.col("place") + F.col("starts") + length - 1
     copies = met.where("again or doc_id > first_id").select("doc_id", F.col("place").alias("start"), stop.alias("stop"))
-    mixed = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("_bodies")).where("_bodies > 1").select("key")
+    # Every body is compared at its first place, so the bodies of a piece are the members of its group.
+    mixed = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     asked = (
         met.where("not again and doc_id = first_id").join(mixed, "key")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("key", "place", stop.alias("stop"))).alias("asked"))
+        .groupBy("doc_id").agg(F.collect_set(F.struct("key", "members", "place", stop.alias("stop"))).alias("asked"))
     )
     cut = F.transform(
         "asked",
-        lambda b: F.struct(b["key"], b["place"], F.substring("raw", (b["place"] + 1).cast("int"), (b["stop"] - b["place"]).cast("int")).alias("raw")),
+        lambda b: F.struct(b["key"], b["members"], b["place"], F.substring("raw", (b["place"] + 1).cast("int"), (b["stop"] - b["place"]).cast("int")).alias("raw")),
     )
     fetched = (
-        texts.join(asked, "doc_id").select("doc_id", F.explode(cut).alias("b"))
-        .select("doc_id", F.col("b.key").alias("key"), F.col("b.place").alias("place"), F.col("b.raw").alias("raw"))
+        texts.join(asked, "doc_id").select("doc_id", "asked", raw)
+        .select("doc_id", F.inline(cut))
     )
     return (
-        copies.union(_compared(saved(fetched), length))
+        copies.union(_compared(fetched, length))
         .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     )
 
@@ -234,8 +236,10 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
                 rows.append((doc_id, len(whole), len(whole) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
+    # With the same filter as where blocks are fetched, one shuffle of the texts serves both.
     return (
-        docs.join(spans, F.col("doc_id") == F.col("_span_id"), "left")
+        docs.where("doc_id is not null").join(spans, F.col("doc_id") == F.col("_span_id"), "left")
+        .unionByName(docs.where("doc_id is null"), allowMissingColumns=True)
         .select("doc_id", F.encode("text", "UTF-8").alias("raw"), "spans")
         .mapInPandas(measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     )
