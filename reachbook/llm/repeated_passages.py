@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,11 +59,11 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:count], ahead[width - 1 : width - 1 + count])
 
 
-def text_blocks(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Piece hash, content hash, first string start and number of strings of every block of a text."""
+def text_pieces(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece hash, first string start and number of strings of every block of a text."""
     if len(raw) < length:
         empty = np.empty(0, np.int64)
-        return empty, empty, empty, empty
+        return empty, empty, empty
     hashes = _gram_hashes(np.frombuffer(raw, np.uint8))
     # Equal pieces in one string: the leftmost counts, so a text that repeats itself nearby makes blocks of its own.
     bits = np.uint64(PLACE_BITS)
@@ -71,16 +72,34 @@ def text_blocks(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarra
     starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
     counts = np.diff(np.append(starts, len(least)))
     keys = hashes[(least[starts] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)]
+    return keys.view(np.int64), starts, counts
+
+
+def text_blocks(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`text_pieces`, with a hash of each block's content after that of its piece."""
+    keys, starts, counts = text_pieces(raw, length)
     ends = (starts + counts + length - 1).tolist()
     digest = xxhash.xxh3_64_intdigest
     bodies = np.fromiter((digest(raw[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)), np.uint64, len(starts))
-    return keys.view(np.int64), bodies.view(np.int64), starts, counts
+    return keys, bodies.view(np.int64), starts, counts
 
 
 def _raw(value: object) -> bytes:
     return bytes(value) if isinstance(value, bytes | bytearray | memoryview) else b""
 
 
+def _corpus_keys(texts: DataFrame, length: int) -> DataFrame:
+    """Only the piece hashes of all blocks, a row for each."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                found = [text_pieces(r or b"", length)[0] for r in batch.column("raw")[at : at + 256].to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["key"])
+
+    return texts.select("raw").mapInArrow(cut, "key long")
+
+
 def _corpus_blocks(texts: DataFrame, length: int) -> DataFrame:
     """key, body, doc_id, place (first start) and starts (how many) of all blocks; one row for each body of a document.
 
@@ -162,9 +181,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     raw = F.encode("text", "UTF-8").alias("raw")
-    blocks = _corpus_blocks(texts.select(F.col("doc_id").cast("long"), raw), length)
+    whole = texts.select(F.col("doc_id").cast("long"), raw)
+    blocks = _corpus_blocks(whole, length)
     # Most pieces occur once; only the others go further.
-    known = blocks.groupBy("key").agg(F.count(F.lit(1)).alias("_places")).where("_places > 1").select("key")
+    known = _corpus_keys(whole, length).groupBy("key").agg(F.count(F.lit(1)).alias("_places")).where("_places > 1").select("key")
     shared = stored(blocks.join(known, "key"))
     firsts = shared.groupBy("key", "body").agg(F.min("doc_id").alias("first_id"))
     met = shared.join(firsts, ["key", "body"])
