@@ -5,13 +5,15 @@ smallest; equal strings share it. Stretches of a text whose strings share that
 piece form a block, and blocks are filed under it, so all places of a string
 meet. Equal blocks are folded into one with its first place. Where different
 blocks meet under a piece, a suffix array over their bytes puts equal strings side
-by side, and all but the first of them are removed. Pieces with very many blocks
-are dealt to several tasks in which every two of them still meet.
+by side, and all but the first of them are removed. Stretches of a block whose
+surroundings of the piece no other block has are left out of the array. Pieces with
+very many blocks are dealt to several tasks in which every two of them still meet.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +33,8 @@ GRAM = 40
 PLACE_BITS = 28
 #: Blocks of one piece that a task compares, and bytes sorted together.
 BLOCK_ROWS, SORTED_BYTES = 2048, 8192
+#: Strings are told apart by their piece's surroundings in steps of so many bytes.
+REACH = 15
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -59,11 +63,11 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:count], ahead[width - 1 : width - 1 + count])
 
 
-def text_pieces(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Piece hash, first string start and number of strings of every block of a text."""
+def text_pieces(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Piece hash, first string start, number of strings and bytes before the piece of every block of a text."""
     if len(raw) < length:
         empty = np.empty(0, np.int64)
-        return empty, empty, empty
+        return empty, empty, empty, empty
     hashes = _gram_hashes(np.frombuffer(raw, np.uint8))
     # Equal pieces in one string: the leftmost counts, so a text that repeats itself nearby makes blocks of its own.
     bits = np.uint64(PLACE_BITS)
@@ -71,17 +75,17 @@ def text_pieces(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarra
     least = _window_minimum(ranked, length - GRAM + 1)
     starts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
     counts = np.diff(np.append(starts, len(least)))
-    keys = hashes[(least[starts] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)]
-    return keys.view(np.int64), starts, counts
+    pieces = (least[starts] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    return hashes[pieces].view(np.int64), starts, counts, pieces - starts
 
 
-def text_blocks(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def text_blocks(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """As :func:`text_pieces`, with a hash of each block's content after that of its piece."""
-    keys, starts, counts = text_pieces(raw, length)
+    keys, starts, counts, leads = text_pieces(raw, length)
     ends = (starts + counts + length - 1).tolist()
     digest = xxhash.xxh3_64_intdigest
     bodies = np.fromiter((digest(raw[a:b]) for a, b in zip(starts.tolist(), ends, strict=True)), np.uint64, len(starts))
-    return keys, bodies.view(np.int64), starts, counts
+    return keys, bodies.view(np.int64), starts, counts, leads
 
 
 def _raw(value: object) -> bytes:
@@ -101,7 +105,7 @@ def _corpus_keys(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _corpus_blocks(texts: DataFrame, length: int) -> DataFrame:
-    """key, body, doc_id, place (first start) and starts (how many) of all blocks; one row for each body of a document.
+    """key, body, doc_id, place (first start), starts (how many) and lead (bytes before the piece) of all blocks.
 
     A body that a document repeats has ``again`` set for its later places.
     """
@@ -112,7 +116,7 @@ def _corpus_blocks(texts: DataFrame, length: int) -> DataFrame:
                 part = batch.iloc[at : at + 256]
                 found = [text_blocks(_raw(r), length) for r in part["raw"]]
                 sizes = [len(f[0]) for f in found]
-                key, body, place, starts = (np.concatenate([f[i] for f in found]) for i in range(4))
+                key, body, place, starts, lead = (np.concatenate([f[i] for f in found]) for i in range(5))
                 number = np.repeat(np.arange(len(part)), sizes)
                 order = np.lexsort((place, body, key, number))
                 same = np.zeros(len(order), bool)
@@ -121,49 +125,70 @@ def _corpus_blocks(texts: DataFrame, length: int) -> DataFrame:
                 again[order] = same
                 yield pd.DataFrame(
                     {"key": key, "body": body, "doc_id": np.repeat(part["doc_id"].to_numpy(), sizes),
-                     "place": place, "starts": starts, "again": again}
+                     "place": place, "starts": starts, "lead": lead, "again": again}
                 )
 
-    return texts.mapInPandas(cut, "key long, body long, doc_id long, place long, starts int, again boolean")
+    return texts.mapInPandas(cut, "key long, body long, doc_id long, place long, starts int, lead int, again boolean")
+
+
+def likely_repeats(members: list[dict], length: int = LENGTH) -> Iterator[tuple[dict, int, int]]:
+    """Blocks of one piece (raw, lead) with the first and last offset of strings that another block may hold too.
+
+    A string has some bytes before the piece and the rest of its ``length`` behind
+    it. Two equal strings therefore share the piece with at least as much around it,
+    rounded down to steps of REACH. A block may come up several times.
+    """
+    alike = defaultdict(list)
+    for member in members:
+        raw, lead = member["raw"], member["lead"]
+        least = lead - (len(raw) - length)
+        for before in range(least - least % REACH, lead + 1, REACH):
+            behind = max(GRAM, length - before - REACH + 1)
+            alike[before, raw[lead - before : lead + behind]].append(member)
+    for (before, _), found in alike.items():
+        if len(found) > 1:
+            for m in found:
+                yield m, max(0, m["lead"] - before - REACH + 1), min(len(m["raw"]) - length, m["lead"] - before)
 
 
 def _compared(blocks: DataFrame, length: int) -> DataFrame:
-    """Repeated strings among different blocks of a piece (key, members, doc_id, place, raw): doc_id, start, stop."""
+    """Repeated strings among different blocks of a piece (key, members, doc_id, place, lead, raw): doc_id, start, stop."""
     groups = (
         in_paired_blocks(blocks, F.ceil(F.col("members") / BLOCK_ROWS).cast("int"), F.xxhash64("doc_id", "place"))
         .groupBy("key", "left_block", "right_block")
-        .agg(F.collect_list(F.struct("doc_id", "place", "raw")).alias("members"))
+        .agg(F.collect_list(F.struct("doc_id", "place", "lead", "raw")).alias("members"))
         .where(F.size("members") > 1)
         .select("members")
     )
 
-    def repeated(gathered: list[dict]) -> Iterator[tuple[int, int, int]]:
+    def repeated(stretches: dict[tuple[int, int], tuple[bytes, int, int]]) -> Iterator[tuple[int, int, int]]:
         """Equal strings only occur within a group, so groups may be sorted together; a block in several of them counts once."""
-        members = [m for _, m in sorted({(m["doc_id"], m["place"]): m for m in gathered}.items())]
-        sizes = [len(m["raw"]) for m in members]
+        members = [(doc_id, place + a, raw[a : b + length]) for (doc_id, place), (raw, a, b) in sorted(stretches.items())]
+        sizes = [len(raw) for _, _, raw in members]
         begin = np.cumsum([0, *[s + 1 for s in sizes[:-1]]])
         counts = np.array(sizes) - length + 1
         owner = np.repeat(np.arange(len(members)), counts)
         offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        classes = repeated_windows(b"\0".join(m["raw"] for m in members), begin[owner] + offset, length)
+        classes = repeated_windows(b"\0".join(raw for _, _, raw in members), begin[owner] + offset, length)
         later = np.ones(len(owner), bool)
         later[np.unique(classes, return_index=True)[1]] = False
         hits = np.flatnonzero(later)
         if len(hits):
             breaks = np.flatnonzero((np.diff(hits) > 1) | (np.diff(owner[hits]) > 0))
             for a, b in zip(np.append(0, breaks + 1), np.append(breaks, len(hits) - 1), strict=True):
-                member, first, last = members[owner[hits[a]]], offset[hits[a]], offset[hits[b]]
-                yield member["doc_id"], int(member["place"] + first), int(member["place"] + last + length)
+                doc_id, place, _ = members[owner[hits[a]]]
+                yield doc_id, int(place + offset[hits[a]]), int(place + offset[hits[b]] + length)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, waiting, held = [], [], 0
+            rows, waiting = [], {}
             for members in batch["members"]:
-                waiting.extend(members)
-                held += sum(len(m["raw"]) for m in members)
-                if held >= SORTED_BYTES:
+                for m, first, last in likely_repeats(members, length):
+                    _, a, b = waiting.get((m["doc_id"], m["place"]), (b"", first, last))
+                    waiting[m["doc_id"], m["place"]] = m["raw"], min(a, first), max(b, last)
+                if sum(b - a + length for _, a, b in waiting.values()) >= SORTED_BYTES:
                     rows.extend(repeated(waiting))
-                    waiting, held = [], 0
+                    waiting = {}
             if waiting:
                 rows.extend(repeated(waiting))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "stop"])
@@ -194,11 +219,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     mixed = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     asked = (
         met.where("not again and doc_id = first_id").join(mixed, "key")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("key", "members", "place", stop.alias("stop"))).alias("asked"))
+        .groupBy("doc_id").agg(F.collect_set(F.struct("key", "members", "place", "lead", stop.alias("stop"))).alias("asked"))
     )
     cut = F.transform(
         "asked",
-        lambda b: F.struct(b["key"], b["members"], b["place"], F.substring("raw", (b["place"] + 1).cast("int"), (b["stop"] - b["place"]).cast("int")).alias("raw")),
+        lambda b: F.struct(b["key"], b["members"], b["place"], b["lead"], F.substring("raw", (b["place"] + 1).cast("int"), (b["stop"] - b["place"]).cast("int")).alias("raw")),
     )
     fetched = (
         texts.join(asked, "doc_id").select("doc_id", "asked", raw)
