@@ -23,8 +23,9 @@ from reachbook.operators import allocate, facts, insights, kpis, leads, quality,
 from reachbook.operators.windows import lookback_window, reporting_window, window_counts
 from reachbook.plans.replay import late_data_restatement as late_data_restatement
 from reachbook.plans.run import AttributionRun
+from reachbook.plans.storage import folder_for, shared_root
 from reachbook.sources import staging
-from reachbook.sources.tables import Tables
+from reachbook.sources.tables import Tables, landed_fields, with_declared_columns
 
 DEFAULT = RunConfig()
 
@@ -36,19 +37,33 @@ def _run(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> Attributio
 # Staging and sources
 
 
+def staged_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the staged form of landed table ``name`` is written; its quarantine has ``_quarantine`` behind that."""
+    return f"{shared_root(spark)}/staged/{folder_for(root)}/{name}"
+
+
+def _refreshed(spark: SparkSession, root: str, name: str, staged: staging.Staged) -> DataFrame:
+    path = staged_path(spark, root, name)
+    staging.refresh_staged_table(staged.quarantine, f"{path}_quarantine")
+    staging.refresh_staged_table(staged.rows, path)
+    return spark.read.schema(staged.rows.schema).parquet(path)
+
+
 def stage_web_traffic(spark: SparkSession, root: str) -> DataFrame:
-    """Staged web analytics rows: latest pull per property and date, repeats once."""
-    return staging.stage_web_traffic(Tables(spark, root).web_traffic).rows
+    """Write the staged web table and its quarantine: latest pull per property and date, repeats once."""
+    return _refreshed(spark, root, "web_traffic", staging.stage_web_traffic(Tables(spark, root).web_traffic))
 
 
 def stage_ad_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Staged ad campaign-days: latest pull, removed campaigns dropped, cost in dollars."""
-    return staging.stage_ad_performance(Tables(spark, root).ad_performance).rows
+    """Write the staged ad table and its quarantine: latest pull, removed campaigns dropped, cost in dollars."""
+    return _refreshed(spark, root, "ad_performance", staging.stage_ad_performance(Tables(spark, root).ad_performance))
 
 
 def flatten_web_report(spark: SparkSession, root: str) -> DataFrame:
-    """Web report payloads flattened to one row per report row."""
-    return staging.flatten_web_report(Tables(spark, root).web_payloads).rows
+    """Web report payloads flattened to one row per report row; payloads that are not JSON are written to quarantine."""
+    report = staging.flatten_web_report(Tables(spark, root).web_payloads)
+    staging.refresh_staged_table(report.quarantine, f"{staged_path(spark, root, 'web_payloads')}_quarantine")
+    return report.rows
 
 
 def conform_web_export(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +88,7 @@ def union_web_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def union_ad_accounts(spark: SparkSession, root: str, pattern: str = "") -> DataFrame:
     """Staged ad rows of the accounts whose name matches ``pattern``."""
-    return staging.union_ad_accounts(stage_ad_performance(spark, root), pattern)
+    return staging.union_ad_accounts(staging.stage_ad_performance(Tables(spark, root).ad_performance).rows, pattern)
 
 
 # Classification and windows
@@ -349,10 +364,21 @@ def flag_anomalies(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) ->
 
 
 def input_check_suite(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Every declared input check per source, with each source's first failure."""
-    run = _run(spark, root, cfg)
-    web = quality.tag_pinned(run.staged_web, run.properties)
-    return quality.input_check_suite(web, run.staged_ads, run.outcomes, cfg)
+    """Every declared input check per source, with each source's first failure.
+
+    Columns that the landed files lack are reported, and count as nulls in the other checks.
+    """
+    t = Tables(spark, root)
+    tables = {"web": "web_traffic", "ads": "ad_performance", "outcomes": "outcome_reports"}
+    landed = {role: landed_fields(spark, root, name) for role, name in tables.items()}
+    web, ads, outcomes = (with_declared_columns(getattr(t, name), name) for name in tables.values())
+    return quality.input_check_suite(
+        quality.tag_pinned(staging.stage_web_traffic(web).rows, t.web_properties),
+        staging.stage_ad_performance(ads).rows,
+        staging.load_outcome_reports(outcomes),
+        cfg,
+        landed,
+    )
 
 
 def source_freshness_gate(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:

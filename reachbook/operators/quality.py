@@ -59,8 +59,24 @@ def _rows(where: Column | None) -> Column:
     return F.lit(True) if where is None else F.coalesce(where, F.lit(False))
 
 
-def columns_present(df: DataFrame, role: str) -> Check:
-    missing = [c for c in REQUIRED_COLUMNS.get(role, ()) if c not in df.columns]
+#: Where the landed ad table holds the required columns.
+LANDED_AS = {
+    "ads": {
+        "date": "segments.date",
+        "campaign_name": "campaign.name",
+        "clicks": "metrics.clicks",
+        "impressions": "metrics.impressions",
+        "cost": "metrics.cost_micros",
+        "conversions": "metrics.conversions",
+    }
+}
+
+
+def columns_present(df: DataFrame, role: str, landed: set[str] | None = None) -> Check:
+    """Required columns that ``df`` lacks, or that the ``landed`` files lacked before staging filled them."""
+    names = LANDED_AS.get(role, {}) if landed is not None else {}
+    there = df.columns if landed is None else landed
+    missing = [c for c in REQUIRED_COLUMNS.get(role, ()) if names.get(c, c) not in there]
     return Check("columns_present", ERROR, F.lit(len(missing)), lambda v: v == 0)
 
 
@@ -158,13 +174,18 @@ def input_check_suite(
     ads: DataFrame,
     outcomes: DataFrame,
     cfg: RunConfig,
+    landed: dict[str, set[str]] | None = None,
 ) -> DataFrame:
     """The declared input checks per source, every result plus the first failure.
 
+    ``landed`` names the columns of the files behind web, ads and outcomes, when
+    missing ones have been filled with nulls.
+
     ``web`` carries a boolean ``pinned`` column (see :func:`tag_pinned`):
     unpinned rows are source ``web_main``, pinned rows ``web_secondary``; both
     are checked in one aggregate over ``web``.
     """
+    landed = landed or {}
     main = ~F.col("pinned")
     secondary = F.col("pinned")
     suites = [
@@ -175,13 +196,20 @@ def input_check_suite(
                 (
                     "web_main",
                     [
-                        columns_present(web, "web"),
+                        columns_present(web, "web", landed.get("web")),
                         row_count_min(100, main),
                         date_continuity(where=main),
                         no_null_dates(where=main),
                     ],
                 ),
-                ("web_secondary", [columns_present(web, "web"), row_count_min(20, secondary), date_continuity(where=secondary)]),
+                (
+                    "web_secondary",
+                    [
+                        columns_present(web, "web", landed.get("web")),
+                        row_count_min(20, secondary),
+                        date_continuity(where=secondary),
+                    ],
+                ),
             ],
         ),
         run_checks(
@@ -189,7 +217,7 @@ def input_check_suite(
             "ingestion",
             "ads",
             [
-                columns_present(ads, "ads"),
+                columns_present(ads, "ads", landed.get("ads")),
                 non_negative("cost_non_negative", "cost"),
                 non_negative("conversions_non_negative", "conversions"),
                 market_match(cfg),
@@ -200,7 +228,7 @@ def input_check_suite(
             "ingestion",
             "outcomes",
             [
-                columns_present(outcomes, "outcomes"),
+                columns_present(outcomes, "outcomes", landed.get("outcomes")),
                 non_negative("new_patients_non_negative", "new_patients_online"),
                 market_allowed(cfg),
             ],

@@ -63,6 +63,16 @@ def overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def folder_values(spark: SparkSession, path: str, key: str) -> set[str]:
+    """Values of the ``key=value`` folders under ``path``; none when it does not exist."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(place):
+        return set()
+    names = [s.getPath().getName() for s in fs.listStatus(place) if s.isDirectory()]
+    return {n.split("=", 1)[1] for n in names if n.startswith(f"{key}=")}
+
+
 def folder_for(root: str) -> str:
     """A short, stable folder name for the input tables at ``root``.
 

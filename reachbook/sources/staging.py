@@ -213,7 +213,7 @@ PAYLOAD_SCHEMA = (
 def flatten_web_report(payloads: DataFrame) -> Staged:
     """One row per report row of each landed payload, read by position.
 
-    Bodies that are not a JSON object go to quarantine. Dimensions are
+    Bodies that are not JSON go to quarantine; JSON without report rows gives none. Dimensions are
     date, channel group, city, source and medium; metrics are sessions,
     users, key events (conversions) and event count.
     """
@@ -222,7 +222,8 @@ def flatten_web_report(payloads: DataFrame) -> Staged:
         "_report",
         F.from_json("body", PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}),
     )
-    ok = F.json_object_keys("body").isNotNull() & F.col("_report._corrupt").isNull()
+    report = F.json_object_keys("body").isNotNull() & F.col("_report._corrupt").isNull()
+    ok = report | F.try_parse_json("body").isNotNull()
     quarantine = parsed.filter(~F.coalesce(ok, F.lit(False))).select("property_id", "pulled_at", "body")
     rows = (
         parsed.filter(F.coalesce(ok, F.lit(False)))
@@ -363,5 +364,8 @@ def read_outcome_reports_csv(spark, path: str) -> DataFrame:
 
 
 def refresh_staged_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace a staged table whole (no append, no merge); the write commits atomically."""
+    """Replace a staged table whole (no append, no merge).
+
+    The old table is gone while the new one is written; after a stop, run it again.
+    """
     df.write.mode("overwrite").format(fmt).save(path)

@@ -7,6 +7,7 @@ that drifts in type fails at the scan instead of deep inside a job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WEB_PROPERTIES = T.StructType(
@@ -192,6 +193,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(T.StructType(declared)).parquet(path)
 
 
+def landed_fields(spark: SparkSession, root: str, name: str) -> set[str]:
+    """Columns that the files of table ``name`` hold, with fields of structs as ``struct.field``."""
+    found = set()
+    for field in spark.read.parquet(table_path(root, name)).schema:
+        found.add(field.name)
+        if isinstance(field.dataType, T.StructType):
+            found |= {f"{field.name}.{inner}" for inner in field.dataType.names}
+    return found
+
+
+def with_declared_columns(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with every declared column of table ``name``; those it lacks are null."""
+    lacking = {f.name: F.lit(None).cast(f.dataType) for f in SCHEMAS[name].fields if f.name not in df.columns}
+    return df.withColumns(lacking) if lacking else df
+
+
 class Tables:
     """The landed tables under one folder, read lazily by name."""
 

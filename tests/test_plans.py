@@ -1,6 +1,8 @@
 """Physical plans stay on the JVM and read only what they need."""
 
 from reachbook import jobs
+from reachbook.sources import staging
+from reachbook.sources.tables import Tables
 
 
 def plan(df) -> str:
@@ -25,7 +27,7 @@ def test_scans_read_only_needed_columns(spark, small):
 
 
 def test_staging_and_fact_aggregate_before_shuffling(spark, small):
-    staged = plan(jobs.stage_web_traffic(spark, small))
+    staged = plan(staging.stage_web_traffic(Tables(spark, small).web_traffic).rows)
     assert "partial_max" in staged
     fact = plan(jobs.build_fact(spark, small))
     assert "partial_sum" in fact

@@ -4,14 +4,15 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reachbook import jobs
 from reachbook.functions.expressions import lenient_long, strict_date
 from reachbook.operators import quality
-from reachbook.plans import snapshots
+from reachbook.plans import replay, snapshots
 from reachbook.plans.storage import replace_dated
 from reachbook.sources import staging
-from reachbook.sources.tables import Tables, read_table
+from reachbook.sources.tables import WEB_TRAFFIC, Tables, read_table
 
 DAY = dt.date(2026, 6, 29)
 
@@ -56,3 +57,59 @@ def test_date_filter_reaches_the_web_scan(spark, small):
     plan = staged._jdf.queryExecution().optimizedPlan().toString()
     above, below = plan.split("Aggregate", 1)
     assert "2026-06-29" not in above and "2026-06-29" in below
+
+
+def test_staging_jobs_write_tables_and_quarantine(spark, tmp_path):
+    pulled = dt.datetime(2026, 6, 1, 12)
+    web = [(1, day, "Direct", "x", "s", "m", 1, 1, 0.0, 1, pulled) for day in ("2026-05-01", "2026-02-30", None)]
+    columns = "property_id date channel_group city source medium sessions users conversions event_count pulled_at".split()
+    schema = T.StructType([WEB_TRAFFIC[c] for c in columns])
+    spark.createDataFrame(web, schema).write.parquet(f"{tmp_path}/web_traffic.parquet")
+    bodies = [(1, pulled, body) for body in ("[1]", "{}", "{broken", None)]
+    spark.createDataFrame(bodies, "property_id long, pulled_at timestamp, body string").write.parquet(
+        f"{tmp_path}/web_payloads.parquet"
+    )
+    root = str(tmp_path)
+    for _ in range(2):
+        assert jobs.stage_web_traffic(spark, root).count() == 1
+        path = jobs.staged_path(spark, root, "web_traffic")
+        assert spark.read.parquet(path).count() == 1
+        assert {r.date for r in spark.read.parquet(f"{path}_quarantine").collect()} == {"2026-02-30", None}
+    assert jobs.flatten_web_report(spark, root).count() == 0
+    left = spark.read.parquet(f"{jobs.staged_path(spark, root, 'web_payloads')}_quarantine")
+    assert {r.body for r in left.collect()} == {"{broken", None}
+
+
+def test_missing_input_columns_are_reported(spark, small, tmp_path):
+    for name in ("web_properties", "outcome_reports"):
+        read_table(spark, small, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    read_table(spark, small, "web_traffic").drop("city", "sessions").write.parquet(f"{tmp_path}/web_traffic.parquet")
+    ads = read_table(spark, small, "ad_performance")
+    ads.withColumn("metrics", F.col("metrics").dropFields("clicks")).write.parquet(f"{tmp_path}/ad_performance.parquet")
+    checks = jobs.input_check_suite(spark, str(tmp_path)).where("name = 'columns_present'")
+    assert {r.source: (r.observed, r.passed) for r in checks.collect()} == {
+        "web_main": (2, False), "web_secondary": (2, False), "ads": (1, False), "outcomes": (0, True)
+    }
+
+
+def test_backfill_resumes_after_a_stop_and_starts_anew_after_the_end(spark, monkeypatch, tmp_path):
+    calls = []
+
+    def backfill(spark, root, out):
+        calls.append(out)
+        if len(calls) == 1:
+            raise RuntimeError("stopped")
+        return spark.range(1)
+
+    monkeypatch.setattr(replay, "backfill_weekly_kpis", backfill)
+    with pytest.raises(RuntimeError):
+        replay.backfill_weekly_kpis_job(spark, str(tmp_path))
+    replay.backfill_weekly_kpis_job(spark, str(tmp_path))
+    replay.backfill_weekly_kpis_job(spark, str(tmp_path))
+    assert calls[0] == calls[1] != calls[2]
+
+
+def test_mondays_without_rows_are_done(spark, small, tmp_path):
+    day = dt.date(2020, 1, 6)
+    assert replay.backfill_weekly_kpis(spark, small, f"{tmp_path}/out", start=day, end=day).count() == 0
+    assert replay.written_run_dates(spark, f"{tmp_path}/out") == {day}
