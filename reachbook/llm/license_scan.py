@@ -1,7 +1,8 @@
 """Licences of files: TF-IDF likeness of notices to templates, then inheritance from the nearest directory.
 
-Lines that speak of licensing are compared with the notice texts of known
-licences as sparse TF-IDF vectors. A file without a notice of its own takes the
+Lines that speak of licensing, and their stretches as long as a template, are
+compared with the notice texts of known licences as sparse TF-IDF vectors; SPDX
+tags name their licence themselves. A file without a notice of its own takes the
 licence file of its own directory or of the nearest directory above it.
 """
 
@@ -20,6 +21,7 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License."),
     ("MIT", "Released under the MIT License."),
+    ("MIT", "under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -35,10 +37,18 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("proprietary", "All rights reserved. No part of this work may be reproduced without written permission."),
+    ("proprietary", "All rights reserved."),
 )
+#: Its notices also stand beside those of other licences, which then count.
+RESERVED = "proprietary"
 #: A line is compared with the templates if it holds one of these stems; every template does.
 NOTICE = r"(?i)licen[cs]|permission|redistribut|public domain|all rights reserved|copyright|spdx"
 LEAST_COSINE = 0.6
+#: For stretches of a line and for templates of up to SHORT words, where one other word changes the meaning.
+LEAST_COSINE_SHORT, SHORT = 0.8, 4
+_SPDX_NAME = r"\(*\w(?:[\w.:-]*\w)?\+?\)*"
+#: The licence expression of an SPDX tag.
+SPDX_TAG = rf"(?i:SPDX-License-Identifier):\s*({_SPDX_NAME}(?:\s+(?:AND|OR|WITH)\s+{_SPDX_NAME})*)"
 #: Names of files that hold the licence of a directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([.-].*)?$"
 
@@ -48,44 +58,82 @@ def notice_terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
-def _weighted(lines: DataFrame, keys: list[str], rarity: DataFrame, unseen: float) -> DataFrame:
-    """Terms of ``lines`` with their TF-IDF weights; terms of no template are as rare as can be."""
-    terms = lines.select(*keys, F.explode(notice_terms(F.col("line"))).alias("term")).groupBy(*keys, "term").count()
-    # Rarity has a row for each term of the templates, which are part of the code.
-    weighted = terms.join(F.broadcast(rarity), "term", "left").withColumn(
-        "weight", (1 + F.log("count")) * F.coalesce("idf", F.lit(unseen))
-    )
-    return weighted.select(*keys, "term", "weight")
+def tagged_licence(line: Column) -> Column:
+    """What the SPDX tag of a line states, under the name that the templates have for it; null without a tag."""
+    stated = F.array_min(F.regexp_extract_all(line, F.lit(SPDX_TAG), F.lit(1)))
+    stated = F.regexp_replace(stated, r"^([^(]*)\)+$", "$1")
+    names = F.create_map(*[F.lit(n) for name in sorted({name for name, _ in TEMPLATES}) for n in (name.lower(), name)])
+    return F.coalesce(names[F.regexp_replace(F.lower(stated), r"(-only|-or-later|\+)$", "")], stated)
+
+
+def _weight(rarity: Column) -> Column:
+    return (1 + F.log("count")) * rarity
+
+
+def _preferred(*more: str) -> Column:
+    """Smallest for the notice that decides: another licence before reserved rights, then the greatest cosine."""
+    return F.struct((F.col("licence") == RESERVED).alias("reserved"), (-F.col("cosine")).alias("far"), *more)
+
+
+def _stretches(words: Column, own: Column, length: Column) -> Column:
+    """Runs of ``length`` of the ``words`` of a longer line that start with one of ``own``, and the last run."""
+    last = F.size(words) - length + 1
+    starts = F.filter(F.sequence(F.lit(1), last), lambda i: F.array_contains(own, F.get(words, i - 1)) | (i == last))
+    return F.when(last > 1, F.transform(starts, lambda i: F.slice(words, i, length))).otherwise(F.array())
 
 
 def match_notices(lines: DataFrame, keys: list[str], least: float = LEAST_COSINE) -> DataFrame:
-    """The licence whose template is most like each line (``keys``, line): keys, licence, cosine.
+    """The licence whose template is most like each line (``keys``, line) or a part of it: keys, licence, cosine.
 
-    Lines below ``least`` are left out; ties go to the first identifier by name.
+    Lines below ``least`` are left out; ties go to the first identifier by name. Reserved
+    rights count where a line names no other licence. Pass saved or cheap lines, they are read twice.
     """
     spark = lines.sparkSession
     templates = spark.createDataFrame(
         [(i, name, text) for i, (name, text) in enumerate(TEMPLATES)], "template int, licence string, line string"
-    )
-    terms = templates.select("template", F.explode(F.array_distinct(notice_terms(F.col("line")))).alias("term"))
+    ).withColumn("words", notice_terms(F.col("line")))
+    terms = templates.select("template", "licence", F.size("words").alias("length"), F.explode("words").alias("term"))
+    terms = terms.groupBy("template", "licence", "length", "term").count()
     rarity = terms.groupBy("term").agg((1 + F.log(F.lit(len(TEMPLATES)) / F.count(F.lit(1)))).alias("idf"))
     unseen = 1 + math.log(len(TEMPLATES))
-    known = _weighted(templates, ["template", "licence"], rarity, unseen)
-    norms = known.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("_norm"))
-    known = known.join(norms, "template").select(
-        "template", "licence", "term", (F.col("weight") / F.col("_norm")).alias("_share")
+    weighted = terms.join(rarity, "term").withColumn("weight", _weight(F.col("idf")))
+    known = weighted.groupBy("template", "licence", "length").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("weights"),
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
+    )
+    strict = max(least, LEAST_COSINE_SHORT)
+    words, own = F.col("words"), F.map_keys("weights")
+    whole = F.struct(words.alias("words"), F.when(F.col("length") <= SHORT, strict).otherwise(least).alias("least"))
+    parts = F.transform(_stretches(words, own, F.col("length")), lambda w: F.struct(w.alias("words"), F.lit(strict).alias("least")))
+
+    def near(part: Column) -> Column:
+        """The cosine is at most the share of the template's vector that lies in the words of the part."""
+        held = F.array_intersect(part["words"], own)
+        square = F.aggregate(held, F.lit(0.0), lambda total, term: total + F.col("weights")[term] ** 2)
+        return F.sqrt(square) >= part["least"] * F.col("norm") - 1e-9
+
+    asked = (
+        lines.select(*keys, notice_terms(F.col("line")).alias("words"))
+        # A row for each template, which are part of the code.
+        .crossJoin(F.broadcast(known))
+        .withColumn("parts", F.filter(F.concat(F.array(whole), parts), near))
+        .select(*keys, "template", "licence", "weights", "norm", F.posexplode("parts").alias("part_no", "part"))
     )
-    asked = _weighted(lines, keys, rarity, unseen)
-    lengths = asked.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("_length"))
+    part = [*keys, "template", "part_no"]
     scored = (
-        asked.join(F.broadcast(known), "term")
-        .groupBy(*keys, "template", "licence").agg(F.sum(F.col("weight") * F.col("_share")).alias("_dot"))
-        .join(lengths, keys)
-        .withColumn("cosine", F.round(F.col("_dot") / F.col("_length"), 9))
-        .where(F.col("cosine") >= least)
+        asked.select(*part, "licence", "norm", "part.least", "weights", F.explode("part.words").alias("term"))
+        .withColumn("known", F.coalesce(F.col("weights")[F.col("term")], F.lit(0.0)))
+        .groupBy(*part, "licence", "norm", "least", "term", "known").count()
+        .join(F.broadcast(rarity), "term", "left")
+        .withColumn("weight", _weight(F.coalesce("idf", F.lit(unseen))))
+        .groupBy(*part, "licence", "norm", "least")
+        .agg((F.sum(F.col("weight") * F.col("known")) / F.sqrt(F.sum(F.col("weight") ** 2))).alias("_dot"))
+        .withColumn("cosine", F.round(F.col("_dot") / F.col("norm"), 9))
+        .where("cosine >= least")
     )
-    best = F.min(F.struct((-F.col("cosine")).alias("far"), F.col("licence").alias("licence")))
-    return scored.groupBy(*keys).agg(best.alias("_best")).select(
+    tagged = lines.select(*keys, tagged_licence(F.col("line")).alias("licence"), F.lit(1.0).alias("cosine"))
+    found = scored.select(*keys, "licence", "cosine").union(tagged.where("licence is not null"))
+    return found.groupBy(*keys).agg(F.min(_preferred("licence")).alias("_best")).select(
         *keys, F.col("_best.licence").alias("licence"), (-F.col("_best.far")).alias("cosine")
     )
 
@@ -103,7 +151,7 @@ def scan_licences(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     that repeat a path count as one file with all their lines.
     """
     paths = files.where("path is not null").select("path").distinct()
-    lines = (
+    lines = saved(
         files.where("path is not null").select("path", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(NOTICE))
         .groupBy("path", "line").agg(F.min("line_no").alias("line_no"))
@@ -111,13 +159,13 @@ def scan_licences(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     own = saved(
         match_notices(lines, ["path", "line_no"], least)
         .groupBy("path")
-        .agg(F.min(F.struct((-F.col("cosine")).alias("far"), "licence")).alias("_b"))
+        .agg(F.min(_preferred("licence")).alias("_b"))
         .select("path", F.col("_b.licence").alias("licence"), (-F.col("_b.far")).alias("cosine"))
     )
     placed = (
         own.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
         .groupBy(_parent(F.col("path")).alias("above"))
-        .agg(F.min(F.struct((-F.col("cosine")).alias("far"), "path", "licence")).alias("found"))
+        .agg(F.min(_preferred("path", "licence")).alias("found"))
     )
     # Directories look upwards once each, not once for every file in them.
     folders = paths.select(_parent(F.col("path")).alias("folder")).distinct()

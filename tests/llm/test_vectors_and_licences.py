@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from reachbook.llm.license_scan import scan_licences
+from reachbook.llm.license_scan import match_notices, scan_licences
 from reachbook.llm.nearest_vectors import nearest_vectors
 
 
@@ -39,3 +39,31 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
         "a/b/c/y.py": ("CC-BY-NC-4.0", "a/b/COPYING"), "a/b/z.py": ("GPL-3.0", "a/b/z.py"), "ab/q.py": ("MIT", "LICENSE"),
     }
     assert scan_licences(table.select("path", "text").limit(0)).count() == 0
+
+
+def test_notices_are_found_beside_other_words(spark):
+    # Notices made up for the test.
+    notices = {
+        "All rights reserved.": "proprietary",
+        "Copyright (c) 2019-2024 The Foo Project Authors and friends, all rights reserved": "proprietary",
+        "Copyright (c) 2024 The Foo Project Authors. Released under the MIT License.": "MIT",
+        "Foo, written by many people over many long years, is distributed under the MIT License": "MIT",
+        "Copyright 2024 Foo. All rights reserved. Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "# SPDX-License-Identifier: MIT": "MIT",
+        "/* SPDX-License-Identifier: Apache-2.0 */": "Apache-2.0",
+        "(SPDX-License-Identifier: GPL-3.0-or-later)": "GPL-3.0",
+        "// SPDX-License-Identifier: (ISC OR EPL-2.0) AND Zlib": "(ISC OR EPL-2.0) AND Zlib",
+        "You have all rights to redistribute this": None,
+        "The tool was later released under the new licence of its owner": None,
+        "Printed by permission of the MIT Press in Cambridge": None,
+    }
+    lines = spark.createDataFrame(list(enumerate(notices)), "line_no int, line string")
+    found = {r.line_no: r.licence for r in match_notices(lines, ["line_no"]).collect()}
+    assert {line: found.get(i) for i, line in enumerate(notices)} == notices
+
+
+def test_reserved_rights_yield_to_a_licence_in_the_same_file(spark):
+    text = "Copyright (c) 2024, Foo. All rights reserved.\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted"
+    files = spark.createDataFrame([("LICENSE", text), ("NOTICE", "All rights reserved."), ("a.c", "x")], "path string, text string")
+    found = {r.path: (r.licence, r.licence_from) for r in scan_licences(files).collect()}
+    assert found == {"LICENSE": ("BSD-3-Clause", "LICENSE"), "NOTICE": ("proprietary", "NOTICE"), "a.c": ("BSD-3-Clause", "LICENSE")}
