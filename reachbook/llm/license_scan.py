@@ -8,8 +8,6 @@ licence file of its own directory or of the nearest directory above it.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +84,8 @@ def match_notices(lines: DataFrame, keys: list[str], least: float = LEAST_COSINE
     """The licence whose template is most like each line (``keys``, line) or a part of it: keys, licence, cosine.
 
     Lines below ``least`` are left out; ties go to the first identifier by name. Reserved
-    rights count where a line names no other licence. Pass saved or cheap lines, they are read twice.
+    rights count where a line names no other licence. Words are as rare as they are among all
+    ``lines`` and templates. Pass saved or cheap lines, they are read several times.
     """
     spark = lines.sparkSession
     templates = spark.createDataFrame(
@@ -94,9 +93,12 @@ def match_notices(lines: DataFrame, keys: list[str], least: float = LEAST_COSINE
     ).withColumn("words", notice_terms(F.col("line")))
     terms = templates.select("template", "licence", F.size("words").alias("length"), F.explode("words").alias("term"))
     terms = terms.groupBy("template", "licence", "length", "term").count()
-    rarity = terms.groupBy("term").agg((1 + F.log(F.lit(len(TEMPLATES)) / F.count(F.lit(1)))).alias("idf"))
-    unseen = 1 + math.log(len(TEMPLATES))
-    weighted = terms.join(rarity, "term").withColumn("weight", _weight(F.col("idf")))
+    heard = lines.select(F.explode(F.array_distinct(notice_terms(F.col("line")))).alias("term"))
+    total = lines.count() + len(TEMPLATES)
+    rarity = saved(
+        heard.union(terms.select("term")).groupBy("term").agg((1 + F.log(F.lit(total) / F.count(F.lit(1)))).alias("idf"))
+    )
+    weighted = F.broadcast(terms).join(rarity, "term").withColumn("weight", _weight(F.col("idf")))
     known = weighted.groupBy("template", "licence", "length").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("weights"),
         F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
@@ -124,8 +126,8 @@ def match_notices(lines: DataFrame, keys: list[str], least: float = LEAST_COSINE
         asked.select(*part, "licence", "norm", "part.least", "weights", F.explode("part.words").alias("term"))
         .withColumn("known", F.coalesce(F.col("weights")[F.col("term")], F.lit(0.0)))
         .groupBy(*part, "licence", "norm", "least", "term", "known").count()
-        .join(F.broadcast(rarity), "term", "left")
-        .withColumn("weight", _weight(F.coalesce("idf", F.lit(unseen))))
+        .join(rarity, "term")
+        .withColumn("weight", _weight(F.col("idf")))
         .groupBy(*part, "licence", "norm", "least")
         .agg((F.sum(F.col("weight") * F.col("known")) / F.sqrt(F.sum(F.col("weight") ** 2))).alias("_dot"))
         .withColumn("cosine", F.round(F.col("_dot") / F.col("norm"), 9))

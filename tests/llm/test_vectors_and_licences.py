@@ -67,3 +67,12 @@ def test_reserved_rights_yield_to_a_licence_in_the_same_file(spark):
     files = spark.createDataFrame([("LICENSE", text), ("NOTICE", "All rights reserved."), ("a.c", "x")], "path string, text string")
     found = {r.path: (r.licence, r.licence_from) for r in scan_licences(files).collect()}
     assert found == {"LICENSE": ("BSD-3-Clause", "LICENSE"), "NOTICE": ("proprietary", "NOTICE"), "a.c": ("BSD-3-Clause", "LICENSE")}
+
+
+def test_words_common_in_all_notices_weigh_little(spark):
+    # Notices made up for the test.
+    common = ["Copyright: given today by us and our friends under our own rules"] * 30
+    lines = spark.createDataFrame(
+        list(enumerate(["Released today by us and our friends under our own MIT License", *common])), "line_no int, line string"
+    )
+    assert [(r.line_no, r.licence) for r in match_notices(lines, ["line_no"]).collect()] == [(0, "MIT")]
