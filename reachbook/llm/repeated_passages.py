@@ -29,8 +29,9 @@ from reachbook.llm.suffix_sort import repeated_windows
 LENGTH = 100
 #: A multiple of 8.
 GRAM = 40
-#: Bits that hold a position while the smallest piece is looked for; texts may be so long.
-PLACE_BITS = 28
+#: Bits that hold a position while the smallest piece is looked for. Longer texts are cut into stretches, which
+#: also bounds the memory that a text takes.
+PLACE_BITS = 22
 #: Blocks of one piece that a task compares, and bytes sorted together.
 BLOCK_ROWS, SORTED_BYTES = 2048, 8192
 #: Strings are told apart by their piece's surroundings in steps of so many bytes.
@@ -65,6 +66,17 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def text_pieces(raw: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Piece hash, first string start, number of strings and bytes before the piece of every block of a text."""
+    size = 1 << PLACE_BITS
+    if len(raw) <= size:
+        return _stretch_pieces(raw, length)
+    # Stretches overlap by one byte less than a string, so every string lies in exactly one.
+    begins = range(0, len(raw) - length + 1, size - length + 1)
+    found = [_stretch_pieces(raw[b : b + size], length) for b in begins]
+    keys, starts, counts, leads = (np.concatenate(column) for column in zip(*found, strict=True))
+    return keys, starts + np.repeat(begins, [len(f[0]) for f in found]), counts, leads
+
+
+def _stretch_pieces(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     if len(raw) < length:
         empty = np.empty(0, np.int64)
         return empty, empty, empty, empty

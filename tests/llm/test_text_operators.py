@@ -62,6 +62,19 @@ def test_repeated_passages_match_brute_force(docs, monkeypatch, block_rows):
     assert kept[3] is None and kept[9] == "one"
 
 
+def test_long_texts_have_the_pieces_of_their_strings(monkeypatch):
+    raw = _text(6, 2000).encode()
+
+    def pieces():
+        keys, starts, counts, leads = repeated_passages.text_pieces(raw)
+        assert starts.tolist() == [0, *np.cumsum(counts)[:-1]] and counts.sum() == len(raw) - 99
+        return np.repeat(keys, counts).tolist(), np.repeat(starts + leads, counts).tolist()
+
+    whole = pieces()
+    monkeypatch.setattr(repeated_passages, "PLACE_BITS", 9)
+    assert pieces() == whole
+
+
 def test_simhash_links_match_brute_force(docs):
     def plain(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
