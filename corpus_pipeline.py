@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachbook.llm.common import read_table
+from reachbook.llm.common import read_table, saved
 from reachbook.llm.packing import pack_documents
 from reachbook.llm.quality_model import THRESHOLD, fit_quality, quality_score
 from reachbook.llm.repeated_passages import passages_removed
@@ -40,11 +40,17 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Every document as often as the mix of sources takes it, to the nearest whole number of times."""
-    taken = mix_sources(docs)[0].where("taken > 0").groupBy("doc_id").agg(
-        F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias("_times")
+    """Every document as often as the mix of sources takes it, to the nearest whole number of times.
+
+    A source of which the mix takes less than half a document keeps that document once.
+    """
+    taken = saved(
+        mix_sources(docs)[0].where("taken > 0").groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("_reads"))
     )
-    times = taken.where("_times > 0").withColumnRenamed("doc_id", "_taken_id")
+    most = taken.join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(F.max(F.struct("_reads", "doc_id")).alias("_most"))
+    alone = most.where("_most._reads < 0.5").select(F.col("_most.doc_id").alias("_taken_id"), F.lit(1).alias("_times")).distinct()
+    times = taken.select(F.col("doc_id").alias("_taken_id"), F.floor(F.col("_reads") + 0.5).cast("int").alias("_times"))
+    times = times.where("_times > 0").union(alone)
     return (
         docs.join(times, F.col("doc_id") == F.col("_taken_id"))
         .withColumn("_turn", F.explode(F.sequence(F.lit(1), F.col("_times"))))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from reachbook.llm import main_text, multiset_hash, packing, quality_model, repeated_passages, simhash, source_mix, url_rules
 from reachbook.llm.suffix_sort import suffix_array
 
@@ -141,6 +142,15 @@ def test_mix_reaches_targets(docs):
     assert schedule.groupBy("slot", "doc_id", "first_word").count().where("count > 1").count() == 0
 
 
+def test_a_source_of_one_long_document_stays_in_the_mix(spark):
+    sizes = {"a": 3000, "b": 1200, "c": 2800, "d": 3000}
+    rows = [(i, _text(i, n), source) for i, (source, n) in enumerate(sizes.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert source_mix.plan_targets(sizes)[2].target < 2800 / 2
+    mixed = corpus_pipeline.mix_by_source(spark, docs, "")
+    assert sorted(r.source for r in mixed.collect()) == ["a", "a", "b", "b", "c", "d", "d"]
+
+
 def test_targets_are_capped_and_reshared():
     plan = {s.name: s.target for s in source_mix.plan_targets({"b": 100, "a": 10, None: 100})}
     assert plan == {"a": 20.0, "b": pytest.approx(295 * 2 / 3), None: pytest.approx(295 / 3)}
