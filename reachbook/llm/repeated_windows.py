@@ -12,7 +12,7 @@ whole, and only where different ones share a piece are their single windows comp
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,8 +30,8 @@ WINDOW = 35
 SKETCH_ROWS, CELL_BITS = 2, 25
 #: Sketches are merged in blocks of so many bytes.
 BLOCK_BYTES = 1 << 17
-#: Texts are handled in stretches of so many words.
-STRETCH_WORDS = 1 << 20
+#: Texts are hashed together, or in parts, of about so many words, and so many bits hold a place in them.
+PART_WORDS, PLACE_BITS = 1 << 17, 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,19 +56,13 @@ def sequence_hashes(words: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndar
     return found
 
 
-def stretches(words: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, ...]:
-    """Piece, first window, number of windows of each stretch of a text, and the hash of every window."""
-    if len(words) < window:
-        empty = np.empty(0, np.int64)
-        return empty.view(np.uint64), empty, empty, empty.view(np.uint64)
-    piece = 1 << max(0, (window // 4).bit_length() - 1)
-    pieces, windows = sequence_hashes(words, (piece, window))
-    span = window - piece + 1
-    least = np.lib.stride_tricks.sliding_window_view(pieces, span)
-    # Equal pieces in one window: the leftmost counts, so equal windows have theirs at the same place.
-    place = np.arange(len(windows)) + least.argmin(axis=1)
-    starts = np.append(0, np.flatnonzero(np.diff(place)) + 1)
-    return pieces[place[starts]], starts, np.diff(np.append(starts, len(windows))), windows
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of each ``width`` neighbouring values."""
+    size = 1
+    while size * 2 <= width:
+        values, size = np.minimum(values[:-size], values[size:]), size * 2
+    rest = width - size
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
 def _hashed_words(text: str | None) -> np.ndarray:
@@ -77,11 +71,40 @@ def _hashed_words(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _text_stretches(text: str | None, window: int) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
-    """First word and :func:`stretches` of parts of a text in which every window stands once."""
-    words = _hashed_words(text)
-    for begin in range(0, max(1, len(words) - window + 1), STRETCH_WORDS):
-        yield begin, stretches(words[begin : begin + STRETCH_WORDS + window - 1], window)
+def _stretches(parts: list[tuple[int, int, np.ndarray]], window: int) -> tuple[np.ndarray, ...]:
+    """As :func:`text_stretches` for parts of texts: number of the text, first word and hashes of the words."""
+    rows, begins, hashes = zip(*parts, strict=True)
+    sizes, words = np.array([len(h) for h in hashes]), np.concatenate(hashes)
+    piece = 1 << max(0, (window // 4).bit_length() - 1)
+    pieces, windows = sequence_hashes(words, (piece, window))
+    # Equal pieces in one window: the leftmost counts, so equal windows have theirs at the same place.
+    bits = np.uint64(PLACE_BITS)
+    ranked = (pieces >> bits << bits) | np.arange(len(pieces), dtype=np.uint64)
+    place = (_least(ranked, window - piece + 1) & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    ends, inside = np.cumsum(sizes), sizes - window + 1
+    index = np.arange(inside.sum()) + np.repeat(ends - sizes - np.cumsum(inside) + inside, inside)
+    starts = np.append(0, np.flatnonzero(np.diff(place[index])) + 1)
+    counts = np.diff(np.append(starts, len(index)))
+    first = index[starts]
+    part = np.searchsorted(ends, first, side="right")
+    # The first and the last window overlap, so they tell all words of a stretch.
+    body = _joined(windows[first], windows[first + counts - 1]) + counts.astype(np.uint64)
+    return np.array(rows)[part], pieces[place[first]], body, np.array(begins)[part] + first - (ends - sizes)[part], counts
+
+
+def text_stretches(texts: Iterable[str | None], window: int = WINDOW) -> Iterator[tuple[np.ndarray, ...]]:
+    """Number of the text, piece, body (hash of all words), first window and number of windows of all stretches."""
+    waiting, held = [], 0
+    for row, text in enumerate(texts):
+        words = _hashed_words(text)
+        for begin in range(0, len(words) - window + 1, PART_WORDS):
+            waiting.append((row, begin, words[begin : begin + PART_WORDS + window - 1]))
+            held += len(waiting[-1][2])
+            if held >= PART_WORDS:
+                yield _stretches(waiting, window)
+                waiting, held = [], 0
+    if waiting:
+        yield _stretches(waiting, window)
 
 
 def _cells(pieces: np.ndarray, row: int, cell_bits: int) -> np.ndarray:
@@ -108,9 +131,9 @@ def repeat_sketch(docs: DataFrame, window: int = WINDOW, cell_bits: int = CELL_B
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros((SKETCH_ROWS, 2, size), np.uint8)
         for batch in batches:
-            found = [s[0] for text in batch.column("text") for _, s in _text_stretches(text.as_py(), window)]
-            for row in range(SKETCH_ROWS if found else 0):
-                _add(*sketch[row], _cells(np.concatenate(found), row, cell_bits))
+            for _, pieces, *_ in text_stretches(_texts(batch), window):
+                for row in range(SKETCH_ROWS):
+                    _add(*sketch[row], _cells(pieces, row, cell_bits))
         for row in range(SKETCH_ROWS):
             for at in range(0, size, BLOCK_BYTES):
                 once, more = sketch[row, :, at : at + BLOCK_BYTES]
@@ -146,61 +169,74 @@ def repeat_sketch(docs: DataFrame, window: int = WINDOW, cell_bits: int = CELL_B
     return repeated.reshape(SKETCH_ROWS, size)
 
 
+def _texts(batch: pa.RecordBatch) -> Iterator[str | None]:
+    return (text.as_py() for text in batch.column("text"))
+
+
 def _likely_repeats(docs: DataFrame, sketch: Broadcast, window: int, cell_bits: int) -> DataFrame:
-    """Stretches whose piece the sketch counts more than once, with the hashes of their windows."""
+    """Stretches whose piece the sketch counts more than once."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = sketch.value
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                for begin, (pieces, starts, counts, windows) in _text_stretches(text.as_py(), window):
-                    likely = np.ones(len(pieces), bool)
-                    for row in range(SKETCH_ROWS):
-                        cells = _cells(pieces, row, cell_bits)
-                        likely &= (repeated[row, cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 > 0
-                    kept = np.flatnonzero(likely)
-                    if not len(kept):
-                        continue
-                    own = [windows[a : a + n] for a, n in zip(starts[kept].tolist(), counts[kept].tolist(), strict=True)]
-                    edges = np.cumsum([0, *map(len, own)])
-                    flat = np.concatenate(own).view(np.int64)
-                    body = [xxhash.xxh3_64_intdigest(w.tobytes()) for w in own]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(pieces[kept].view(np.int64)),
-                            pa.array(np.array(body, np.uint64).view(np.int64)),
-                            pa.array([doc_id.as_py()] * len(kept), pa.int64()),
-                            pa.array(begin + starts[kept]),
-                            pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(flat)),
-                        ],
-                        ["piece", "body", "doc_id", "place", "windows"],
-                    )
-
-    return docs.select("doc_id", "text").mapInArrow(cut, "piece long, body long, doc_id long, place long, windows array<long>")
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            for rows, pieces, bodies, places, counts in text_stretches(_texts(batch), window):
+                likely = np.ones(len(pieces), bool)
+                for row in range(SKETCH_ROWS):
+                    cells = _cells(pieces, row, cell_bits)
+                    likely &= (repeated[row, cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 > 0
+                columns = (pieces.view(np.int64), bodies.view(np.int64), ids[rows], places, counts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c[likely], pa.int64()) for c in columns], ["piece", "body", "doc_id", "place", "windows"]
+                )
+
+    return docs.select("doc_id", "text").mapInArrow(cut, "piece long, body long, doc_id long, place long, windows long")
+
+
+def _single_windows(docs: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
+    """Every window of ``stretches`` (piece, copies, doc_id, place, windows) with its hash."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, asked in zip(batch.column("doc_id"), batch.column("text"), batch.column("asked"), strict=True):
+                hashes = sequence_hashes(_hashed_words(text.as_py()), (window,))[0].view(np.int64)
+                piece, copies, place, windows = (asked.values.field(i).to_numpy() for i in range(4))
+                places = np.repeat(place - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+                # Only rows that repeat an id can ask for places beyond a text.
+                there = places < len(hashes)
+                columns = [np.repeat(piece, windows), np.repeat(copies, windows), np.full(len(places), doc_id.as_py()), places]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c[there], pa.int64()) for c in columns), pa.array(hashes[places[there]])],
+                    ["piece", "copies", "doc_id", "place", "hash"],
+                )
+
+    # As many as a text has at most.
+    asked = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("piece", "copies", "place", "windows")).alias("asked"))
+    return docs.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(
+        cut, "piece long, copies long, doc_id long, place long, hash long"
+    )
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, cell_bits: int = CELL_BITS) -> DataFrame:
     """doc_id and spans (first and last window, by their first word) of all windows in ``docs`` that occur more than once.
 
-    Only documents (doc_id, text) with such windows are returned. Null texts have no words; documents without an
-    id are left out, and rows that repeat an id count as several documents with the same spans.
+    Only documents (doc_id, text) with such windows are returned. Null texts have no words, and documents without an
+    id are left out. An id must not stand for different texts.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     sketch = docs.sparkSession.sparkContext.broadcast(repeat_sketch(docs, window, cell_bits))
     likely = stored(_likely_repeats(docs, sketch, window, cell_bits))
-    bodies = likely.groupBy("piece", "body").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "place")).alias("first"))
-    shared = bodies.groupBy("piece").agg(F.count(F.lit(1)).alias("bodies"))
-    # Pieces that the sketch overestimated end here.
-    known = bodies.join(shared, "piece").where("copies > 1 or bodies > 1")
-    met = likely.join(known, ["piece", "body"])
-    whole = met.where("copies > 1").select("doc_id", F.col("place").alias("first"), (F.col("place") + F.size("windows") - 1).alias("last"))
-    # Of equal stretches one is enough to compare with different ones.
-    single = met.where((F.col("bodies") > 1) & (F.struct("doc_id", "place") == F.col("first"))).select(
-        "piece", "copies", "doc_id", "place", F.posexplode("windows").alias("at", "hash")
+    bodies = stored(
+        likely.groupBy("piece", "body")
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "place", "windows")).alias("first"))
     )
-    again = single.groupBy("piece", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    place = F.col("place") + F.col("at")
-    parts = single.where("copies = 1").join(again, ["piece", "hash"], "left_semi").select("doc_id", place.alias("first"), place.alias("last"))
+    copied = likely.join(bodies.where("copies > 1").select("piece", "body"), ["piece", "body"])
+    whole = copied.select("doc_id", F.col("place").alias("first"), (F.col("place") + F.col("windows") - 1).alias("last"))
+    # Different stretches of one piece may share some windows. Of equal ones, the first is compared for all.
+    mixed = bodies.groupBy("piece").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("piece")
+    single = stored(_single_windows(docs, bodies.join(mixed, "piece").select("piece", "copies", "first.*"), window))
+    again = single.groupBy("piece", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("piece", "hash")
+    parts = single.where("copies = 1").join(again, ["piece", "hash"]).select("doc_id", F.col("place").alias("first"), F.col("place").alias("last"))
     return whole.union(parts).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
 
 

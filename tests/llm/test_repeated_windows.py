@@ -4,7 +4,6 @@ import hashlib
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from reachbook.llm import repeated_windows as module
@@ -38,11 +37,15 @@ def test_kept_words_equal_a_plain_version(spark, window, cell_bits):
 
 
 def test_long_texts_are_cut_without_loss(monkeypatch):
-    text = " ".join(f"w{i * i % 97}" for i in range(400))
-    whole = next(module._text_stretches(text, 35))[1]
-    monkeypatch.setattr(module, "STRETCH_WORDS", 50)
-    parts = list(module._text_stretches(text, 35))
-    assert (np.concatenate([p[3] for _, p in parts]) == whole[3]).all()
+    texts = [" ".join(f"w{i * i % 97}" for i in range(400)), None, "a b", " ".join(f"w{i}" for i in range(70))]
+
+    def windows() -> set[tuple[int, int]]:
+        return {(r, p + i) for rows, _, _, places, counts in module.text_stretches(texts, 35) for r, p, n in zip(rows, places, counts, strict=True) for i in range(n)}
+
+    whole = windows()
+    assert whole == {(0, i) for i in range(366)} | {(3, i) for i in range(36)}
+    monkeypatch.setattr(module, "PART_WORDS", 50)
+    assert windows() == whole
 
 
 def test_no_documents(spark, small):
