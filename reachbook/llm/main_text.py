@@ -1,15 +1,17 @@
 """Main text of web pages by tree scoring.
 
-Boxes that are never part of an article (menus, forms, adverts, reader comments
-and so on) are cut off first. Every remaining paragraph earns points for its
+Boxes that are marked as something beside the article (menus, forms, adverts, reader
+comments and so on) are left out, unless the page has its prose in one of them.
+Every remaining paragraph earns points for its
 length and commas and passes them to its ancestors, less with distance. A box's
 points are discounted by the share of its text that stands in links. The best
-box is the article's container; siblings that score or read like it are kept.
+box is the article's container; siblings that aren't mostly links are kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -20,11 +22,12 @@ from pyspark.sql import functions as F
 from reachbook.llm.common import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose text is never shown or never prose.
+#: Elements whose text is never shown or never prose, and those that usually stand beside the article.
 DROPPED = frozenset(
     "head script style noscript template iframe object svg math canvas audio video map "
-    "nav aside footer form button select textarea input menu dialog".split()
+    "button select textarea input".split()
 )
+ASIDE = frozenset("nav aside footer form menu dialog".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
@@ -36,7 +39,8 @@ ENDS_PARAGRAPH = frozenset(
 )
 ENDS_OWN = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",),
             "option": ("select",)}
-#: Words in class, id or role that mark a box as something beside the article.
+#: Words in class, id or role that mark a box as something beside the article, unless they say what it has or lacks.
+STATE = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without|hide|show|is)-\S+", re.IGNORECASE)
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side-bar|widget\w*|"
     r"footer|masthead|site-header|page-header|topbar|comments?|commentlist|disqus|respond|replies|reply|cookies?\w*|"
@@ -58,14 +62,17 @@ RAW_END = {
 MARK = re.compile(
     r"(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?(?=[\s/]|$)", re.IGNORECASE
 )
-HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+#: A page with fewer letters of prose outside marked boxes may have its article in one, if that has so many times more.
+LEAST_PROSE, TIMES_MORE = 100, 4
+#: Boxes with a greater share of their text in links are no part of an article.
+MOST_LINKED = 0.25
 
 
 class Box:
-    __slots__ = ("children", "links", "parent", "points", "size", "tag")
+    __slots__ = ("beside", "children", "links", "parent", "points", "size", "tag")
 
-    def __init__(self, tag: str, parent: Box | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Box | None, beside: bool = False):
+        self.tag, self.parent, self.beside = tag, parent, beside
         self.children: list[Box | str] = []
         self.points, self.size, self.links = 0.0, 0, 0
 
@@ -74,10 +81,13 @@ class PageTree:
     """Builds the tree of boxes; text and elements inside dropped ones are skipped."""
 
     def __init__(self, html: str) -> None:
-        self.root = self.at = Box("body", None)
+        self.root = Box("body", None)
+        self.open = [self.root]
+        #: Depths at which elements of each name are open.
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.skipped: list[str] = []
-        end = 0
-        while tag := TAG.search(html, end):
+        end, last = 0, html.rfind(">")
+        while end <= last and (tag := TAG.search(html, end)):
             self._text(html[end : tag.start()])
             end, name = tag.end(), (tag[2] or "").lower()
             if name in RAW_END and not tag[1]:
@@ -89,7 +99,8 @@ class PageTree:
                 self._end(name)
             elif name:
                 self._start(name, tag[3])
-        self._text(html[end:])
+        # What looks like a comment without an end hides the rest.
+        self._text(html[end:].partition("<!--")[0])
 
     def _start(self, tag: str, attributes: str) -> None:
         if self.skipped and not (self.skipped == ["head"] and tag == "body"):
@@ -100,12 +111,12 @@ class PageTree:
             self.skipped.clear()
             return
         if tag in ENDS_PARAGRAPH:
-            self._close("p", ("body", "button", "td", "th"))
+            self._close("p", ("button", "td", "th"))
         elif tag in ENDS_OWN:
             self._close(tag, ENDS_OWN[tag])
         if tag in VOID:
             if tag in ("br", "hr"):
-                self.at.children.append("\n")
+                self.open[-1].children.append("\n")
             return
         marks, hidden = "", False
         for name, value in MARK.findall(attributes) if attributes else ():
@@ -113,45 +124,42 @@ class PageTree:
                 hidden |= name.lower() == "hidden" or value.strip("\"'").lower() == "true"
             else:
                 marks += " " + value.strip("\"'")
-        beside = tag not in ("article", "main") and marks and BESIDE.search(marks)
-        if tag in DROPPED or hidden or beside or (tag == "header" and not self._inside(("article", "main"))):
+        if tag in DROPPED or hidden:
             self.skipped.append(tag)
             return
-        box = Box(tag, self.at)
-        self.at.children.append(box)
-        self.at = box
+        inside = self.depths["article"] or self.depths["main"]
+        beside = tag in ASIDE or (tag == "header" and not inside)
+        if marks and not beside and tag not in ("article", "main"):
+            beside = bool(BESIDE.search(STATE.sub("", marks)))
+        box = Box(tag, self.open[-1], beside)
+        self.open[-1].children.append(box)
+        self.depths[tag].append(len(self.open))
+        self.open.append(box)
 
     def _end(self, tag: str) -> None:
         if self.skipped:
             if tag in self.skipped:
                 while self.skipped.pop() != tag:
                     pass
-            elif tag in ENDS_PARAGRAPH and self._inside((tag,)):
+            elif tag in ENDS_PARAGRAPH and self.depths[tag]:
                 self.skipped.clear()
-                self._close(tag, ("body",))
+                self._close(tag)
             return
-        self._close(tag, ("body",))
+        self._close(tag)
 
     def _text(self, text: str) -> None:
         if text and not self.skipped:
-            self.at.children.append(unescape(text) if "&" in text else text)
-
-    def _inside(self, tags: tuple[str, ...]) -> bool:
-        box: Box | None = self.at
-        while box:
-            if box.tag in tags:
-                return True
-            box = box.parent
-        return False
-
-    def _close(self, tag: str, limits: tuple[str, ...]) -> None:
-        box = self.at
-        while box.parent and box.tag != tag:
-            if box.tag in limits:
-                return
-            box = box.parent
-        if box.parent and box.tag == tag:
-            self.at = box.parent
+            self.open[-1].children.append(unescape(text) if "&" in text else text)
+
+    def _close(self, tag: str, limits: tuple[str, ...] = ()) -> None:
+        """Close the innermost open ``tag`` with all in it, unless one of ``limits`` is open inside it."""
+        if not self.depths[tag]:
+            return
+        depth = self.depths[tag][-1]
+        if any(self.depths[limit] and self.depths[limit][-1] > depth for limit in limits):
+            return
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
 
 
 def _in_order(root: Box) -> list[Box]:
@@ -164,6 +172,28 @@ def _in_order(root: Box) -> list[Box]:
     return boxes
 
 
+def _without_marked(root: Box) -> None:
+    """Empty the boxes that stand beside the article, but not the one that holds the page's prose."""
+    prose: dict[int, int] = defaultdict(int)
+    owner, linked = {id(root): root}, {id(root): False}
+    boxes = _in_order(root)
+    for box in boxes:
+        if box.parent:
+            owner[id(box)] = box if box.beside else owner[id(box.parent)]
+            linked[id(box)] = box.tag == "a" or linked[id(box.parent)]
+        if not linked[id(box)]:
+            prose[id(owner[id(box)])] += sum(len("".join(c.split())) for c in box.children if isinstance(c, str))
+    marked = [b for b in boxes if b.beside]
+    if marked and prose[id(root)] < LEAST_PROSE:
+        box: Box | None = max(marked, key=lambda b: prose[id(b)])
+        if prose[id(box)] > max(LEAST_PROSE, TIMES_MORE * prose[id(root)]):
+            while box:
+                box.beside, box = False, box.parent
+    for box in marked:
+        if box.beside:
+            box.children = []
+
+
 def _score(root: Box) -> list[Box]:
     boxes = _in_order(root)
     commas: dict[int, int] = {}
@@ -189,7 +219,9 @@ def _score(root: Box) -> list[Box]:
     return boxes
 
 
-def _kept(root: Box) -> list[Box]:
+def _article(root: Box) -> Box:
+    """A box with all parts of the page that belong to the article."""
+    _without_marked(root)
     boxes = [b for b in _score(root) if b.tag not in INLINE]
     best = max(boxes, key=lambda b: b.points)
     box = best
@@ -198,17 +230,13 @@ def _kept(root: Box) -> list[Box]:
         if box.tag in ("article", "main"):
             best = box
             break
-    if not best.parent:
-        return [best]
-    least = max(10.0, best.points * 0.2)
-    kept = []
-    for box in best.parent.children:
-        if isinstance(box, Box):
-            linked = box.links / box.size if box.size else 1.0
-            prose = box.tag in ("p", "blockquote", "pre") and linked < 0.25
-            if box is best or box.points >= least or prose or (box.tag in HEADINGS and linked < 0.25):
-                kept.append(box)
-    return kept
+    if not best.parent or best.tag in ("article", "main"):
+        return best
+    whole = Box("div", None)
+    whole.children = [
+        c for c in best.parent.children if c is best or isinstance(c, str) or c.links <= MOST_LINKED * c.size
+    ]
+    return whole
 
 
 def _blocks(box: Box) -> Iterator[str]:
@@ -236,7 +264,7 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    texts = (" ".join(block.split()) for box in _kept(PageTree(html).root) for block in _blocks(box))
+    texts = (" ".join(block.split()) for block in _blocks(_article(PageTree(html).root)))
     return " ".join(t for t in texts if t)
 
 

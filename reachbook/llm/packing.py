@@ -12,8 +12,9 @@ import base64
 import os
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,13 @@ SPECIAL = {"<|endoftext|>": 50256}
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class Vocabulary(NamedTuple):
+    """A vocabulary as a file of token ranks and in its JSON form."""
+
+    ranks: bytes
+    whole: str
+
+
 def load_encoder(ranks: bytes):
     """Encoder for a file of token ranks; the same ids as the JSON form of the vocabulary, several times as fast."""
     import tiktoken
@@ -41,7 +49,23 @@ def load_encoder(ranks: bytes):
     return tiktoken.Encoding(VOCABULARY, pat_str=PATTERN, mergeable_ranks=table, special_tokens=SPECIAL)
 
 
-def tokenized_pieces(docs: DataFrame, ranks: bytes, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def text_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
+    """Token ids of any text."""
+    encoder, slow = load_encoder(vocabulary.ranks), []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoder.encode(text, allowed_special="all")
+        except ValueError:  # it gives up on white space of about a million characters
+            from tokenizers import Tokenizer
+
+            slow[:] = slow or [Tokenizer.from_str(vocabulary.whole)]
+            return slow[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+def tokenized_pieces(docs: DataFrame, vocabulary: Vocabulary, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of every text: doc_id, piece, start, length and the CRC-32 of the ids as little-endian 32-bit numbers.
 
     A document is its token ids and one end-of-text id; null texts are empty.
@@ -50,11 +74,11 @@ def tokenized_pieces(docs: DataFrame, ranks: bytes, sequence_tokens: int = SEQUE
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_encoder(ranks)
+        encode = text_encoder(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"].array, strict=True):
-                found = encoder.encode("" if pd.isna(text) else text, allowed_special="all")
+                found = encode("" if pd.isna(text) else text)
                 ids = np.array([*found, END_OF_TEXT], "<u4")
                 start, end, piece = 0, len(ids) % sequence_tokens or sequence_tokens, 0
                 while start < len(ids):
@@ -135,14 +159,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     )
 
 
-def read_ranks(folder: str | None = None) -> bytes:
-    """The vocabulary's rank file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], f"{VOCABULARY}.tiktoken").read_bytes()
+def read_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    file = Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return Vocabulary(file.with_suffix(".tiktoken").read_bytes(), file.with_suffix(".json").read_text("utf-8"))
 
 
-def pack_documents(docs: DataFrame, ranks: bytes | None = None, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: Vocabulary | None = None, sequence_tokens: int = SEQUENCE_TOKENS
+) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text) and pack them; one row for each piece with its place."""
-    pieces = saved(tokenized_pieces(docs, ranks or read_ranks(), sequence_tokens))
+    pieces = saved(tokenized_pieces(docs, vocabulary or read_vocabulary(), sequence_tokens))
     return pack_pieces(pieces, sequence_tokens)
 
 

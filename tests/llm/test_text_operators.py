@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 import zlib
 
 import numpy as np
@@ -158,8 +159,8 @@ def test_targets_are_capped_and_reshared():
 
 def test_packing_places_every_token_once(docs):
     rows = packing.pack_documents(docs, sequence_tokens=64).collect()
-    encoder = packing.load_encoder(packing.read_ranks())
-    ids = {r[0]: [*encoder.encode(r[1] or "", allowed_special="all"), 0] for r in _rows()}
+    encode = packing.text_encoder(packing.read_vocabulary())
+    ids = {r[0]: [*encode(r[1] or ""), 0] for r in _rows()}
     places = {}
     for r in rows:
         part = np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4")
@@ -178,9 +179,10 @@ def test_encoder_gives_the_ids_of_the_vocabulary_file():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder = packing.load_encoder(packing.read_ranks())
-    for text in ("It's 12 a.m.\n\n  été <|endoftext|> x", "  ", " a b\t\n", "日本語 123abc'll", _text(5, 50)):
-        assert encoder.encode(text, allowed_special="all") == whole.encode(text, add_special_tokens=False).ids
+    encode = packing.text_encoder(packing.read_vocabulary())
+    long = [f"a{c * 1_200_000}b <|endoftext|>" for c in " \nx"]
+    for text in ("It's 12 a.m.\n\n  été <|endoftext|> x", "  ", " a b\t\n", "日本語 123abc'll", _text(5, 50), *long):
+        assert encode(text) == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_quality_model_separates_held_out_documents(spark, small):
@@ -219,6 +221,39 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+PROSE = " ".join(["Long prose, really."] * 9)
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    ["<div class='content has-sidebar'>{}</div>", "<div class='post no-comments'>{}</div>", "<div class='story alert'>{}</div>",
+     "<form action='/'>{}</form>", "<div id=page class=with-nav><form><div class='notice'>{}</div></form></div>"],
+)
+def test_marked_wrappers_do_not_hide_the_article(wrapper):
+    beside = "<nav>Menu</nav><div class=comments><p>Me too</p></div><div class='cookie-notice'>We use cookies.</div>"
+    assert main_text.main_text(wrapper.format(f"{beside}<p>{PROSE}</p><p>End.</p>")) == PROSE + " End."
+    assert main_text.main_text(wrapper.format(f"<p>{PROSE}</p>") + beside) == PROSE
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    page = f"<div class=post><p>{PROSE}</p></div><div class=comments><p>{PROSE * 20}</p></div>"
+    assert main_text.main_text(page) == PROSE
+
+
+@pytest.mark.parametrize("box", ["div", "section"])
+def test_short_sections_and_loose_text_stay(box):
+    parts = [PROSE * 3, PROSE, "Short end."]
+    page = "".join(f"<{box}><p>{p}</p></{box}>" for p in parts) + "Loose <b>wo</b>rds." + f"<{box}><a href=x>More to read</a></{box}>"
+    assert main_text.main_text(page) == " ".join([*parts, "Loose words."])
+
+
+@pytest.mark.parametrize("unit", ["<div>", "<div ", "<b>x", "<p><td><b>", "</div>", "<!", "<a href='", "<li><p>a", "<form><div class=ad>a"])
+def test_time_grows_with_the_length_of_malformed_pages(unit):
+    began = time.perf_counter()
+    main_text.main_text(f"<p>{PROSE}</p>" + unit * (1_000_000 // len(unit)))
+    assert time.perf_counter() - began < 12
+
+
 def test_url_verdicts(spark):
     urls = {"http://WWW.Example.com/en/1": "www.example.com/en/", "https://a.example.com/en/?x": "example.com/en/",
             "http://example.com/e": "com/", "http://b.net/es/1#t": "net/es/", "http://b.net/ES/1": None, "http://com": None,
