@@ -22,10 +22,12 @@ from reachbook.functions.expressions import with_period_columns
 from reachbook.operators import allocate, facts, insights, kpis, leads, quality, trends
 from reachbook.operators.windows import lookback_window, reporting_window, window_counts
 from reachbook.plans.replay import late_data_restatement as late_data_restatement
+from reachbook.plans import pull_store
+from reachbook.plans.attribution_run import ingestion_checks
 from reachbook.plans.run import AttributionRun
 from reachbook.plans.storage import folder_for, shared_root
 from reachbook.sources import staging
-from reachbook.sources.tables import Tables, landed_fields, with_declared_columns
+from reachbook.sources.tables import Tables
 
 DEFAULT = RunConfig()
 
@@ -42,21 +44,16 @@ def staged_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{shared_root(spark)}/staged/{folder_for(root)}/{name}"
 
 
-def _refreshed(spark: SparkSession, root: str, name: str, staged: staging.Staged) -> DataFrame:
-    path = staged_path(spark, root, name)
-    staging.refresh_staged_table(staged.quarantine, f"{path}_quarantine")
-    staging.refresh_staged_table(staged.rows, path)
-    return spark.read.schema(staged.rows.schema).parquet(path)
-
-
 def stage_web_traffic(spark: SparkSession, root: str) -> DataFrame:
-    """Write the staged web table and its quarantine: latest pull per property and date, repeats once."""
-    return _refreshed(spark, root, "web_traffic", staging.stage_web_traffic(Tables(spark, root).web_traffic))
+    """Bring the staged web table and its quarantine up to date: latest pull per property and date, repeats once."""
+    store = pull_store.web_store(spark, f"{shared_root(spark)}/staged/{folder_for(root)}", DEFAULT)
+    return pull_store.staged_web(store.read("rows", store.refresh(Tables(spark, root).web_traffic)))
 
 
 def stage_ad_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Write the staged ad table and its quarantine: latest pull, removed campaigns dropped, cost in dollars."""
-    return _refreshed(spark, root, "ad_performance", staging.stage_ad_performance(Tables(spark, root).ad_performance))
+    """Bring the staged ad table and its quarantine up to date: latest pull, removed campaigns dropped, cost in dollars."""
+    store = pull_store.ad_store(spark, f"{shared_root(spark)}/staged/{folder_for(root)}")
+    return pull_store.staged_ads(store.read("rows", store.refresh(Tables(spark, root).ad_performance)))
 
 
 def flatten_web_report(spark: SparkSession, root: str) -> DataFrame:
@@ -317,7 +314,7 @@ def no_rows_dropped(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) ->
 
 def no_row_multiplication(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Whether costing the fact multiplied its rows."""
-    run = _run(spark, root, cfg)
+    run = AttributionRun.from_sums(spark, root, cfg)
     return quality.no_row_multiplication(spark, run.fact, run.costed, cfg.multiplication_factor)
 
 
@@ -368,17 +365,7 @@ def input_check_suite(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT)
 
     Columns that the landed files lack are reported, and count as nulls in the other checks.
     """
-    t = Tables(spark, root)
-    tables = {"web": "web_traffic", "ads": "ad_performance", "outcomes": "outcome_reports"}
-    landed = {role: landed_fields(spark, root, name) for role, name in tables.items()}
-    web, ads, outcomes = (with_declared_columns(getattr(t, name), name) for name in tables.values())
-    return quality.input_check_suite(
-        quality.tag_pinned(staging.stage_web_traffic(web).rows, t.web_properties),
-        staging.stage_ad_performance(ads).rows,
-        staging.load_outcome_reports(outcomes),
-        cfg,
-        landed,
-    )
+    return ingestion_checks(AttributionRun.from_sums(spark, root, cfg))
 
 
 def source_freshness_gate(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:

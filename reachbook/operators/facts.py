@@ -65,6 +65,25 @@ def aggregate_web(
     )
 
 
+def days_with_market(web_days: DataFrame, properties: DataFrame) -> DataFrame:
+    """Daily web sums (with ``city_market``) with ``market``: the property's override, else the city's market."""
+    overrides = properties.select("property_id", "market_override")
+    return web_days.join(overrides, "property_id", "left").withColumn("market", F.coalesce("market_override", "city_market"))
+
+
+def aggregate_web_days(
+    web_days: DataFrame,
+    properties: DataFrame,
+    cfg: RunConfig,
+    window: tuple[dt.date, dt.date] | None,
+    bucket: str | None = None,
+) -> DataFrame:
+    """As :func:`aggregate_web`, from sums that were taken for each property and day before."""
+    rows = days_with_market(in_window(web_days, window), properties).filter(F.col("market") != F.lit(UNCLASSIFIED))
+    rows, keys = _bucketed(rows, cfg, bucket)
+    return rows.groupBy(*keys).agg(F.sum("sessions").alias("sessions"), F.sum("leads").alias("leads"))
+
+
 def aggregate_ads(
     staged_ads: DataFrame,
     cfg: RunConfig,

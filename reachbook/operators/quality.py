@@ -72,17 +72,35 @@ LANDED_AS = {
 }
 
 
+def missing_columns(role: str, landed: set[str]) -> list[str]:
+    """Required columns that the ``landed`` files of a source lack."""
+    names = LANDED_AS.get(role, {})
+    return [c for c in REQUIRED_COLUMNS.get(role, ()) if names.get(c, c) not in landed]
+
+
 def columns_present(df: DataFrame, role: str, landed: set[str] | None = None) -> Check:
     """Required columns that ``df`` lacks, or that the ``landed`` files lacked before staging filled them."""
-    names = LANDED_AS.get(role, {}) if landed is not None else {}
-    there = df.columns if landed is None else landed
-    missing = [c for c in REQUIRED_COLUMNS.get(role, ()) if names.get(c, c) not in there]
+    if landed is None:
+        missing = [c for c in REQUIRED_COLUMNS.get(role, ()) if c not in df.columns]
+    else:
+        missing = missing_columns(role, landed)
     return Check("columns_present", ERROR, F.lit(len(missing)), lambda v: v == 0)
 
 
-def row_count_min(minimum: int, where: Column | None = None) -> Check:
-    """At least ``minimum`` rows (those meeting ``where``, when given)."""
-    return Check("row_count_min", ERROR, F.count_if(_rows(where)), lambda v: v >= minimum)
+#: Sums for each day say in this column how many rows they stand for.
+ROW_COUNT = "row_count"
+
+
+def counted(df: DataFrame, where: Column | None = None) -> Column:
+    """How many rows ``df`` has or stands for (those meeting ``where``, when given)."""
+    if ROW_COUNT not in df.columns:
+        return F.count_if(_rows(where))
+    return F.coalesce(F.sum(F.when(_rows(where), F.col(ROW_COUNT))), F.lit(0))
+
+
+def row_count_min(minimum: int, rows: Column) -> Check:
+    """At least ``minimum`` rows, counted by ``rows``."""
+    return Check("row_count_min", ERROR, rows, lambda v: v >= minimum)
 
 
 def date_continuity(date_col: str = "date", where: Column | None = None) -> Check:
@@ -121,7 +139,7 @@ def named_checks(specs: list, df: DataFrame, role: str, cfg: RunConfig) -> list[
     """
     factories = {
         "columns_present": lambda arg: columns_present(df, role),
-        "row_count_min": lambda arg: row_count_min(int(arg)),
+        "row_count_min": lambda arg: row_count_min(int(arg), counted(df)),
         "date_continuity": lambda arg: date_continuity(),
         "no_null_dates": lambda arg: no_null_dates(),
         "cost_non_negative": lambda arg: non_negative("cost_non_negative", "cost"),
@@ -183,7 +201,7 @@ def input_check_suite(
 
     ``web`` carries a boolean ``pinned`` column (see :func:`tag_pinned`):
     unpinned rows are source ``web_main``, pinned rows ``web_secondary``; both
-    are checked in one aggregate over ``web``.
+    are checked in one aggregate over ``web``, which may hold staged rows or sums for each day.
     """
     landed = landed or {}
     main = ~F.col("pinned")
@@ -197,7 +215,7 @@ def input_check_suite(
                     "web_main",
                     [
                         columns_present(web, "web", landed.get("web")),
-                        row_count_min(100, main),
+                        row_count_min(100, counted(web, main)),
                         date_continuity(where=main),
                         no_null_dates(where=main),
                     ],
@@ -206,7 +224,7 @@ def input_check_suite(
                     "web_secondary",
                     [
                         columns_present(web, "web", landed.get("web")),
-                        row_count_min(20, secondary),
+                        row_count_min(20, counted(web, secondary)),
                         date_continuity(where=secondary),
                     ],
                 ),
@@ -314,7 +332,7 @@ def classification_drop(spark: SparkSession, classified: list[DataFrame], tolera
     before_rows = F.lit(0).cast("long")
     after_rows = F.lit(0).cast("long")
     for df in classified:
-        counts = df.select(F.struct(F.count(F.lit(1)).alias("b"), F.count("market").alias("a"))).scalar()
+        counts = df.select(F.struct(counted(df).alias("b"), counted(df, F.col("market").isNotNull()).alias("a"))).scalar()
         before_rows = before_rows + counts["b"]
         after_rows = after_rows + counts["a"]
     rate = F.when(before_rows > 0, (before_rows - after_rows) / before_rows).otherwise(F.lit(0.0))

@@ -3,7 +3,7 @@
 Stages the landed sources, checks them, builds the costed and attributed
 fact and writes every output of the run under one folder:
 
-    <out>/staged/{web_traffic,ad_performance}[_quarantine]   current staged tables
+    <out>/staged/{web_traffic,ad_performance}/...             staged tables, see ``pull_store``
     <out>/snapshots/...                                       see ``snapshots``
     <out>/fact/run_date=.../                                  attributed fact
     <out>/kpis/<grain>/run_date=.../                          four KPI grains
@@ -11,7 +11,8 @@ fact and writes every output of the run under one folder:
     <out>/bundle/run_date=.../                                KPI bundle (JSON)
     <out>/quality/{checks,summary}/run_date=.../              quality report
 
-Every dated output replaces only its run date. Check results are tiny and
+A run stages only the pulls that landed since the last one, and builds everything from
+their sums for each day. Every dated output replaces only its run date. Check results are tiny and
 are collected at each gate; an error stops the run after the quality report,
 before any later output is written.
 """
@@ -28,9 +29,10 @@ from reachbook.config import RunConfig
 from reachbook.operators import allocate, facts, quality
 from reachbook.plans import snapshots
 from reachbook.plans.bundle import bundle_values, kpi_bundle
+from reachbook.plans.pull_store import WEB_DAY, ad_store, latest_pulls, staged_ads, staged_web, web_store
 from reachbook.plans.run import AttributionRun
-from reachbook.plans.storage import folder_for, overwrite, replace_dated, shared_root
-from reachbook.sources.tables import read_table
+from reachbook.plans.storage import folder_for, replace_dated, shared_root
+from reachbook.sources.tables import Tables, read_table, with_declared_columns
 
 
 def _write_dated(df: DataFrame, path: str, cfg: RunConfig) -> None:
@@ -62,8 +64,8 @@ def _with_detail(df: DataFrame) -> DataFrame:
 
 def ingestion_checks(run: AttributionRun) -> DataFrame:
     """The declared input checks of every source, as check records."""
-    web = quality.tag_pinned(run.staged_web, run.properties)
-    return quality.input_check_suite(web, run.staged_ads, run.outcomes, run.cfg)
+    web = quality.tag_pinned(run.web_days, run.properties)
+    return quality.input_check_suite(web, run.staged_ads, run.outcomes, run.cfg, run.landed)
 
 
 def transform_checks(spark: SparkSession, run: AttributionRun, attributed: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def transform_checks(spark: SparkSession, run: AttributionRun, attributed: DataF
     cfg = run.cfg
     dropped = quality.classification_drop(
         spark,
-        [facts.web_with_market(run.staged_web, run.properties, cfg), facts.ads_with_market(run.staged_ads, cfg), run.outcomes],
+        [facts.days_with_market(run.web_days, run.properties), facts.ads_with_market(run.staged_ads, cfg), run.outcomes],
         cfg.drop_tolerance,
     )
     multiplied = quality.no_row_multiplication(spark, run.fact, run.costed, cfg.multiplication_factor)
@@ -107,7 +109,7 @@ def quality_report(spark: SparkSession, root: str, out: str, cfg: RunConfig | No
     is ``error``, ``warning`` or ``ok``. A run must stop when it is ``error``.
     """
     cfg = cfg or RunConfig()
-    run = AttributionRun(spark, root, cfg)
+    run = AttributionRun.from_sums(spark, root, cfg)
     _write_quality(spark, out.rstrip("/"), check_records(spark, run), cfg)
     return spark.read.parquet(f"{out.rstrip('/')}/quality/summary").filter(
         F.col("run_date") == F.lit(cfg.as_of)
@@ -119,6 +121,32 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality_report(spark, root, f"{shared_root(spark)}/quality/{folder_for(root)}")
 
 
+def staged_run(spark: SparkSession, root: str, folder: str, cfg: RunConfig) -> tuple[AttributionRun, dict[str, DataFrame]]:
+    """Bring the staged tables in ``folder`` up to date with what landed; a run on them, and the batches it is made of."""
+    tables = Tables(spark, root)
+    stores = {"web_traffic": web_store(spark, folder, cfg), "ad_performance": ad_store(spark, folder)}
+    batches: dict[str, list[int]] = {}
+
+    def refresh(name: str) -> None:
+        batches[name] = stores[name].refresh(with_declared_columns(getattr(tables, name), name))
+
+    run_concurrently([lambda name=name: refresh(name) for name in stores])
+    run = AttributionRun(
+        spark,
+        root,
+        cfg,
+        staged_web=staged_web(stores["web_traffic"].read("rows", batches["web_traffic"])),
+        staged_ads=staged_ads(stores["ad_performance"].read("rows", batches["ad_performance"])),
+        web_days=latest_pulls(stores["web_traffic"].read("totals", batches["web_traffic"]), WEB_DAY),
+        materialize=False,
+    )
+    listed = {
+        name: spark.createDataFrame([(f"{store.path}/rows/batch={b}",) for b in batches[name]], "path string")
+        for name, store in stores.items()
+    }
+    return run, listed
+
+
 def attribution_run(
     spark: SparkSession,
     root: str,
@@ -136,25 +164,13 @@ def attribution_run(
     if fresh_at is not None:
         quality.require_fresh(read_table(spark, root, "extract_runs"), fresh_at)
     out = out.rstrip("/")
-    base = AttributionRun(spark, root, cfg, materialize=False)
-
-    staged_paths = {
-        "web_traffic": base.web_stage,
-        "ad_performance": base.ads_stage,
-    }
-    run_concurrently(
-        [lambda n=n, st=st: overwrite(st.rows, f"{out}/staged/{n}") for n, st in staged_paths.items()]
-        + [lambda n=n, st=st: overwrite(st.quarantine, f"{out}/staged/{n}_quarantine") for n, st in staged_paths.items()]
-    )
-    run = AttributionRun(
-        spark,
-        root,
-        cfg,
-        staged_web=spark.read.parquet(f"{out}/staged/web_traffic"),
-        staged_ads=spark.read.parquet(f"{out}/staged/ad_performance"),
-        materialize=False,
-    )
+    landed = AttributionRun(spark, root, cfg).landed
+    if any(quality.missing_columns(role, fields) for role, fields in landed.items()):
+        incomplete = ingestion_checks(AttributionRun.from_sums(spark, root, cfg))
+        _write_quality(spark, out, _with_detail(incomplete.drop("seq", "first_failure")), cfg)
+        return _empty_attributed(spark)
 
+    run, batches = staged_run(spark, root, f"{out}/staged", cfg)
     ingestion = ingestion_checks(run)
     checks = _with_detail(ingestion.drop("seq", "first_failure"))
     if not ingestion.filter(~F.col("passed") & (F.col("severity") == quality.ERROR)).isEmpty():
@@ -167,7 +183,7 @@ def attribution_run(
             lambda: snapshots.write_stage_snapshot(
                 f"{out}/snapshots",
                 cfg.as_of,
-                raw={"web_traffic": run.staged_web, "ad_performance": run.staged_ads, "outcome_reports": run.outcomes},
+                raw={**batches, "outcome_reports": run.outcomes},
             ),
             lambda: _write_dated(run.attributed, fact_path, cfg),
         ]
@@ -224,3 +240,14 @@ def monthly_attribution_run(spark: SparkSession, root: str) -> DataFrame:
     """The monthly run as of 2026-06-29 over 13 months, written under the session's shared folder."""
     cfg = RunConfig(cadence="monthly")
     return attribution_run(spark, root, f"{shared_root(spark)}/attribution/{folder_for(root)}/monthly", cfg)
+
+
+def write_stage_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot the staged sources and attributed fact of the default run; read the fact back."""
+    cfg = RunConfig()
+    store = f"{shared_root(spark)}/snapshots/{folder_for(root)}"
+    run, batches = staged_run(spark, root, f"{store}/staged", cfg)
+    snapshots.write_stage_snapshot(
+        store, cfg.as_of, raw={**batches, "outcome_reports": run.outcomes}, transformed=run.attributed
+    )
+    return snapshots.load_snapshot(spark, store, cfg.as_of)

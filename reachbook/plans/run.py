@@ -15,16 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from reachbook.config import RunConfig
 from reachbook.operators import allocate, facts, kpis, trends
 from reachbook.operators.windows import reporting_window
+from reachbook.plans import pull_store
 from reachbook.plans.storage import ensure_checkpoint_dir
 from reachbook.sources import staging
-from reachbook.sources.tables import Tables
+from reachbook.sources.tables import Tables, landed_fields, with_declared_columns
+
+
+def pull_sums(spark: SparkSession, root: str, cfg: RunConfig) -> tuple[DataFrame, DataFrame]:
+    """Sums of every web and ad pull for each day, computed in one pass over each landed table and kept."""
+    ensure_checkpoint_dir(spark)
+    tables = Tables(spark, root)
+    web = pull_store.split_web_pulls(with_declared_columns(tables.web_traffic, "web_traffic")).rows
+    ads = pull_store.split_ad_pulls(with_declared_columns(tables.ad_performance, "ad_performance")).rows
+    return pull_store.web_day_totals(web, cfg).checkpoint(), ads.checkpoint()
 
 
 class AttributionRun:
     """Lazily built tables of one run over the landed tables in ``root``.
 
     ``pulled_by`` replays the run with only the rows pulled on or before that
-    day. Any staged table can be supplied instead of being derived.
+    day. Any staged table can be supplied instead of being derived, and ``web_days``
+    (sums for each property and day) in place of the staged web rows wherever sums will do.
 
     With ``materialize`` (the default) the attributed fact is checkpointed
     the first time it is used: it is small (periods x markets x channels),
@@ -41,17 +52,33 @@ class AttributionRun:
         staged_web: DataFrame | None = None,
         staged_ads: DataFrame | None = None,
         materialize: bool = True,
+        web_days: DataFrame | None = None,
     ):
         self.spark = spark
         self.tables = Tables(spark, root)
         self.cfg = cfg or RunConfig()
         self.pulled_by = pulled_by
         self.materialize = materialize
+        self.web_days = web_days
         if staged_web is not None:
             self.__dict__["staged_web"] = staged_web
         if staged_ads is not None:
             self.__dict__["staged_ads"] = staged_ads
 
+    @classmethod
+    def from_sums(cls, spark: SparkSession, root: str, cfg: RunConfig) -> AttributionRun:
+        """A run that has read each landed source once, down to sums for each day; absent columns count as nulls."""
+        web, ads = pull_sums(spark, root, cfg)
+        return cls(
+            spark, root, cfg, web_days=pull_store.latest_pulls(web, pull_store.WEB_DAY), staged_ads=pull_store.staged_ads(ads)
+        )
+
+    @cached_property
+    def landed(self) -> dict[str, set[str]]:
+        """The columns that the files of the web, ad and outcome tables hold."""
+        names = {"web": "web_traffic", "ads": "ad_performance", "outcomes": "outcome_reports"}
+        return {role: landed_fields(self.spark, self.tables.root, name) for role, name in names.items()}
+
     @cached_property
     def window(self) -> tuple[dt.date, dt.date]:
         return reporting_window(self.cfg.as_of, self.cfg.cadence, self.cfg.periods)
@@ -78,10 +105,14 @@ class AttributionRun:
 
     @cached_property
     def outcomes(self) -> DataFrame:
-        return staging.load_outcome_reports(self.tables.outcome_reports)
+        reports = self.tables.outcome_reports
+        # A run on sums reports missing columns instead of failing on them.
+        return staging.load_outcome_reports(reports if self.web_days is None else with_declared_columns(reports, "outcome_reports"))
 
     @cached_property
     def web_agg(self) -> DataFrame:
+        if self.web_days is not None:
+            return facts.aggregate_web_days(self.web_days, self.properties, self.cfg, self.window)
         return facts.aggregate_web(self.staged_web, self.properties, self.cfg, self.window)
 
     @cached_property

@@ -1,7 +1,9 @@
 """Snapshot store: staged sources and the attributed fact per run date and stage.
 
 Layout: ``<store>/<stage>/<table>/run_date=YYYY-MM-DD/``. Stage ``raw`` holds
-the staged sources of a run and stage ``transformed`` its attributed fact.
+the staged sources of a run and stage ``transformed`` its attributed fact. Web and ad
+rows aren't copied: their snapshot lists the batches of the staged table (see
+``pull_store``), which never change and are shared by all run dates.
 Writing replaces only the partitions of the run date being written, so a
 rerun on the same day replaces that day and leaves every other day alone.
 """
@@ -14,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reachbook.config import RunConfig
 from reachbook.operators.allocate import ATTRIBUTED_COLUMNS, attributed_schema
-from reachbook.plans.run import AttributionRun
-from reachbook.plans.storage import folder_for, replace_dated, shared_root
+from reachbook.plans.pull_store import staged_ads, staged_web
+from reachbook.plans.storage import replace_dated
 
 RAW = "raw"
 TRANSFORMED = "transformed"
@@ -41,6 +42,13 @@ def write_stage_snapshot(
         replace_dated(transformed, snapshot_path(store, TRANSFORMED, FACT_TABLE), run_date)
 
 
+def load_raw_snapshot(spark: SparkSession, store: str, table: str, run_date: dt.date) -> DataFrame:
+    """The staged web or ad table (``table``) as the run of ``run_date`` saw it."""
+    listed = spark.read.parquet(f"{snapshot_path(store, RAW, table)}/run_date={run_date.isoformat()}")
+    pulls = spark.read.parquet(*[r["path"] for r in listed.collect()])
+    return {"web_traffic": staged_web, "ad_performance": staged_ads}[table](pulls)
+
+
 def read_transformed(spark: SparkSession, store: str) -> DataFrame | None:
     path = snapshot_path(store, TRANSFORMED, FACT_TABLE)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -96,17 +104,3 @@ def snapshot_drift(current: DataFrame, previous: DataFrame) -> DataFrame:
         "cost_current",
         (F.col("cost_current") - F.col("cost_previous")).alias("cost_delta"),
     )
-
-
-def write_stage_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot the staged sources and attributed fact of the default run; read the fact back."""
-    cfg = RunConfig()
-    run = AttributionRun(spark, root, cfg)
-    store = f"{shared_root(spark)}/snapshots/{folder_for(root)}"
-    write_stage_snapshot(
-        store,
-        cfg.as_of,
-        raw={"web_traffic": run.staged_web, "ad_performance": run.staged_ads, "outcome_reports": run.outcomes},
-        transformed=run.attributed,
-    )
-    return load_snapshot(spark, store, cfg.as_of)

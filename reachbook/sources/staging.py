@@ -110,7 +110,7 @@ def earliest_web_pulls(raw: DataFrame) -> DataFrame:
     return stage_web_traffic(raw, pick=F.min).rows
 
 
-def _flatten_ads(raw: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def flatten_ads(raw: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
         *by,
         F.col("segments.date").alias("date_text"),
@@ -129,7 +129,7 @@ def _flatten_ads(raw: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _stage_ads(raw: DataFrame, start, end, pulled_by, pick, by: tuple[str, ...] = ()) -> Staged:
-    flat = _flatten_ads(raw, by)
+    flat = flatten_ads(raw, by)
     if pulled_by is not None:
         flat = flat.filter(utc_day("pulled_at") <= F.lit(pulled_by))
     # Exact repeats count once; the flattened columns carry every landed value.

@@ -73,8 +73,8 @@ def test_staging_jobs_write_tables_and_quarantine(spark, tmp_path):
     for _ in range(2):
         assert jobs.stage_web_traffic(spark, root).count() == 1
         path = jobs.staged_path(spark, root, "web_traffic")
-        assert spark.read.parquet(path).count() == 1
-        assert {r.date for r in spark.read.parquet(f"{path}_quarantine").collect()} == {"2026-02-30", None}
+        assert spark.read.parquet(f"{path}/rows").count() == 1
+        assert {r.date for r in spark.read.parquet(f"{path}/quarantine").collect()} == {"2026-02-30", None}
     assert jobs.flatten_web_report(spark, root).count() == 0
     left = spark.read.parquet(f"{jobs.staged_path(spark, root, 'web_payloads')}_quarantine")
     assert {r.body for r in left.collect()} == {"{broken", None}
