@@ -19,13 +19,13 @@ from reachbook.functions.expressions import classify_market as market_of
 from reachbook.functions.expressions import is_branded
 from reachbook.functions.expressions import map_channel as channel_of
 from reachbook.functions.expressions import with_period_columns
-from reachbook.operators import allocate, facts, insights, kpis, leads, quality, trends
+from reachbook.operators import allocate, facts, insights, kpis, leads, people, quality, trends
 from reachbook.operators.windows import lookback_window, reporting_window, window_counts
 from reachbook.plans.replay import late_data_restatement as late_data_restatement
 from reachbook.plans import pull_store
 from reachbook.plans.attribution_run import ingestion_checks
 from reachbook.plans.run import AttributionRun
-from reachbook.plans.storage import folder_for, shared_root
+from reachbook.plans.storage import ensure_checkpoint_dir, folder_for, shared_root
 from reachbook.sources import staging
 from reachbook.sources.tables import Tables
 
@@ -442,6 +442,51 @@ def lead_reconciliation(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT
 
 
 def campaign_np_attribution(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
-    """Estimated new patients and cost per new patient per ad campaign and month."""
+    """New patients and cost per new patient of each ad campaign and month, from matched leads, beside an estimate."""
     run = _run(spark, root, cfg)
-    return insights.campaign_np_attribution(run.staged_ads, run.outcomes, cfg)
+    return insights.campaign_np_attribution(run.staged_ads, run.outcomes, match_leads_to_patients(spark, root), cfg)
+
+
+def campaign_market_audit(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """The market in each campaign's name against the one its patients came in."""
+    t = Tables(spark, root)
+    return leads.campaign_market_audit(_run(spark, root, cfg).staged_ads, t.ad_leads, t.patient_intakes, cfg)
+
+
+def self_report_check(spark: SparkSession, root: str) -> DataFrame:
+    """Patients by the referral source they report and by what their leads say."""
+    t = Tables(spark, root)
+    return leads.self_report_check(t.ad_leads, t.patient_intakes)
+
+
+def resolve_people(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every lead and patient."""
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, root)
+    return people.resolve_people(t.ad_leads, t.patient_intakes)
+
+
+def share_patient_credit(spark: SparkSession, root: str) -> DataFrame:
+    """New patients shared among all ad campaigns that brought them leads."""
+    t = Tables(spark, root)
+    return people.share_patient_credit(t.ad_leads, t.patient_intakes, resolve_people(spark, root))
+
+
+def lead_conversion_curve(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Share of each month's leads that became patients within so many days, up to the run date."""
+    t = Tables(spark, root)
+    return people.lead_conversion_curve(t.ad_leads, t.patient_intakes, resolve_people(spark, root), cfg.as_of)
+
+
+def explain_cpnp_change(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Each market's weekly change in cost per new patient, split into its causes."""
+    run = AttributionRun.from_sums(spark, root, cfg)
+    return insights.explain_cpnp_change(run.attributed, run.staged_ads, cfg, run.window)
+
+
+def metric_outliers(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Days that break from the usual level of their weekday, over all staged dates."""
+    run = AttributionRun.from_sums(spark, root, cfg)
+    web = facts.aggregate_web_days(run.web_days, run.properties, cfg, None, bucket="day").checkpoint()
+    ads = facts.aggregate_ads(run.staged_ads, cfg, None, bucket="day").checkpoint()
+    return insights.metric_outliers(web, ads)

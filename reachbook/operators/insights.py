@@ -280,43 +280,110 @@ def _label(start: dt.date, cadence: str) -> str:
     return start.strftime("%Y-%m")
 
 
-
-def campaign_np_attribution(staged_ads: DataFrame, outcomes: DataFrame, cfg: RunConfig) -> DataFrame:
-    """New patients per ad campaign and month, until leads can be matched to patients.
-
-    A market-month's reported new patients are split into a paid part by the
-    paid share of its reported leads (paid conversions / total leads), and
-    the paid part is spread over that market's campaigns of the month by
-    their share of ad conversions. Campaigns of markets or months without a
-    report, or a month with no ad conversions, get null new patients.
+def campaign_np_attribution(staged_ads: DataFrame, outcomes: DataFrame, matched: DataFrame, cfg: RunConfig) -> DataFrame:
+    """New patients per ad campaign and month of intake, from the leads that brought them.
+
+    ``matched`` are patients with the campaign of their lead (see ``leads.match_leads_to_patients``), and
+    ``new_patients`` counts them, so campaigns add up to all patients that an ad brought, also where a campaign
+    had no spend in that month. Markets that don't record contact details have no such patients; for them
+    ``estimated_new_patients`` splits the market's reported new patients by the paid share of its reported leads, then by
+    each campaign's share of the market's ad conversions. It is null without a report or conversions.
     """
-    rows = staged_ads.withColumns(
-        {"market": classify_market("campaign_name", cfg.markets, cfg.whole_word_markets), "month": F.date_format("date", "yyyy-MM")}
-    )
-    per = rows.groupBy("month", "market", "customer_id", "campaign_id").agg(
+    keys = ["month", "customer_id", "campaign_id"]
+    spent = staged_ads.groupBy(F.date_format("date", "yyyy-MM").alias("month"), "customer_id", "campaign_id").agg(
         F.max_by("campaign_name", "date").alias("campaign_name"),
         F.sum("cost").alias("spend"),
         F.sum("clicks").alias("clicks"),
         F.sum("conversions").alias("ad_leads"),
+    ).withColumn("market", classify_market("campaign_name", cfg.markets, cfg.whole_word_markets))
+    brought = (
+        matched.where("customer_id is not null and campaign_id is not null")
+        .groupBy(F.date_format("intake_date", "yyyy-MM").alias("month"), "customer_id", "campaign_id")
+        .agg(F.count(F.lit(1)).alias("new_patients"))
     )
     reported = outcomes.groupBy(F.col("month_label").alias("month"), "market").agg(
         F.max_by(F.struct("new_patients_online", "paid_conversions", "total_leads"), "row_seq").alias("r")
     )
-    paid_share = ratio(F.col("r.paid_conversions"), F.col("r.total_leads"))
-    paid_nps = F.col("r.new_patients_online") * paid_share
-    month_leads = F.sum("ad_leads").over(Window.partitionBy("month", "market"))
-    joined = per.join(reported, ["month", "market"], "left")
-    nps = F.when(month_leads > 0, paid_nps * F.col("ad_leads") / month_leads)
-    return joined.select(
-        "month",
-        "market",
-        "customer_id",
-        "campaign_id",
-        "campaign_name",
-        "spend",
-        "clicks",
-        "ad_leads",
-        paid_share.alias("paid_share"),
-        nps.alias("new_patients"),
-        ratio("spend", nps).alias("cpnp"),
+    conversions = spent.groupBy("month", "market").agg(F.sum("ad_leads").alias("_all"))
+    paid = F.col("r.new_patients_online") * ratio(F.col("r.paid_conversions"), F.col("r.total_leads"))
+    estimates = conversions.join(reported, ["month", "market"]).select("month", "market", ratio(paid, F.col("_all")).alias("_each"))
+    return (
+        spent.join(estimates, ["month", "market"], "left").join(brought, keys, "full")
+        .select(
+            *keys,
+            "campaign_name",
+            "market",
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("spend", "clicks", "ad_leads", "new_patients")],
+            (F.col("ad_leads") * F.col("_each")).alias("estimated_new_patients"),
+        )
+        .withColumn("cpnp", ratio("spend", "new_patients"))
+    )
+
+
+def explain_cpnp_change(attributed: DataFrame, staged_ads: DataFrame, cfg: RunConfig, window: tuple[dt.date, dt.date]) -> DataFrame:
+    """The change in cost per new patient from the period before, split into effects that add up to it.
+
+    Per market: what its campaigns' clicks cost more or less, how many clicks there were, which campaigns they came
+    from, the agency fee, and the number of new patients.
+    """
+    names = {"n": "online_nps_attributed", "s": "media_spend", "f": "agency_fee", "k": "clicks"}
+    sums = attributed.groupBy("market", "period", "period_start").agg(*[F.sum(c).alias(n) for n, c in names.items()])
+    ads = with_period_columns(in_window(staged_ads, window), cfg.cadence).groupBy(
+        classify_market("campaign_name", cfg.markets, cfg.whole_word_markets).alias("market"), "period_start", "customer_id", "campaign_id"
+    ).agg(F.sum("cost").alias("cost"), F.sum("clicks").alias("clicks")).where("clicks > 0")
+
+    def before(rows: DataFrame) -> DataFrame:
+        """``rows`` with the same row of the previous period, whose columns end in 0."""
+        keys = [c for c in ("market", "customer_id", "campaign_id") if c in rows.columns]
+        earlier = rows.select(*keys, F.col("period_start").alias("_start0"), *[F.col(c).alias(f"{c}0") for c in rows.columns if c not in (*keys, "period", "period_start")])
+        return rows.withColumn("_start0", previous_start(F.col("period_start"), cfg.cadence)).join(earlier, [*keys, "_start0"])
+
+    price = before(ads).groupBy("market", "period_start").agg(
+        F.sum(F.col("cost") - F.col("clicks") * F.col("cost0") / F.col("clicks0")).alias("_price")
+    )
+    c = F.col
+    effects = {
+        "price_effect": F.coalesce("_price", F.lit(0.0)) / c("n"),
+        "volume_effect": F.when(c("k0") == 0, 0.0).otherwise(F.try_divide((c("k") - c("k0")) * c("s0"), c("k0")) / c("n")),
+        "mix_effect": (c("s") - c("s0")) / c("n") - c("price_effect") - c("volume_effect"),
+        "fee_effect": (c("f") - c("f0")) / c("n"),
+        "patient_effect": (c("s0") + c("f0")) * (1 / c("n") - 1 / c("n0")),
+    }
+    found = before(sums).where("n > 0 and n0 > 0").join(price, ["market", "period_start"], "left")
+    for name, value in effects.items():
+        found = found.withColumn(name, value)
+    cpnp, cpnp0 = (c("s") + c("f")) / c("n"), (c("s0") + c("f0")) / c("n0")
+    rounded = {"cpnp": cpnp, "cpnp_change": cpnp - cpnp0, **{name: c(name) for name in effects}}
+    return found.select("market", "period", *[F.round(v, 4).alias(name) for name, v in rounded.items()])
+
+
+def metric_outliers(web_days: DataFrame, ad_days: DataFrame, weeks: int = 13, threshold: float = 8.0) -> DataFrame:
+    """Days on which a market and channel's sessions, leads or spend break from their level on that weekday.
+
+    The level is the median of the same weekday in the ``weeks`` before, and the score the distance from it in median
+    distances (of at least 1). Days without rows count as zero, so a channel that falls silent is found. Takes daily sums
+    per date, market and channel; the series are as many as markets and channels.
+    """
+
+    def series(days: DataFrame, measures: dict[str, str]) -> DataFrame:
+        last = days.agg(F.max("date").alias("_last"))
+        every = (
+            days.groupBy("market", "channel").agg(F.min("date").alias("_first")).crossJoin(F.broadcast(last))
+            .select("market", "channel", F.explode(F.sequence("_first", "_last")).alias("date"))
+        )
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias("value")) for m, c in measures.items()])
+        return every.join(days, ["market", "channel", "date"], "left").select("market", "channel", "date", F.inline(values))
+
+    def median(values: Column) -> Column:
+        ordered = F.sort_array(values)
+        return (F.get(ordered, F.lit((weeks - 1) // 2)) + F.get(ordered, F.lit(weeks // 2))) / 2
+
+    weekday = Window.partitionBy("market", "channel", "measure", F.dayofweek("date")).orderBy("date").rowsBetween(-weeks, -1)
+    rows = series(web_days, {"sessions": "sessions", "leads": "leads"}).union(series(ad_days, {"spend": "spend"}))
+    judged = (
+        rows.withColumn("_before", F.collect_list("value").over(weekday)).where(F.size("_before") == weeks)
+        .withColumn("expected", median(F.col("_before")))
+        .withColumn("_spread", median(F.transform("_before", lambda v: F.abs(v - F.col("expected")))))
+        .withColumn("score", (F.col("value") - F.col("expected")) / F.greatest("_spread", F.lit(1.0)))
     )
+    return judged.where(F.abs("score") > threshold).select("date", "market", "channel", "measure", "value", "expected", "score")

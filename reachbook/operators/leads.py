@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachbook.config import AD_CHANNEL, UNCLASSIFIED, RunConfig
-from reachbook.functions.expressions import month_label, normalize_name, strip_all, utc_day
+from reachbook.functions.expressions import classify_market, month_label, normalize_name, strip_all, utc_day
 from reachbook.operators import facts
 
 #: Identifiers that leads and patients can share, the most telling first.
 IDENTIFIERS = ("click_id", "email", "phone")
 
 
-def _identifiers() -> Column:
+def identifiers() -> Column:
     """The usable identifiers of a row as (rank, value): unfit values are left out."""
     click = strip_all("click_id")
     email = normalize_name("email")
@@ -28,8 +28,8 @@ def _identifiers() -> Column:
     return F.array_compact(F.array(*ranked))
 
 
-def match_leads_to_patients(leads: DataFrame, patients: DataFrame) -> DataFrame:
-    """Every patient with the lead that fits best: by identifier, then the latest, then the greatest id.
+def with_best_lead(leads: DataFrame, patients: DataFrame) -> DataFrame:
+    """``patients`` with ``best`` (rank, lead): by identifier, then the latest, then the greatest id; null without one.
 
     A lead fits when it shares an identifier and was not created after the
     intake day (UTC). Leads are reduced to the best of each identifier and day
@@ -37,12 +37,12 @@ def match_leads_to_patients(leads: DataFrame, patients: DataFrame) -> DataFrame:
     carried along the days. So an identifier that very many rows share costs
     a row for each day, not one for each pair.
     """
-    lead = F.struct("created_at", "lead_id", "customer_id", "campaign_id")
+    lead = F.struct("created_at", "lead_id", "customer_id", "campaign_id", "click_id")
     offered = (
-        leads.select(utc_day("created_at").alias("day"), lead.alias("lead"), F.inline(_identifiers()))
+        leads.select(utc_day("created_at").alias("day"), lead.alias("lead"), F.inline(identifiers()))
         .groupBy("rank", "value", "day").agg(F.max("lead").alias("lead"))
     )
-    asked = patients.select("patient_id", F.col("intake_date").alias("day"), F.inline(_identifiers()))
+    asked = patients.select("patient_id", F.col("intake_date").alias("day"), F.inline(identifiers()))
     days = offered.unionByName(asked.select("rank", "value", "day").distinct(), allowMissingColumns=True)
     up_to_day = Window.partitionBy("rank", "value").orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
     known = (
@@ -51,18 +51,23 @@ def match_leads_to_patients(leads: DataFrame, patients: DataFrame) -> DataFrame:
     )
     best = (
         asked.join(known, ["rank", "value", "day"])
-        .groupBy(F.col("patient_id").alias("_patient")).agg(F.min_by(F.struct("rank", "lead"), "rank").alias("_best"))
+        .groupBy(F.col("patient_id").alias("_patient")).agg(F.min_by(F.struct("rank", "lead"), "rank").alias("best"))
     )
+    return patients.join(best, F.col("patient_id") == F.col("_patient"), "left").drop("_patient")
+
+
+def match_leads_to_patients(leads: DataFrame, patients: DataFrame) -> DataFrame:
+    """Every patient with the lead that brought them, as :func:`with_best_lead` finds it."""
     names = F.array(*[F.lit(n) for n in IDENTIFIERS])
-    return patients.join(best, F.col("patient_id") == F.col("_patient"), "left").select(
+    return with_best_lead(leads, patients).select(
         "patient_id",
         "intake_date",
         normalize_name("market").alias("market"),
-        F.col("_best.lead.lead_id").alias("lead_id"),
-        F.col("_best.lead.customer_id").alias("customer_id"),
-        F.col("_best.lead.campaign_id").alias("campaign_id"),
-        F.get(names, F.col("_best.rank")).alias("matched_by"),
-        F.datediff("intake_date", utc_day("_best.lead.created_at")).alias("days_to_intake"),
+        F.col("best.lead.lead_id").alias("lead_id"),
+        F.col("best.lead.customer_id").alias("customer_id"),
+        F.col("best.lead.campaign_id").alias("campaign_id"),
+        F.get(names, F.col("best.rank")).alias("matched_by"),
+        F.datediff("intake_date", utc_day("best.lead.created_at")).alias("days_to_intake"),
     )
 
 
@@ -110,3 +115,58 @@ def lead_reconciliation(
             "ad_gap": F.col("ad_leads") - F.col("reported_leads"),
         }
     )
+
+
+def self_report_check(leads: DataFrame, patients: DataFrame) -> DataFrame:
+    """Patients per month, market and self-reported source, by what their leads say.
+
+    ``evidence`` is ``ad`` or ``other_lead`` for patients with a lead, ``untracked`` for those without any usable
+    identifier, else ``none``; shares are of the patients that are not untracked.
+    """
+    lead = F.col("best.lead")
+    evidence = (
+        F.when(lead["campaign_id"].isNotNull(), "ad").when(lead.isNotNull(), "other_lead")
+        .when(F.size(identifiers()) == 0, "untracked").otherwise("none")
+    )
+    reported = normalize_name("referral_source")
+    group = ["month", "market", "referral_source"]
+    counted = (
+        with_best_lead(leads, patients)
+        .select(
+            F.date_format("intake_date", "yyyy-MM").alias("month"),
+            normalize_name("market").alias("market"),
+            F.when(reported != "", reported).otherwise("unknown").alias("referral_source"),
+            evidence.alias("evidence"),
+        )
+        .groupBy(*group, "evidence").agg(F.count(F.lit(1)).alias("patients"))
+    )
+    # At most four rows for each group.
+    tracked = F.when(F.col("evidence") != "untracked", F.col("patients"))
+    return counted.withColumn("share", tracked / F.sum(tracked).over(Window.partitionBy(*group)))
+
+
+def campaign_market_audit(staged_ads: DataFrame, leads: DataFrame, patients: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Each campaign's market by name beside the market that most of its matched patients came in."""
+    campaign = ["customer_id", "campaign_id"]
+    campaigns = staged_ads.groupBy(*campaign).agg(
+        F.max_by("campaign_name", "date").alias("campaign_name"), F.sum("cost").alias("spend"), F.sum("conversions").alias("leads")
+    )
+    by_market = match_leads_to_patients(leads, patients).groupBy(*campaign, "market").agg(F.count(F.lit(1)).alias("n"))
+    most = F.min_by(F.struct("market", "n"), F.struct(-F.col("n"), "market"))
+    came = by_market.groupBy(*campaign).agg(F.sum("n").alias("patients"), most.alias("most"))
+    named = classify_market("campaign_name", cfg.markets, cfg.whole_word_markets)
+    verdict = (
+        F.when(F.col("most").isNull(), "unknown").when(F.col("most.market") == named, "agrees")
+        .when(named == UNCLASSIFIED, "unnamed").otherwise("differs")
+    )
+    return campaigns.join(came, campaign, "left").select(
+        *campaign,
+        "campaign_name",
+        named.alias("named_market"),
+        F.col("most.market").alias("patient_market"),
+        F.coalesce("patients", F.lit(0)).alias("patients"),
+        (F.col("most.n") / F.col("patients")).alias("patient_market_share"),
+        "spend",
+        "leads",
+        verdict.alias("verdict"),
+    )

@@ -78,7 +78,8 @@ REFERENCE = {
     "late_data_restatement": (OPERATORS, ("staged",)),
     "weekly_attribution_run": (OPERATORS, ("staged", "fact")),
     "write_stage_snapshot": (OPERATORS, ("staged", "fact")),
-    "campaign_np_attribution": (OPERATORS, ("staged",)),
+    "explain_cpnp_change": (OPERATORS, ("staged", "fact")),
+    "metric_outliers": (OPERATORS, ("staged",)),
     "match_leads_to_patients": (OPERATORS, ()),
 }
 
