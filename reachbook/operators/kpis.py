@@ -105,11 +105,12 @@ def prefer_reported_totals(attributed: DataFrame, outcomes: DataFrame, by: tuple
     )
 
 
-def kpi_overview(attributed: DataFrame, outcomes: DataFrame, cfg: RunConfig) -> DataFrame:
-    rows = reporting_rows(attributed, cfg.min_periods)
-    costs = rows.groupBy("month").agg(F.sum("all_in_cost").alias("_all_in"), F.sum("media_spend").alias("_media"))
-    totals = prefer_reported_totals(rows, outcomes).filter(F.col("market").isNull())
-    return costs.join(totals.drop("market"), "month").select(
+def kpi_overview(attributed: DataFrame, outcomes: DataFrame, cfg: RunConfig, by: tuple[str, ...] = ()) -> DataFrame:
+    rows = reporting_rows(attributed, cfg.min_periods, by)
+    costs = rows.groupBy(*by, "month").agg(F.sum("all_in_cost").alias("_all_in"), F.sum("media_spend").alias("_media"))
+    totals = prefer_reported_totals(rows, outcomes, by).filter(F.col("market").isNull())
+    return costs.join(totals.drop("market"), [*by, "month"]).select(
+        *by,
         "month",
         *kpi_block("new_patients", "leads", "_all_in", "_media", cfg.revenue_per_np),
         F.lit(None).cast("double").alias("online_pct_of_self_referrals"),

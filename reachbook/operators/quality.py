@@ -157,11 +157,14 @@ def named_checks(specs: list, df: DataFrame, role: str, cfg: RunConfig) -> list[
     return checks
 
 
-def run_check_suites(df: DataFrame, stage: str, suites: list[tuple[str, list[Check]]]) -> DataFrame:
+def run_check_suites(
+    df: DataFrame, stage: str, suites: list[tuple[str, list[Check]]], by: tuple[str, ...] = ()
+) -> DataFrame:
     """Evaluate several sources' checks over ``df`` in one aggregate; one row per check, in order.
 
     Sources that are slices of one table (rows meeting a condition) pass
     checks built with that condition, so the table is read once for all.
+    ``by`` names key columns, such as a run date, whose values are checked apart.
     """
     aggs, results = [], []
     for source, checks in suites:
@@ -171,19 +174,19 @@ def run_check_suites(df: DataFrame, stage: str, suites: list[tuple[str, list[Che
             results.append(
                 F.struct(F.lit(source).alias("source"), F.lit(i + 1).alias("seq"), *check.result_fields(alias))
             )
-    return df.agg(*aggs).select(F.inline(F.array(*results))).select(
-        F.lit(stage).alias("stage"), "source", "seq", "name", "passed", "severity", "observed"
+    return df.groupBy(*by).agg(*aggs).select(*by, F.inline(F.array(*results))).select(
+        *by, F.lit(stage).alias("stage"), "source", "seq", "name", "passed", "severity", "observed"
     )
 
 
-def run_checks(df: DataFrame, stage: str, source: str, checks: list[Check]) -> DataFrame:
+def run_checks(df: DataFrame, stage: str, source: str, checks: list[Check], by: tuple[str, ...] = ()) -> DataFrame:
     """Evaluate one source's ``checks`` over ``df`` in one aggregate; one result row per check, in order."""
-    return run_check_suites(df, stage, [(source, checks)])
+    return run_check_suites(df, stage, [(source, checks)], by)
 
 
-def with_first_failure(results: DataFrame) -> DataFrame:
+def with_first_failure(results: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Marks each source's first failing check in declared order."""
-    first = F.min(F.when(~F.col("passed"), F.col("seq"))).over(Window.partitionBy("stage", "source"))
+    first = F.min(F.when(~F.col("passed"), F.col("seq"))).over(Window.partitionBy(*by, "stage", "source"))
     return results.withColumn("first_failure", F.coalesce(F.col("seq") == first, F.lit(False)))
 
 
@@ -193,6 +196,7 @@ def input_check_suite(
     outcomes: DataFrame,
     cfg: RunConfig,
     landed: dict[str, set[str]] | None = None,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """The declared input checks per source, every result plus the first failure.
 
@@ -229,6 +233,7 @@ def input_check_suite(
                     ],
                 ),
             ],
+            by,
         ),
         run_checks(
             ads,
@@ -240,6 +245,7 @@ def input_check_suite(
                 non_negative("conversions_non_negative", "conversions"),
                 market_match(cfg),
             ],
+            by,
         ),
         run_checks(
             outcomes,
@@ -250,12 +256,13 @@ def input_check_suite(
                 non_negative("new_patients_non_negative", "new_patients_online"),
                 market_allowed(cfg),
             ],
+            by,
         ),
     ]
     out = suites[0]
     for s in suites[1:]:
         out = out.unionByName(s)
-    return with_first_failure(out).withColumn("seq", F.col("seq").cast("int"))
+    return with_first_failure(out, by).withColumn("seq", F.col("seq").cast("int"))
 
 
 def tag_pinned(staged_web: DataFrame, properties: DataFrame) -> DataFrame:
@@ -335,14 +342,20 @@ def classification_drop(spark: SparkSession, classified: list[DataFrame], tolera
         counts = df.select(F.struct(counted(df).alias("b"), counted(df, F.col("market").isNotNull()).alias("a"))).scalar()
         before_rows = before_rows + counts["b"]
         after_rows = after_rows + counts["a"]
-    rate = F.when(before_rows > 0, (before_rows - after_rows) / before_rows).otherwise(F.lit(0.0))
-    return spark.range(1).select(
-        before_rows.alias("before_rows"),
-        after_rows.alias("after_rows"),
-        rate.alias("drop_rate"),
-        (rate <= tolerance).alias("passed"),
-        F.lit(ERROR).alias("severity"),
-    )
+    return spark.range(1).select(*drop_verdict(before_rows, after_rows, tolerance))
+
+
+def drop_verdict(before: Column, after: Column, tolerance: float) -> list[Column]:
+    """Columns of a row-drop check from the rows before and after."""
+    rate = F.when(before > 0, (before - after) / before).otherwise(F.lit(0.0))
+    verdict = (rate <= tolerance).alias("passed")
+    return [before.alias("before_rows"), after.alias("after_rows"), rate.alias("drop_rate"), verdict, F.lit(ERROR).alias("severity")]
+
+
+def multiplication_verdict(before: Column, after: Column, factor: float) -> list[Column]:
+    """Columns of a row-multiplication check from the rows before and after."""
+    passed = ~((before > 0) & (after > 0) & (after > F.lit(factor) * before))
+    return [before.alias("before_rows"), after.alias("after_rows"), passed.alias("passed"), F.lit(ERROR).alias("severity")]
 
 
 def _total_rows(frames: list[DataFrame]) -> Column:
@@ -355,18 +368,15 @@ def _total_rows(frames: list[DataFrame]) -> Column:
 def no_row_multiplication(spark: SparkSession, before: DataFrame, after: DataFrame, factor: float) -> DataFrame:
     b = before.select(F.count(F.lit(1))).scalar()
     a = after.select(F.count(F.lit(1))).scalar()
-    return spark.range(1).select(
-        b.alias("before_rows"),
-        a.alias("after_rows"),
-        (~((b > 0) & (a > 0) & (a > F.lit(factor) * b))).alias("passed"),
-        F.lit(ERROR).alias("severity"),
-    )
+    return spark.range(1).select(*multiplication_verdict(b, a, factor))
 
 
-def shares_sum_to_one(shares: DataFrame, tolerance: float) -> DataFrame:
-    groups = shares.groupBy("period", "market").agg(F.sum("online_lead_share").alias("_s"))
+def shares_sum_to_one(shares: DataFrame, tolerance: float, by: tuple[str, ...] = ()) -> DataFrame:
+    groups = shares.groupBy(*by, "period", "market").agg(F.sum("online_lead_share").alias("_s"))
     failing = F.abs(F.col("_s") - 1.0) > tolerance
-    return groups.agg(F.count(F.lit(1)).alias("groups"), F.count_if(failing).alias("failing_groups")).select(
+    counts = groups.groupBy(*by).agg(F.count(F.lit(1)).alias("groups"), F.count_if(failing).alias("failing_groups"))
+    return counts.select(
+        *by,
         "groups",
         "failing_groups",
         (F.col("failing_groups") == 0).alias("passed"),
@@ -374,13 +384,14 @@ def shares_sum_to_one(shares: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def output_checks(overview: DataFrame) -> DataFrame:
+def output_checks(overview: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Headline checks on the rounded overview row; both pass when there is no row."""
-    one = overview.agg(
+    one = overview.groupBy(*by).agg(
         F.max("cost_per_online_new_patient").alias("_cpnp"),
         F.max(F.col("online_new_patients") - F.col("total_leads")).alias("_excess"),
     )
     return one.select(
+        *by,
         F.inline(
             F.array(
                 F.struct(
@@ -521,10 +532,13 @@ def quality_summary(results: DataFrame) -> DataFrame:
     return agg.select("checks", "errors", "warnings", status.alias("status"))
 
 
-def as_results(df: DataFrame, stage: str, source: str, name: str, detail_cols: list[str], observed: str | None = None) -> DataFrame:
+def as_results(
+    df: DataFrame, stage: str, source: str, name: str, detail_cols: list[str], observed: str | None = None, by: tuple[str, ...] = ()
+) -> DataFrame:
     """A single-check table as result rows with a JSON ``detail`` of its other columns."""
     obs = F.col(observed).cast("double") if observed else F.lit(None).cast("double")
     return df.select(
+        *by,
         F.lit(stage).alias("stage"),
         F.lit(source).alias("source"),
         F.lit(name).alias("name"),
@@ -546,6 +560,22 @@ def source_freshness(runs: DataFrame, as_of: dt.datetime, limit_hours: float) ->
     return freshness_verdict(latest.select("source", "r.seq", "r.run_at", "r.status"), as_of, limit_hours)
 
 
+def freshness_at(runs: DataFrame, moments: list[dt.datetime], limit_hours: float) -> DataFrame:
+    """As :func:`source_freshness` at each of ``moments`` (column ``moment``), from the runs that were logged by then.
+
+    A run is logged at its ``run_at``. If that can't be read, it counts from when the source's run before it was
+    logged, and without one from the beginning.
+    """
+    so_far = Window.partitionBy("source").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    logged = F.last(parse_run_at(F.col("run_at")), ignorenulls=True).over(so_far)
+    known = F.filter(F.array(*[F.lit(m) for m in moments]), lambda m: F.col("_logged").isNull() | (m >= F.col("_logged")))
+    latest = (
+        runs.withColumn("_logged", logged).withColumn("moment", F.explode(known))
+        .groupBy("moment", "source").agg(F.max_by(F.struct("seq", "run_at", "status"), "seq").alias("r"))
+    )
+    return freshness_verdict(latest.select("moment", "source", "r.*"), F.col("moment"), limit_hours, ("moment",))
+
+
 def require_fresh(runs: DataFrame, as_of: dt.datetime, limit_hours: float = 36.0) -> None:
     """Raise with the names of the sources whose latest run failed or is too old."""
     failed = source_freshness(runs, as_of, limit_hours).filter(~F.col("passed")).select("source", "reason")
@@ -563,8 +593,9 @@ def parse_run_at(c: Column) -> Column:
     return F.when(text.rlike(ISO_PATTERN), zoned.try_cast("timestamp"))
 
 
-def freshness_verdict(latest: DataFrame, as_of: dt.datetime, limit_hours: float) -> DataFrame:
-    if as_of.tzinfo is None:
+def freshness_verdict(latest: DataFrame, as_of: dt.datetime | Column, limit_hours: float, by: tuple[str, ...] = ()) -> DataFrame:
+    """The verdict for each source's ``latest`` run at ``as_of``; ``by`` names key columns to keep beside the source."""
+    if isinstance(as_of, dt.datetime) and as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.timezone.utc)
     ts = parse_run_at(F.col("run_at"))
     with_ts = latest.withColumn("_ts", ts)
@@ -580,6 +611,7 @@ def freshness_verdict(latest: DataFrame, as_of: dt.datetime, limit_hours: float)
         with_ts.withColumn("age_hours", age)
         .withColumn("reason", reason)
         .select(
+            *by,
             "source",
             "seq",
             "status",

@@ -15,7 +15,6 @@ disturbed by a refresh.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 from collections.abc import Callable, Iterable
 
@@ -72,21 +71,24 @@ def split_ad_pulls(raw: DataFrame) -> staging.Staged:
     return staging.Staged(rows, flat.where("date is null").drop("date", "pull_day"))
 
 
-def latest_pulls(pulls: DataFrame, key: list[str], pulled_by: dt.date | None = None, first: bool = False) -> DataFrame:
-    """``pulls`` less those that a later pull of the same ``key`` replaces, as of day ``pulled_by``; or only the ``first`` ones."""
-    if pulled_by is not None:
-        pulls = pulls.where(F.col("pull_day") <= F.lit(pulled_by))
+def latest_pulls(pulls: DataFrame, key: list[str], first: bool = False) -> DataFrame:
+    """``pulls`` less those that a later pull of the same ``key`` replaces; or only the ``first`` ones."""
     chosen = pulls.groupBy(*key).agg((F.min if first else F.max)("pull_day").alias("pull_day"))
     return pulls.join(chosen, [*key, "pull_day"], "left_semi")
 
 
-def staged_ads(pulls: DataFrame, pulled_by: dt.date | None = None, first: bool = False) -> DataFrame:
-    """The staged ad table from the sums of :func:`split_ad_pulls`: latest pull, removed campaigns dropped, cost in dollars."""
+def staged_ads(pulls: DataFrame, first: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """The staged ad table from the sums of :func:`split_ad_pulls`: latest pull, removed campaigns dropped, cost in dollars.
+
+    ``by`` names key columns, such as a run date, whose values are staged apart.
+    """
+    key = [*by, *CAMPAIGN_DAY]
     # A pull day may have landed in two batches.
-    days = latest_pulls(pulls, CAMPAIGN_DAY, pulled_by, first).groupBy(*CAMPAIGN_DAY).agg(
+    days = latest_pulls(pulls, key, first).groupBy(*key).agg(
         F.max("names").alias("names"), *[F.sum(c).alias(c) for c in ("clicks", "impressions", "cost_micros", "conversions")]
     )
     return days.where(F.coalesce(F.col("names.status") != "REMOVED", F.lit(True))).select(
+        *by,
         *("date", "customer_id", "names.account_name", "campaign_id", "names.campaign_name", "names.status"),
         *("clicks", "impressions", (F.col("cost_micros") / 1_000_000.0).alias("cost"), "conversions"),
     )
