@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachbook.llm.common import components, paired_blocks, read_table, saved, slices
+from reachbook.functions.graph import components
+from reachbook.llm.common import paired_blocks, read_table, saved, slices
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -89,7 +90,8 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, block_row
             segment.bitwiseAND(F.lit(~(1 << bit))) + F.lit((first + bit) << 22) for bit in range(width)
         ]
     # Each row becomes 64, so the few bytes of fingerprints are spread over all partitions first.
-    wide = distinct.repartition(slices(distinct.sparkSession) // 4, "fingerprint")
+    # A hash, since Spark leaves out a step that deals rows by what they are dealt by already.
+    wide = distinct.repartition(slices(distinct.sparkSession) // 4, F.xxhash64("fingerprint"))
     filed = wide.select("fingerprint", F.explode(F.array(*variants)).alias("variant"))
     met = (
         paired_blocks(filed, "variant", F.xxhash64("fingerprint"), block_rows)
