@@ -171,7 +171,7 @@ def test_exceptions_kinds(spark, medium):
 
 def test_campaign_np_attribution_sums_to_paid_share(spark, medium, run):
     got = jobs.campaign_np_attribution(spark, medium)
-    per = got.groupBy("month", "market").agg(F.sum("new_patients").alias("np"), F.first("paid_share").alias("share"))
+    per = got.groupBy("month", "market").agg(F.sum("estimated_new_patients").alias("np"))
     reports = {
         (r.month_label, r.market): r
         for r in run.outcomes.groupBy("month_label", "market")
