@@ -19,7 +19,7 @@ from reachbook.functions.expressions import classify_market as market_of
 from reachbook.functions.expressions import is_branded
 from reachbook.functions.expressions import map_channel as channel_of
 from reachbook.functions.expressions import with_period_columns
-from reachbook.operators import allocate, facts, insights, kpis, leads, people, quality, trends
+from reachbook.operators import allocate, facts, insights, kpis, leads, market_spelling, people, quality, trends
 from reachbook.operators.windows import lookback_window, reporting_window, window_counts
 from reachbook.plans.replay import late_data_restatement as late_data_restatement
 from reachbook.plans import pull_store
@@ -343,6 +343,12 @@ def unclassified_values(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT
     return quality.unclassified_values(main, run.staged_ads, cfg)
 
 
+def suggest_markets(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
+    """Every unmatched city and campaign name with the market whose token it seems to misspell."""
+    run = _run(spark, root, cfg)
+    return market_spelling.suggest_markets(_web_split(run)[0], run.staged_ads, cfg)
+
+
 def unclassified_trend(spark: SparkSession, root: str, cfg: RunConfig = DEFAULT) -> DataFrame:
     """Weekly share of web and ad rows that get no market, with its change from the week before."""
     run = _run(spark, root, cfg)

@@ -78,6 +78,7 @@ REFERENCE = {
     "late_data_restatement": (OPERATORS, ("staged",)),
     "weekly_attribution_run": (OPERATORS, ("staged", "fact")),
     "write_stage_snapshot": (OPERATORS, ("staged", "fact")),
+    "suggest_markets": (OPERATORS, ("staged",)),
     "explain_cpnp_change": (OPERATORS, ("staged", "fact")),
     "metric_outliers": (OPERATORS, ("staged",)),
     "match_leads_to_patients": (OPERATORS, ()),
