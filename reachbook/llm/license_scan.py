@@ -1,8 +1,9 @@
 """Licences of files: TF-IDF likeness of notices to templates, then inheritance from the nearest directory.
 
-Lines that speak of licensing, and their stretches as long as a template, are
-compared with the notice texts of known licences as sparse TF-IDF vectors; SPDX
-tags name their licence themselves. A file without a notice of its own takes the
+Lines that speak of licensing, alone and joined with the two lines below them,
+and their stretches as long as a template are compared with the notices and
+opening words of known licences as sparse TF-IDF vectors; SPDX tags name their
+licence themselves. A file without a notice of its own takes the
 licence file of its own directory or of the nearest directory above it.
 """
 
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from reachbook.llm.common import saved
 
-#: Usual wordings of licence notices, as (SPDX identifier, text).
+#: Usual wordings of licence notices and openings of licence texts, as (SPDX identifier, text).
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -25,14 +27,27 @@ TEMPLATES = (
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("GPL-1.0", "GNU GENERAL PUBLIC LICENSE Version 1, February 1989"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License."),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
     ("proprietary", "All rights reserved. No part of this work may be reproduced without written permission."),
     ("proprietary", "All rights reserved."),
@@ -40,13 +55,15 @@ TEMPLATES = (
 #: Its notices also stand beside those of other licences, which then count.
 RESERVED = "proprietary"
 #: A line is compared with the templates if it holds one of these stems; every template does.
-NOTICE = r"(?i)licen[cs]|permission|redistribut|public domain|all rights reserved|copyright|spdx"
+NOTICE = r"(?i)licen[cs]|permission|redistribut|public domain|all rights reserved|copyright|spdx|creative commons"
 LEAST_COSINE = 0.6
 #: For stretches of a line and for templates of up to SHORT words, where one other word changes the meaning.
 LEAST_COSINE_SHORT, SHORT = 0.8, 4
 _SPDX_NAME = r"\(*\w(?:[\w.:-]*\w)?\+?\)*"
 #: The licence expression of an SPDX tag.
 SPDX_TAG = rf"(?i:SPDX-License-Identifier):\s*({_SPDX_NAME}(?:\s+(?:AND|OR|WITH)\s+{_SPDX_NAME})*)"
+#: Titles and sentences of licence texts run over so many lines.
+JOINED_LINES = 3
 #: Names of files that hold the licence of a directory.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([.-].*)?$"
 
@@ -144,6 +161,14 @@ def _parent(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
+def _notice_lines(text: Column) -> Column:
+    """The lines of ``text`` that speak of licensing, each also joined with the lines below it."""
+    lines = F.split(text, "\n")
+    spoken = F.filter(F.transform(lines, lambda line, i: F.when(line.rlike(NOTICE), i)), lambda i: i.isNotNull())
+    joined = F.transform(spoken, lambda i: F.array_join(F.slice(lines, i + 1, JOINED_LINES), " "))
+    return F.array_union(F.transform(spoken, lambda i: F.get(lines, i)), joined)
+
+
 def scan_licences(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """One row for each path of ``files`` (path, text): path, licence, cosine, licence_from.
 
@@ -154,12 +179,12 @@ def scan_licences(files: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
     """
     paths = files.where("path is not null").select("path").distinct()
     lines = saved(
-        files.where("path is not null").select("path", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(NOTICE))
-        .groupBy("path", "line").agg(F.min("line_no").alias("line_no"))
+        files.where("path is not null").select("path", F.explode(_notice_lines(F.col("text"))).alias("line"))
+        .distinct()
+        .withColumn("line_id", F.xxhash64("line"))
     )
     own = saved(
-        match_notices(lines, ["path", "line_no"], least)
+        match_notices(lines, ["path", "line_id"], least)
         .groupBy("path")
         .agg(F.min(_preferred("licence")).alias("_b"))
         .select("path", F.col("_b.licence").alias("licence"), (-F.col("_b.far")).alias("cosine"))

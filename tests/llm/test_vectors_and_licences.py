@@ -76,3 +76,25 @@ def test_words_common_in_all_notices_weigh_little(spark):
         list(enumerate(["Released today by us and our friends under our own MIT License", *common])), "line_no int, line string"
     )
     assert [(r.line_no, r.licence) for r in match_notices(lines, ["line_no"]).collect()] == [(0, "MIT")]
+
+
+def test_openings_of_licence_texts_are_recognised(spark):
+    openings = {
+        "Apache-2.0": "\n                                 Apache License\n                           Version 2.0, January 2004\n"
+                      "                        http://www.apache.org/licenses/\n",
+        "GPL-2.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright (C) 1989, 1991",
+        "GPL-3.0": "                    GNU GENERAL PUBLIC LICENSE\r\n                       Version 3, 29 June 2007\r\n\r\n Copyright (C) 2007",
+        "LGPL-3.0": "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n",
+        "LGPL-2.1": "                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999\n",
+        "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal\n",
+        "MPL-2.0": "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions",
+        "ISC": "ISC License\n\nCopyright (c) 2004, Foo\n\nPermission to use, copy, modify, and/or distribute this software for any\n"
+               "purpose with or without fee is hereby granted, provided that the above\ncopyright notice appear in all copies.",
+        "MIT": "Copyright (c) 2004, Foo\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction",
+        "BSD-3-Clause": "Copyright (c) 2004, Foo. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+                        "modification, are permitted provided that the following conditions are met:",
+    }
+    files = spark.createDataFrame([(f"{name}/LICENSE", text) for name, text in openings.items()], "path string, text string")
+    found = {r.path: r.licence for r in scan_licences(files).collect()}
+    assert found == {f"{name}/LICENSE": name for name in openings}
