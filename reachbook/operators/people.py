@@ -101,12 +101,44 @@ def campaign_journeys(leads: DataFrame, patients: DataFrame, people: DataFrame)
     return won.union(lost)
 
 
+def _groups(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """The smallest of the ``count`` campaigns that each one is linked to by moves between ``a`` and ``b``, directly or not."""
+    least = np.arange(count)
+    while True:
+        after = least.copy()
+        np.minimum.at(after, a, least[b])
+        np.minimum.at(after, b, least[a])
+        after = after[after]
+        if (after == least).all():
+            return least
+        least = after
+
+
+def _conversion_chance(source: np.ndarray, target: np.ndarray, chance: np.ndarray, wins: np.ndarray, removed: np.ndarray) -> np.ndarray:
+    """Chance of a conversion from each campaign, in one column for each of the ``removed`` ones (-1 removes nothing).
+
+    ``source`` is sorted; ``wins`` is the chance of converting with the next move.
+    """
+    rows, begins = np.unique(source, return_index=True)
+    columns = np.flatnonzero(removed >= 0)
+    values = np.zeros((len(wins), len(removed)))
+    while True:
+        after = np.repeat(wins[:, None], len(removed), axis=1)
+        if len(rows):
+            after[rows] += np.add.reduceat(chance[:, None] * values[target], begins, axis=0)
+        after[removed[columns], columns] = 0
+        if np.abs(after - values).max(initial=0) < 1e-15:
+            return after
+        values = after
+
+
 def removal_effects(moves: DataFrame) -> DataFrame:
     """campaign and removal_effect: the relative fall in conversions if nobody got to that campaign any more.
 
     ``moves`` (start, next, n) counts moves between campaigns; start is null at the beginning of a journey,
     next is null at its end, where ``won`` counts the conversions. There is a row for each pair of campaigns that follow
-    each other, however many journeys there are.
+    each other, however many journeys there are. Removing a campaign changes nothing for those that no journey links to
+    it, so each is removed only from the group of campaigns that it is linked to.
     """
     table = pd.DataFrame(moves.collect(), columns=moves.columns)
     starts, nexts = ([s and tuple(s) for s in table[c]] for c in ("start", "next"))
@@ -114,37 +146,37 @@ def removal_effects(moves: DataFrame) -> DataFrame:
     count, number = len(campaigns), {c: i for i, c in enumerate(campaigns)}
     # The beginning is one more state behind the campaigns.
     source, target = (np.array([number[e] if e else count for e in ends], int) for ends in (starts, nexts))
-    chance = table["n"].to_numpy(float) / np.bincount(source, table["n"], count + 1)[source]
-    final = target == count
-    wins = np.bincount(source[final], (chance * table["won"] / table["n"])[final], count + 1)
-    order = np.argsort(source[~final], kind="stable")
-    source, target, chance = source[~final][order], target[~final][order], chance[~final][order]
-    rows, begins = np.unique(source, return_index=True)
+    between = (source < count) & (target < count)
+    group = _groups(source[between], target[between], count)
+    # Campaigns are numbered anew, so that each group's stand together.
+    order = np.argsort(group, kind="stable")
+    campaigns, group = [campaigns[i] for i in order], group[order]
+    place = np.append(np.argsort(order), count)
+    source, target = place[source], place[target]
 
-    def onward(values: np.ndarray) -> np.ndarray:
-        """What is to be expected of ``values`` one move later."""
-        out = np.zeros_like(values)
-        if len(rows):
-            out[rows] = np.add.reduceat(chance[:, None] * values[target], begins, axis=0)
-        return out
+    chance = table["n"].to_numpy(float) / np.bincount(source, table["n"], count + 1)[source]
+    final, first = target == count, source == count
+    wins = np.bincount(source[final], (chance * table["won"] / table["n"])[final], count + 1)[:count]
+    entry = np.bincount(target[first & ~final], chance[first & ~final], count)
+    at = np.flatnonzero(between)[np.argsort(source[between], kind="stable")]
+    source, target, chance = source[at], target[at], chance[at]
+    usual = _conversion_chance(source, target, chance, wins, np.array([-1]))[:, 0]
+    whole = entry @ usual
 
     def without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        width = max(1, HELD_NUMBERS // (len(chance) + count + 1))
         for batch in batches:
-            for at in range(0, len(batch), width):
-                removed = batch["id"].to_numpy()[at : at + width]
-                # The first column removes nothing.
-                columns = np.arange(1, len(removed) + 1)
-                values = np.zeros((count + 1, len(removed) + 1))
-                while True:
-                    after = onward(values) + wins[:, None]
-                    after[removed, columns] = 0
-                    if np.abs(after - values).max() < 1e-15:
-                        break
-                    values = after
-                whole, left = after[count, 0], after[count, 1:]
-                effect = 1 - left / whole if whole else np.full(len(removed), np.nan)
-                yield pd.DataFrame([(*campaigns[i], e) for i, e in zip(removed, effect, strict=True)], columns=[*CAMPAIGN, "removal_effect"])
+            ids = np.sort(batch["id"].to_numpy())
+            for g in np.unique(group[ids]):
+                low, high = np.searchsorted(group, [g, g + 1])
+                own, moved = slice(low, high), slice(*np.searchsorted(source, [low, high]))
+                width = max(1, HELD_NUMBERS // (moved.stop - moved.start + high - low))
+                asked = ids[group[ids] == g]
+                for begin in range(0, len(asked), width):
+                    removed = asked[begin : begin + width]
+                    left = _conversion_chance(source[moved] - low, target[moved] - low, chance[moved], wins[own], removed - low)
+                    lost = entry[own] @ (usual[own, None] - left)
+                    effect = lost / whole if whole else np.full(len(removed), np.nan)
+                    yield pd.DataFrame([(*campaigns[i], e) for i, e in zip(removed, effect, strict=True)], columns=[*CAMPAIGN, "removal_effect"])
 
     spark = moves.sparkSession
     found = spark.range(count, numPartitions=min(max(1, count // 16), 200)).mapInPandas(without, "customer_id long, campaign_id long, removal_effect double")

@@ -189,3 +189,8 @@ def test_everybody_is_exported_once(spark, tmp_path):
     assert set(spark.read.parquet(f"{out}/accounts").columns) == {"campaign_id", "click_id", "conversion_date", "value", "export_date", "customer_id"}
     assert {r.patient_id for r in spark.read.parquet(f"{out}/without_click").collect()} == {2, 3}
     assert leads.match_leads_to_patients(ads, patients).where("lead_id is null").isEmpty()
+
+
+def test_campaigns_are_grouped_by_moves_between_them():
+    a, b = np.array([5, 1, 2, 6]), np.array([4, 2, 3, 6])
+    assert people._groups(a, b, 8).tolist() == [0, 1, 1, 1, 4, 4, 6, 7]
