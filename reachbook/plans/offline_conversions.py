@@ -51,7 +51,7 @@ def export_offline_conversions(
         F.when(click != "", click).alias("click_id"),
         F.col("intake_date").alias("conversion_date"),
         F.lit(cfg.revenue_per_np).alias("value"),
-    ).where(F.col("export_date") <= F.lit(cfg.as_of))
+    ).where(F.col("export_date") <= F.lit(cfg.as_of)).checkpoint()
     overwrite(won.where("click_id is null").select("patient_id", "customer_id", "campaign_id", "conversion_date"), f"{out}/without_click")
 
     due = won.where("click_id is not null")
@@ -66,7 +66,9 @@ def export_offline_conversions(
         overwrite(due.drop("export_date").limit(0), f"{out}/exported/{place}")
         # Accounts that no longer have anything on this day must lose what they had.
         sent.where(F.col("export_date") == F.lit(day)).drop("export_date").write.mode("overwrite").partitionBy("customer_id").parquet(f"{out}/accounts/{place}")
-    overwrite_partitions(sent, f"{out}/accounts", ["export_date", "customer_id"])
+    # There are few rows but a folder for each account and day: all cores write some, each folder in one task.
+    dealt = sent.repartition(4 * spark.sparkContext.defaultParallelism, "export_date", "customer_id")
+    overwrite_partitions(dealt, f"{out}/accounts", ["export_date", "customer_id"])
     overwrite_partitions(due, f"{out}/exported", ["export_date"])
     if cfg.as_of.isoformat() not in folder_values(spark, f"{out}/exported", "export_date"):  # a run without patients is done too
         overwrite(due.drop("export_date").limit(0), f"{out}/exported/export_date={cfg.as_of.isoformat()}")

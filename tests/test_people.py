@@ -8,7 +8,9 @@ import pytest
 
 from reachbook import jobs
 from reachbook.operators import leads, people
+from reachbook.plans import offline_conversions
 from reachbook.plans.offline_conversions import export_offline_conversions
+from reachbook.plans.storage import overwrite_partitions
 from reachbook.config import RunConfig
 from reachbook.sources.tables import AD_LEADS, PATIENT_INTAKES, Tables
 
@@ -194,3 +196,16 @@ def test_everybody_is_exported_once(spark, tmp_path):
 def test_campaigns_are_grouped_by_moves_between_them():
     a, b = np.array([5, 1, 2, 6]), np.array([4, 2, 3, 6])
     assert people._groups(a, b, 8).tolist() == [0, 1, 1, 1, 4, 4, 6, 7]
+
+
+def test_accounts_are_written_by_all_cores(spark, small, tmp_path, monkeypatch):
+    tasks = {}
+
+    def write(df, path, by):
+        tasks[path] = df.rdd.getNumPartitions()
+        overwrite_partitions(df, path, by)
+
+    monkeypatch.setattr(offline_conversions, "overwrite_partitions", write)
+    t = Tables(spark, small)
+    export_offline_conversions(t.ad_leads, t.patient_intakes, str(tmp_path))
+    assert tasks[f"{tmp_path}/accounts"] >= spark.sparkContext.defaultParallelism
