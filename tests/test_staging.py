@@ -198,3 +198,11 @@ def test_hot_key_and_piled_copies_stage_exactly(spark):
     got_cold = {(r.property_id, r.date.day) for r in staged.filter("property_id > 1").collect()}
     assert got_cold == expect_cold
     assert staged.filter("property_id > 1").count() == len(expect_cold)
+
+
+def test_full_rows_are_shuffled_once(spark):
+    """Exact repeats are found where the rows already lie, not by another shuffle by all their columns."""
+    rows = staging.stage_web_traffic(spark.createDataFrame([web_row("2026-05-30")], WEB_TRAFFIC)).rows
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("event_count" in line for line in shuffles)
