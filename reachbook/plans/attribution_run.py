@@ -135,7 +135,7 @@ def staged_run(spark: SparkSession, root: str, folder: str, cfg: RunConfig) -> t
         spark,
         root,
         cfg,
-        staged_web=staged_web(stores["web_traffic"].read("rows", batches["web_traffic"])),
+        staged_web=staged_web(stores["web_traffic"].read("rows", batches["web_traffic"]), len(batches["web_traffic"])),
         staged_ads=staged_ads(stores["ad_performance"].read("rows", batches["ad_performance"])),
         web_days=latest_pulls(stores["web_traffic"].read("totals", batches["web_traffic"]), WEB_DAY),
         materialize=False,

@@ -8,7 +8,8 @@ the last one it knows and adds them as one batch, which is never changed again:
     <store>/<table>/totals/batch=N      sums for each day, which reports are built from
     <store>/<table>/log/batch=N         written last: until then nobody reads the batch
 
-Which pull of a day counts is decided when batches are read, from the totals. So a
+Which pull of a day counts within a batch is marked when it is written, and between batches
+when they are read. So a
 snapshot of the table is no more than a list of batches, and readers of an earlier one are not
 disturbed by a refresh.
 """
@@ -18,7 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachbook.config import RunConfig
@@ -31,9 +32,14 @@ CAMPAIGN_DAY = ["customer_id", "campaign_id", "date"]
 
 
 def split_web_pulls(raw: DataFrame) -> staging.Staged:
-    """Every pull's web rows in staged form with their ``pull_day``, exact repeats once, and those without a usable date."""
-    parsed = raw.dropDuplicates().withColumns({"_date": strict_date("date"), "pull_day": utc_day("pulled_at")})
-    rows = parsed.where("_date is not null").select(
+    """Every pull's web rows in staged form, exact repeats once, and those without a usable date.
+
+    Rows have their ``pull_day`` and whether it is the ``latest`` of their property and date.
+    """
+    parsed = raw.withColumns({"_date": strict_date("date"), "pull_day": utc_day("pulled_at")})
+    # All that follows is done within a property and date, so rows are shuffled once, and tasks hold no repeats before that.
+    distinct = parsed.where("_date is not null").repartition("property_id", "_date").dropDuplicates()
+    rows = distinct.select(
         "property_id",
         F.col("_date").alias("date"),
         *("channel_group", "city", "source", "medium"),
@@ -42,8 +48,9 @@ def split_web_pulls(raw: DataFrame) -> staging.Staged:
         zero_if_null("event_count", "long").alias("event_count"),
         "pulled_at",
         "pull_day",
+        (F.col("pull_day") == F.max("pull_day").over(Window.partitionBy("property_id", "_date"))).alias("latest"),
     )
-    return staging.Staged(rows, parsed.where("_date is null").drop("_date", "pull_day"))
+    return staging.Staged(rows, parsed.where("_date is null").drop("_date", "pull_day").dropDuplicates())
 
 
 def web_day_totals(rows: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -61,14 +68,15 @@ def web_day_totals(rows: DataFrame, cfg: RunConfig) -> DataFrame:
 
 def split_ad_pulls(raw: DataFrame) -> staging.Staged:
     """Sums of every pull of a campaign and date, and the rows without a usable date."""
-    flat = staging.flatten_ads(raw).dropDuplicates().withColumns({"date": strict_date("date_text"), "pull_day": utc_day("pulled_at")})
+    flat = staging.flatten_ads(raw).withColumns({"date": strict_date("date_text"), "pull_day": utc_day("pulled_at")})
     names = F.struct("pulled_at", "account_name", "campaign_name", "status")
-    rows = flat.where("date is not null").groupBy(*CAMPAIGN_DAY, "pull_day").agg(
+    distinct = flat.where("date is not null").repartition(*CAMPAIGN_DAY).dropDuplicates()
+    rows = distinct.groupBy(*CAMPAIGN_DAY, "pull_day").agg(
         F.max(names).alias("names"),
         *[F.sum(zero_if_null(c, "long")).alias(c) for c in ("clicks", "impressions", "cost_micros")],
         F.sum(zero_if_null("conversions", "double")).alias("conversions"),
     )
-    return staging.Staged(rows, flat.where("date is null").drop("date", "pull_day"))
+    return staging.Staged(rows, flat.where("date is null").drop("date", "pull_day").dropDuplicates())
 
 
 def latest_pulls(pulls: DataFrame, key: list[str], first: bool = False) -> DataFrame:
@@ -151,7 +159,8 @@ class PullStore:
 
 
 def web_store(spark: SparkSession, folder: str, cfg: RunConfig) -> PullStore:
-    rules = hashlib.sha1(repr((cfg.markets, cfg.channels, cfg.whole_word_markets)).encode()).hexdigest()
+    # Batches written before rows were marked as the latest ones must not be read.
+    rules = hashlib.sha1(repr(("latest", cfg.markets, cfg.channels, cfg.whole_word_markets)).encode()).hexdigest()
     return PullStore(spark, f"{folder}/web_traffic", split_web_pulls, lambda rows: web_day_totals(rows, cfg), rules)
 
 
@@ -159,6 +168,10 @@ def ad_store(spark: SparkSession, folder: str) -> PullStore:
     return PullStore(spark, f"{folder}/ad_performance", split_ad_pulls)
 
 
-def staged_web(pulls: DataFrame) -> DataFrame:
-    """The staged web table from the rows of :func:`split_web_pulls`: the latest pull of each property and date."""
+def staged_web(pulls: DataFrame, batches: int) -> DataFrame:
+    """The staged web table from the rows of so many ``batches``: the latest pull of each property and date."""
+    if "latest" in pulls.columns:  # snapshots may list batches from before rows were marked
+        pulls = pulls.where("latest").drop("latest")
+        if batches == 1:
+            return pulls.drop("pull_day")
     return latest_pulls(pulls, WEB_DAY).drop("pull_day")

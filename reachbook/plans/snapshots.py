@@ -45,8 +45,9 @@ def write_stage_snapshot(
 def load_raw_snapshot(spark: SparkSession, store: str, table: str, run_date: dt.date) -> DataFrame:
     """The staged web or ad table (``table``) as the run of ``run_date`` saw it."""
     listed = spark.read.parquet(f"{snapshot_path(store, RAW, table)}/run_date={run_date.isoformat()}")
-    pulls = spark.read.parquet(*[r["path"] for r in listed.collect()])
-    return {"web_traffic": staged_web, "ad_performance": staged_ads}[table](pulls)
+    paths = [r["path"] for r in listed.collect()]
+    pulls = spark.read.parquet(*paths)
+    return staged_web(pulls, len(paths)) if table == "web_traffic" else staged_ads(pulls)
 
 
 def read_transformed(spark: SparkSession, store: str) -> DataFrame | None:

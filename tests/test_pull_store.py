@@ -96,3 +96,11 @@ def test_restated_leads_are_found_however_small(spark, small, tmp_path):
 def test_empty_landed_tables(spark, small, tmp_path, name):
     store = (pull_store.web_store(spark, str(tmp_path), CFG) if name == "web_traffic" else pull_store.ad_store(spark, str(tmp_path)))
     assert store.read("rows", store.refresh(read_table(spark, small, name).limit(0))).count() == 0
+
+
+def test_full_rows_of_pulls_are_shuffled_once(spark, small):
+    web, ads = read_table(spark, small, "web_traffic"), read_table(spark, small, "ad_performance")
+    for rows in (pull_store.split_web_pulls(web).rows, pull_store.split_ad_pulls(ads).rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert not any("event_count" in line or "impressions" in line for line in plan.splitlines() if "Exchange hash" in line)
