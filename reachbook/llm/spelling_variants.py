@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +28,28 @@ LEAST_LETTERS, LEAST_COUNT, DOMINANCE = 6, 5, 5
 #: Words of one half in one task, and letters (words times the longest one's length) that a task indexes together.
 FILE_WORDS, INDEX_LETTERS = 8192, 1 << 17
 #: Distinct words that a task holds before it hands their counts on.
-HELD_WORDS = 1 << 19
+HELD_WORDS = 1 << 17
 
 
-def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
+def count_words(
+    docs: DataFrame,
+    least_letters: int = LEAST_LETTERS,
+    least_count: int = LEAST_COUNT,
+    texts: Callable[[pa.RecordBatch], Iterable[str | None]] | None = None,
+) -> DataFrame:
     """word and n: runs of Latin letters in ``docs`` (text), A-Z in lower case, and how often they occur.
 
     Null texts have no words. Counts are added up within a task before they are shuffled.
+    ``texts`` makes the texts from rows of ``docs``, if they aren't its column ``text``, in the process that counts them.
     """
+    if texts is None:
+        docs, texts = docs.select("text"), lambda batch: (text.as_py() for text in batch.column("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
         for batch in batches:
-            for text in batch.column("text"):
-                counts.update(RUN.findall((text.as_py() or "").translate(LOWER)))
+            for text in texts(batch):
+                counts.update(RUN.findall((text or "").translate(LOWER)))
                 if len(counts) > HELD_WORDS:
                     yield _counted(counts)
                     counts.clear()
@@ -53,7 +61,7 @@ def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count
             [pa.array([w for w, _ in long], pa.string()), pa.array([n for _, n in long], pa.int64())], ["word", "n"]
         )
 
-    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    return docs.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
 def _filed(words: DataFrame) -> DataFrame:
@@ -239,6 +247,6 @@ def group_spellings(words: DataFrame, dominance: float = DOMINANCE) -> DataFrame
     )
 
 
-def spelling_variants(docs: DataFrame) -> DataFrame:
-    """The words of ``docs`` (text) with the common word that each is a variant of."""
-    return group_spellings(count_words(docs))
+def spelling_variants(docs: DataFrame, texts: Callable[[pa.RecordBatch], Iterable[str | None]] | None = None) -> DataFrame:
+    """The words of ``docs`` (text, or what ``texts`` makes of its rows) with the common word that each is a variant of."""
+    return group_spellings(count_words(docs, texts=texts))

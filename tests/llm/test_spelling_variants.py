@@ -55,3 +55,12 @@ def test_words_of_odd_texts(spark):
     found = {r.word: r.n for r in count_words(docs, least_letters=4, least_count=1).collect()}
     assert found == {"straße": 1, "strasse": 1, "über": 7, "über÷Über": 1, "ÿ" * 100_000: 1}
     assert group_spellings(count_words(docs.limit(0))).count() == 0
+
+
+def test_texts_can_be_made_while_words_are_counted(spark):
+    docs = spark.createDataFrame([(1, "letter"), (2, None)], "id long, body string")
+
+    def twice(batch):
+        return (body.as_py() and f"{body} {body}" for body in batch.column("body"))
+
+    assert [tuple(r) for r in count_words(docs, least_count=1, texts=twice).collect()] == [("letter", 2)]
