@@ -23,22 +23,45 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachbook.config import RunConfig
-from reachbook.functions.expressions import classify_market, map_channel, strict_date, utc_day, zero_if_null
+from reachbook.functions.expressions import classify_market, map_channel, row_digest, strict_date, utc_day, zero_if_null
 from reachbook.plans.storage import folder_values
 from reachbook.sources import staging
 
 WEB_DAY = ["property_id", "date"]
 CAMPAIGN_DAY = ["customer_id", "campaign_id", "date"]
 
+#: Rows that one task sorts and writes, so that tasks stay small however large a table is.
+ROWS_PER_TASK = 500_000
 
-def split_web_pulls(raw: DataFrame) -> staging.Staged:
+
+def dealt(rows: DataFrame, key: list[str], count: int | None, in_order: bool = False) -> DataFrame:
+    """``rows`` with equal ``key`` together, in as many partitions as ``count`` rows need; None leaves that to the session.
+
+    With ``in_order`` each partition holds a stretch of keys.
+    """
+    deal = rows.repartitionByRange if in_order else rows.repartition
+    if count is None:
+        return deal(*key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return deal(1 + max(count // ROWS_PER_TASK, min(cores, count // 50_000)), *key)
+
+
+def split_web_pulls(
+    raw: DataFrame, count: int | None = None, slim: bool = False, in_order: bool = False
+) -> staging.Staged:
     """Every pull's web rows in staged form, exact repeats once, and those without a usable date.
 
-    Rows have their ``pull_day`` and whether it is the ``latest`` of their property and date.
+    ``count`` is how many rows ``raw`` has, if that is known. ``slim`` is for callers that use few columns: only
+    these are shuffled, beside a digest of the row. With ``in_order`` tasks hold stretches of dates. Rows have their ``pull_day`` and whether it is the ``latest`` of their property and date.
     """
     parsed = raw.withColumns({"_date": strict_date("date"), "pull_day": utc_day("pulled_at")})
-    # All that follows is done within a property and date, so rows are shuffled once, and tasks hold no repeats before that.
-    distinct = parsed.where("_date is not null").repartition("property_id", "_date").dropDuplicates()
+    valid = parsed.where("_date is not null")
+    digest = row_digest(raw.columns)
+    # All that follows is done within a property and date, so rows are shuffled once.
+    key = ["_date", "property_id"]
+    together = dealt(valid.select("*", *digest), key, count, in_order) if slim else dealt(valid, key, count, in_order).select("*", *digest)
+    repeats = Window.partitionBy("property_id", "_date", "_digest_a", "_digest_b").orderBy("pull_day")
+    distinct = together.withColumn("_copy", F.row_number().over(repeats)).where("_copy = 1")
     rows = distinct.select(
         "property_id",
         F.col("_date").alias("date"),
@@ -66,11 +89,11 @@ def web_day_totals(rows: DataFrame, cfg: RunConfig) -> DataFrame:
     )
 
 
-def split_ad_pulls(raw: DataFrame) -> staging.Staged:
-    """Sums of every pull of a campaign and date, and the rows without a usable date."""
+def split_ad_pulls(raw: DataFrame, count: int | None = None) -> staging.Staged:
+    """Sums of every pull of a campaign and date, and the rows without a usable date; ``count`` as for web pulls."""
     flat = staging.flatten_ads(raw).withColumns({"date": strict_date("date_text"), "pull_day": utc_day("pulled_at")})
     names = F.struct("pulled_at", "account_name", "campaign_name", "status")
-    distinct = flat.where("date is not null").repartition(*CAMPAIGN_DAY).dropDuplicates()
+    distinct = dealt(flat.where("date is not null"), CAMPAIGN_DAY, count).dropDuplicates()
     rows = distinct.groupBy(*CAMPAIGN_DAY, "pull_day").agg(
         F.max(names).alias("names"),
         *[F.sum(zero_if_null(c, "long")).alias(c) for c in ("clicks", "impressions", "cost_micros")],
@@ -105,7 +128,7 @@ def staged_ads(pulls: DataFrame, first: bool = False, by: tuple[str, ...] = ())
 class PullStore:
     """The batches of one landed table under ``path``.
 
-    ``split`` turns landed rows into staged ones, and ``total`` sums these for each day. ``rules`` names what
+    ``split`` turns landed rows, given with their number, into staged ones, and ``total`` sums these for each day. ``rules`` names what
     the sums depend on beside the rows, such as market tokens; when it changes, all rows are staged anew.
     """
 
@@ -113,7 +136,7 @@ class PullStore:
         self,
         spark: SparkSession,
         path: str,
-        split: Callable[[DataFrame], staging.Staged],
+        split: Callable[[DataFrame, int], staging.Staged],
         total: Callable[[DataFrame], DataFrame] | None = None,
         rules: str = "",
     ):
@@ -138,7 +161,7 @@ class PullStore:
         if not count and current:
             return current
         number = known[-1] + 1 if known else 0
-        staged = self.split(new)
+        staged = self.split(new, count)
         self._write("rows", number, staged.rows)
         self._write("quarantine", number, staged.quarantine)
         if self.total:

@@ -25,8 +25,10 @@ def pull_sums(spark: SparkSession, root: str, cfg: RunConfig) -> tuple[DataFrame
     """Sums of every web and ad pull for each day, computed in one pass over each landed table and kept."""
     ensure_checkpoint_dir(spark)
     tables = Tables(spark, root)
-    web = pull_store.split_web_pulls(with_declared_columns(tables.web_traffic, "web_traffic")).rows
-    ads = pull_store.split_ad_pulls(with_declared_columns(tables.ad_performance, "ad_performance")).rows
+    # Counting reads no columns.
+    web, ads = (with_declared_columns(getattr(tables, name), name) for name in ("web_traffic", "ad_performance"))
+    web = pull_store.split_web_pulls(web, web.count(), slim=True).rows
+    ads = pull_store.split_ad_pulls(ads, ads.count()).rows
     return pull_store.web_day_totals(web, cfg).checkpoint(), ads.checkpoint()
 
 
@@ -100,6 +102,12 @@ class AttributionRun:
     def staged_web(self) -> DataFrame:
         return self.web_stage.rows
 
+    def web_rows(self, *columns: str) -> DataFrame:
+        """The staged web rows with only ``columns``, which shuffles less than taking these from ``staged_web``."""
+        if "staged_web" in self.__dict__:
+            return self.staged_web.select(*columns)
+        return staging.stage_web_traffic(self.tables.web_traffic, pulled_by=self.pulled_by, columns=columns).rows
+
     @cached_property
     def staged_ads(self) -> DataFrame:
         return self.ads_stage.rows
@@ -118,7 +126,8 @@ class AttributionRun:
     def web_agg(self) -> DataFrame:
         if self.web_days is not None:
             return facts.aggregate_web_days(self.web_days, self.properties, self.cfg, self.window)
-        return facts.aggregate_web(self.staged_web, self.properties, self.cfg, self.window)
+        rows = self.web_rows("property_id", "date", "channel_group", "city", "sessions", "conversions")
+        return facts.aggregate_web(rows, self.properties, self.cfg, self.window)
 
     @cached_property
     def ads_agg(self) -> DataFrame:
