@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reachbook.functions.expressions import strict_date
+from reachbook.plans.pull_store import split_web_pulls
 from reachbook.plans.storage import overwrite_partitions
-from reachbook.sources.staging import stage_web_traffic
 from reachbook.sources.tables import WEB_TRAFFIC
 
 INVALID = "invalid"
@@ -68,7 +68,9 @@ def apply_web_pulls(batch: DataFrame, batch_id: int, store: str) -> None:
         .parquet(*[f"{landed_path}/week={w}" for w in valid_weeks])
         .drop("week", "batch")
     )
-    staged = stage_web_traffic(affected).rows.withColumn("week", F.date_format(F.trunc("date", "week"), "yyyy-MM-dd"))
+    # Tasks hold stretches of dates, so each writes files for few weeks.
+    pulls = split_web_pulls(affected, affected.count(), in_order=True).rows
+    staged = pulls.where("latest").drop("latest", "pull_day").withColumn("week", F.date_format(F.trunc("date", "week"), "yyyy-MM-dd"))
     overwrite_partitions(staged, f"{store}/staged", ["week"])
 
 
