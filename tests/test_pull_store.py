@@ -104,3 +104,15 @@ def test_full_rows_of_pulls_are_shuffled_once(spark, small):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
         assert not any("event_count" in line or "impressions" in line for line in plan.splitlines() if "Exchange hash" in line)
+
+
+def test_tasks_do_not_grow_with_the_table(spark, small):
+    web = read_table(spark, small, "web_traffic")
+    plan = pull_store.split_web_pulls(web, 100_000_000).rows._jdf.queryExecution().executedPlan().toString()
+    assert ", 201)" in next(line for line in plan.splitlines() if "Exchange hash" in line)
+
+
+def test_sums_are_the_same_from_few_columns(spark, small):
+    web = read_table(spark, small, "web_traffic")
+    slim, whole = (pull_store.web_day_totals(pull_store.split_web_pulls(web, slim=s).rows, CFG) for s in (True, False))
+    assert slim.exceptAll(whole).isEmpty() and slim.count() == whole.count()

@@ -206,3 +206,11 @@ def test_full_rows_are_shuffled_once(spark):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("event_count" in line for line in shuffles)
+
+
+def test_rows_that_differ_only_in_columns_left_out_are_kept(spark):
+    rows = [web_row("2026-05-30"), web_row("2026-05-30"), web_row("2026-05-30", sessions=2)]
+    # The same value in one column or the next, with a null in the other.
+    rows += [(1, "2026-05-30", "Direct", "Columbus", *names, 1, 1, 1.0, None, MON) for names in (("x", None), (None, "x"))]
+    staged = staging.stage_web_traffic(spark.createDataFrame(rows, WEB_TRAFFIC), columns=("city",)).rows
+    assert [tuple(r) for r in staged.collect()] == [("Columbus",)] * 4
