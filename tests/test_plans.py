@@ -1,9 +1,17 @@
 """Physical plans stay on the JVM and read only what they need."""
 
+import re
+
+import pytest
+
 from reachbook import jobs
 from reachbook.sources import staging
 from reachbook.sources.tables import Tables
 
+REPORTS_ON_FEW_COLUMNS = [
+    "whole_word_market_impact",
+]
+
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -38,3 +46,11 @@ def test_staging_and_fact_aggregate_before_shuffling(spark, small):
 def test_reports_read_the_checkpointed_fact(spark, small):
     text = plan(jobs.kpi_by_market(spark, small))
     assert "web_traffic.parquet" not in text and "ad_performance.parquet" not in text
+
+
+@pytest.mark.parametrize("name", REPORTS_ON_FEW_COLUMNS)
+def test_only_columns_in_use_are_shuffled(spark, small, name):
+    query = getattr(jobs, name)(spark, small)._jdf.queryExecution()
+    steps = spark._jvm.PythonSQLUtils.explainString(query, "formatted").split("\n\n")
+    shuffled = [step for step in steps if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert shuffled and not any("medium#" in step or "event_count#" in step for step in shuffled)
