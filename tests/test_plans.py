@@ -11,6 +11,7 @@ from reachbook.sources.tables import Tables
 REPORTS_ON_FEW_COLUMNS = [
     "whole_word_market_impact",
     "lead_reconciliation",
+    "bucket_period",
 ]
 
 
