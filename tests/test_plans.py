@@ -12,6 +12,7 @@ REPORTS_ON_FEW_COLUMNS = [
     "whole_word_market_impact",
     "lead_reconciliation",
     "bucket_period",
+    "unclassified_trend",
 ]
 
 
