@@ -13,6 +13,7 @@ REPORTS_ON_FEW_COLUMNS = [
     "lead_reconciliation",
     "bucket_period",
     "unclassified_trend",
+    "unclassified_rate",
 ]
 
 
