@@ -14,6 +14,7 @@ REPORTS_ON_FEW_COLUMNS = [
     "bucket_period",
     "unclassified_trend",
     "unclassified_rate",
+    "no_rows_dropped",
 ]
 
 
