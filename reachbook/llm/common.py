@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reachbook.functions.graph import components as components
 from reachbook.plans.storage import ensure_checkpoint_dir
 
 
