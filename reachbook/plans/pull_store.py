@@ -33,8 +33,16 @@ CAMPAIGN_DAY = ["customer_id", "campaign_id", "date"]
 #: Rows that one task sorts and writes, so that tasks stay small however large a table is.
 ROWS_PER_TASK = 500_000
 
+#: The same for ad rows, which are wider and are held twice while repeats are dropped and pulls are summed.
+AD_ROWS_PER_TASK = 100_000
 
-def dealt(rows: DataFrame, key: list[str], count: int | None, in_order: bool = False) -> DataFrame:
+#: Rows of one property and date that are summed in one place; larger days are summed in several.
+ROWS_PER_DAY_PART = 50_000
+
+
+def dealt(
+    rows: DataFrame, key: list[str], count: int | None, in_order: bool = False, per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """``rows`` with equal ``key`` together, in as many partitions as ``count`` rows need; None leaves that to the session.
 
     With ``in_order`` each partition holds a stretch of keys.
@@ -43,24 +51,41 @@ def dealt(rows: DataFrame, key: list[str], count: int | None, in_order: bool = F
     if count is None:
         return deal(*key)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return deal(1 + max(count // ROWS_PER_TASK, min(cores, count // 50_000)), *key)
+    return deal(1 + max(count // per_task, min(cores, count // 50_000)), *key)
+
+
+def day_sizes(raw: DataFrame) -> tuple[int, int]:
+    """How many rows landed web table ``raw`` has, and how many its largest property and date has."""
+    sizes = raw.groupBy("property_id", "date").count()
+    rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    return rows or 0, largest or 0
 
 
 def split_web_pulls(
-    raw: DataFrame, count: int | None = None, slim: bool = False, in_order: bool = False
+    raw: DataFrame, count: int | None = None, slim: bool = False, in_order: bool = False, day_parts: int = 1
 ) -> staging.Staged:
     """Every pull's web rows in staged form, exact repeats once, and those without a usable date.
 
     ``count`` is how many rows ``raw`` has, if that is known. ``slim`` is for callers that use few columns: only
-    these are shuffled, beside a digest of the row. With ``in_order`` tasks hold stretches of dates. Rows have their ``pull_day`` and whether it is the ``latest`` of their property and date.
+    these are shuffled, beside a digest of the row; ``day_parts`` then spreads the rows of each property and date over so many tasks.
+    With ``in_order`` tasks hold stretches of dates. Rows have their ``pull_day`` and whether it is the ``latest`` of their property and date.
     """
     parsed = raw.withColumns({"_date": strict_date("date"), "pull_day": utc_day("pulled_at")})
     valid = parsed.where("_date is not null")
     digest = row_digest(raw.columns)
     # All that follows is done within a property and date, so rows are shuffled once.
     key = ["_date", "property_id"]
-    together = dealt(valid.select("*", *digest), key, count, in_order) if slim else dealt(valid, key, count, in_order).select("*", *digest)
-    repeats = Window.partitionBy("property_id", "_date", "_digest_a", "_digest_b").orderBy("pull_day")
+    if slim:
+        if day_parts > 1:  # repeats have the same digest, so they still meet
+            digest.append(F.pmod(digest[0], F.lit(day_parts)).alias("_part"))
+            key.append("_part")
+        together = dealt(valid.select("*", *digest), key, count, in_order)
+        # Sorting by a hash first rarely has to compare a second column.
+        same = ["_digest_a", "_digest_b", *key]
+    else:
+        together = dealt(valid, key, count, in_order).select("*", *digest)
+        same = ["property_id", "_date", "_digest_a", "_digest_b"]
+    repeats = Window.partitionBy(*same).orderBy("pull_day")
     distinct = together.withColumn("_copy", F.row_number().over(repeats)).where("_copy = 1")
     rows = distinct.select(
         "property_id",
@@ -93,7 +118,7 @@ def split_ad_pulls(raw: DataFrame, count: int | None = None) -> staging.Staged:
     """Sums of every pull of a campaign and date, and the rows without a usable date; ``count`` as for web pulls."""
     flat = staging.flatten_ads(raw).withColumns({"date": strict_date("date_text"), "pull_day": utc_day("pulled_at")})
     names = F.struct("pulled_at", "account_name", "campaign_name", "status")
-    distinct = dealt(flat.where("date is not null"), CAMPAIGN_DAY, count).dropDuplicates()
+    distinct = dealt(flat.where("date is not null"), CAMPAIGN_DAY, count, per_task=AD_ROWS_PER_TASK).dropDuplicates()
     rows = distinct.groupBy(*CAMPAIGN_DAY, "pull_day").agg(
         F.max(names).alias("names"),
         *[F.sum(zero_if_null(c, "long")).alias(c) for c in ("clicks", "impressions", "cost_micros")],
@@ -102,20 +127,27 @@ def split_ad_pulls(raw: DataFrame, count: int | None = None) -> staging.Staged:
     return staging.Staged(rows, flat.where("date is null").drop("date", "pull_day").dropDuplicates())
 
 
-def latest_pulls(pulls: DataFrame, key: list[str], first: bool = False) -> DataFrame:
-    """``pulls`` less those that a later pull of the same ``key`` replaces; or only the ``first`` ones."""
-    chosen = pulls.groupBy(*key).agg((F.min if first else F.max)("pull_day").alias("pull_day"))
+def latest_pulls(pulls: DataFrame, key: list[str], first: bool = False, together: bool = False) -> DataFrame:
+    """``pulls`` less those that a later pull of the same ``key`` replaces; or only the ``first`` ones.
+
+    ``together`` is for ``pulls`` that are still being computed with equal keys in one task: these are computed once and not shuffled.
+    """
+    pick = F.min if first else F.max
+    if together:
+        chosen = pick("pull_day").over(Window.partitionBy(*key))
+        return pulls.withColumn("_chosen", chosen).where("pull_day = _chosen").drop("_chosen")
+    chosen = pulls.groupBy(*key).agg(pick("pull_day").alias("pull_day"))
     return pulls.join(chosen, [*key, "pull_day"], "left_semi")
 
 
-def staged_ads(pulls: DataFrame, first: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+def staged_ads(pulls: DataFrame, first: bool = False, by: tuple[str, ...] = (), together: bool = False) -> DataFrame:
     """The staged ad table from the sums of :func:`split_ad_pulls`: latest pull, removed campaigns dropped, cost in dollars.
 
-    ``by`` names key columns, such as a run date, whose values are staged apart.
+    ``by`` names key columns, such as a run date, whose values are staged apart; ``together`` as in :func:`latest_pulls`.
     """
     key = [*by, *CAMPAIGN_DAY]
     # A pull day may have landed in two batches.
-    days = latest_pulls(pulls, key, first).groupBy(*key).agg(
+    days = latest_pulls(pulls, key, first, together).groupBy(*key).agg(
         F.max("names").alias("names"), *[F.sum(c).alias(c) for c in ("clicks", "impressions", "cost_micros", "conversions")]
     )
     return days.where(F.coalesce(F.col("names.status") != "REMOVED", F.lit(True))).select(

@@ -21,15 +21,20 @@ from reachbook.sources import staging
 from reachbook.sources.tables import Tables, landed_fields, with_declared_columns
 
 
-def pull_sums(spark: SparkSession, root: str, cfg: RunConfig) -> tuple[DataFrame, DataFrame]:
-    """Sums of every web and ad pull for each day, computed in one pass over each landed table and kept."""
+def _sums(spark: SparkSession, root: str, cfg: RunConfig) -> tuple[DataFrame, DataFrame]:
     ensure_checkpoint_dir(spark)
     tables = Tables(spark, root)
-    # Counting reads no columns.
     web, ads = (with_declared_columns(getattr(tables, name), name) for name in ("web_traffic", "ad_performance"))
-    web = pull_store.split_web_pulls(web, web.count(), slim=True).rows
+    count, largest = pull_store.day_sizes(web)
+    web = pull_store.split_web_pulls(web, count, slim=True, day_parts=1 + largest // pull_store.ROWS_PER_DAY_PART).rows
     ads = pull_store.split_ad_pulls(ads, ads.count()).rows
-    return pull_store.web_day_totals(web, cfg).checkpoint(), ads.checkpoint()
+    return pull_store.web_day_totals(web, cfg), ads
+
+
+def pull_sums(spark: SparkSession, root: str, cfg: RunConfig) -> tuple[DataFrame, DataFrame]:
+    """Sums of every web and ad pull for each day, computed in one pass over each landed table and kept."""
+    web, ads = _sums(spark, root, cfg)
+    return web.checkpoint(), ads.checkpoint()
 
 
 class AttributionRun:
@@ -75,10 +80,10 @@ class AttributionRun:
     @classmethod
     def from_sums(cls, spark: SparkSession, root: str, cfg: RunConfig) -> AttributionRun:
         """A run that has read each landed source once, down to sums for each day; absent columns count as nulls."""
-        web, ads = pull_sums(spark, root, cfg)
-        return cls(
-            spark, root, cfg, web_days=pull_store.latest_pulls(web, pull_store.WEB_DAY), staged_ads=pull_store.staged_ads(ads)
-        )
+        web, ads = _sums(spark, root, cfg)
+        # Only the pulls that count are kept.
+        days = pull_store.latest_pulls(web, pull_store.WEB_DAY, together=True).checkpoint()
+        return cls(spark, root, cfg, web_days=days, staged_ads=pull_store.staged_ads(ads, together=True).checkpoint())
 
     @cached_property
     def landed(self) -> dict[str, set[str]]:

@@ -116,3 +116,27 @@ def test_sums_are_the_same_from_few_columns(spark, small):
     web = read_table(spark, small, "web_traffic")
     slim, whole = (pull_store.web_day_totals(pull_store.split_web_pulls(web, slim=s).rows, CFG) for s in (True, False))
     assert slim.exceptAll(whole).isEmpty() and slim.count() == whole.count()
+
+
+def test_large_days_are_summed_in_parts(spark, small):
+    web = read_table(spark, small, "web_traffic")
+    repeated = web.unionByName(web)
+    assert pull_store.day_sizes(repeated)[0] == 2 * web.count()
+    parts = pull_store.split_web_pulls(repeated, 200_000, slim=True, day_parts=7).rows
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert any("_part" in line for line in plan.splitlines() if "Exchange hash" in line)
+    sums = [pull_store.web_day_totals(rows, CFG).drop("leads") for rows in (parts, pull_store.split_web_pulls(web).rows)]
+    assert sums[0].exceptAll(sums[1]).isEmpty() and sums[0].count() == sums[1].count()
+
+
+def test_ad_tasks_hold_fewer_rows(spark, small):
+    ads = read_table(spark, small, "ad_performance")
+    plan = pull_store.split_ad_pulls(ads, 100_000_000).rows._jdf.queryExecution().executedPlan().toString()
+    assert ", 1001)" in next(line for line in plan.splitlines() if "Exchange hash" in line)
+
+
+def test_runs_on_sums_keep_only_the_pulls_that_count(spark, small):
+    run = AttributionRun.from_sums(spark, small, CFG)
+    assert run.web_days.groupBy("property_id", "date").agg(F.countDistinct("pull_day").alias("n")).where("n > 1").isEmpty()
+    for table in (run.web_days, run.staged_ads):
+        assert "Join" not in table._jdf.queryExecution().optimizedPlan().toString()
