@@ -85,6 +85,19 @@ class AttributionRun:
         days = pull_store.latest_pulls(web, pull_store.WEB_DAY, together=True).checkpoint()
         return cls(spark, root, cfg, web_days=days, staged_ads=pull_store.staged_ads(ads, together=True).checkpoint())
 
+    def as_of(self, day: dt.date) -> AttributionRun:
+        """The run of another date over the same staged rows or sums."""
+        return AttributionRun(
+            self.spark,
+            self.tables.root,
+            self.cfg.with_(as_of=day),
+            pulled_by=self.pulled_by,
+            staged_web=self.__dict__.get("staged_web"),
+            staged_ads=self.__dict__.get("staged_ads"),
+            materialize=self.materialize,
+            web_days=self.web_days,
+        )
+
     @cached_property
     def landed(self) -> dict[str, set[str]]:
         """The columns that the files of the web, ad and outcome tables hold."""

@@ -140,3 +140,12 @@ def test_runs_on_sums_keep_only_the_pulls_that_count(spark, small):
     assert run.web_days.groupBy("property_id", "date").agg(F.countDistinct("pull_day").alias("n")).where("n > 1").isEmpty()
     for table in (run.web_days, run.staged_ads):
         assert "Join" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_runs_of_several_dates_share_their_sums(spark, small):
+    run = AttributionRun.from_sums(spark, small, CFG)
+    earlier = run.as_of(dt.date(2026, 6, 15))
+    assert earlier.web_days is run.web_days and earlier.staged_ads is run.staged_ads
+    alone = AttributionRun(spark, small, CFG.with_(as_of=dt.date(2026, 6, 15))).fact
+    columns = ["period", "market", "channel", "sessions", "clicks"]
+    assert earlier.fact.select(columns).exceptAll(alone.select(columns)).isEmpty() and earlier.fact.count() == alone.count()
