@@ -411,12 +411,21 @@ def output_checks(overview: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def _unclassified(df: DataFrame, value: str, cfg: RunConfig) -> Column:
+    """Whether ``value`` gives no market; sums for each day hold the market of their cities already."""
+    market = F.col("city_market") if value not in df.columns else classify_market(value, cfg.markets, cfg.whole_word_markets)
+    return market == F.lit(UNCLASSIFIED)
+
+
 def unclassified_rate(web_main: DataFrame, staged_ads: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Share of rows per source whose market is unclassified, warning above the tolerance."""
+    """Share of rows per source whose market is unclassified, warning above the tolerance.
+
+    ``web_main`` holds staged rows or sums for each day.
+    """
 
     def rate(df: DataFrame, source: str, value: str) -> DataFrame:
-        miss = classify_market(value, cfg.markets, cfg.whole_word_markets) == F.lit(UNCLASSIFIED)
-        return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(miss).alias("unclassified_rows")).select(
+        miss = _unclassified(df, value, cfg)
+        return df.agg(counted(df).alias("rows"), counted(df, miss).alias("unclassified_rows")).select(
             F.lit(source).alias("source"), "rows", "unclassified_rows"
         )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reachbook import jobs
 from reachbook.config import RunConfig
+from reachbook.operators import quality
 from reachbook.plans import pull_store, snapshots
 from reachbook.plans.attribution_run import attribution_run, quality_report
 from reachbook.plans.run import AttributionRun
@@ -149,3 +150,12 @@ def test_runs_of_several_dates_share_their_sums(spark, small):
     alone = AttributionRun(spark, small, CFG.with_(as_of=dt.date(2026, 6, 15))).fact
     columns = ["period", "market", "channel", "sessions", "clicks"]
     assert earlier.fact.select(columns).exceptAll(alone.select(columns)).isEmpty() and earlier.fact.count() == alone.count()
+
+
+@pytest.mark.parametrize("name", ["unclassified_rate"])
+def test_unclassified_shares_read_sums(spark, small, name):
+    found = getattr(jobs, name)(spark, small)
+    assert not scans(found)[1]
+    run = AttributionRun(spark, small, CFG)
+    main, _ = quality.split_web_by_pinning(run.staged_web, run.properties)
+    assert found.exceptAll(getattr(quality, name)(main, run.staged_ads, CFG)).isEmpty() and not found.isEmpty()
