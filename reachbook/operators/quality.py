@@ -442,14 +442,21 @@ def unclassified_rate(web_main: DataFrame, staged_ads: DataFrame, cfg: RunConfig
 
 
 def unclassified_trend(web_main: DataFrame, staged_ads: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Weekly share of rows per source whose market is unclassified, with its change from the week before."""
-    values = web_main.select(F.lit("web").alias("source"), "date", F.col("city").alias("value")).unionByName(
-        staged_ads.select(F.lit("ads").alias("source"), "date", F.col("campaign_name").alias("value"))
-    )
-    miss = classify_market("value", cfg.markets, cfg.whole_word_markets) == F.lit(UNCLASSIFIED)
+    """Weekly share of rows per source whose market is unclassified, with its change from the week before.
+
+    ``web_main`` holds staged rows or sums for each day.
+    """
+
+    def days(df: DataFrame, source: str, value: str) -> DataFrame:
+        miss = _unclassified(df, value, cfg)
+        return df.groupBy(F.lit(source).alias("source"), "date").agg(
+            counted(df).alias("rows"), counted(df, miss).alias("unclassified_rows")
+        )
+
+    both = days(web_main, "web", "city").unionByName(days(staged_ads, "ads", "campaign_name"))
     per_week = (
-        with_period_columns(values, "weekly").groupBy("source", "period", "period_start")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(miss).alias("unclassified_rows"))
+        with_period_columns(both, "weekly").groupBy("source", "period", "period_start")
+        .agg(F.sum("rows").alias("rows"), F.sum("unclassified_rows").alias("unclassified_rows"))
         .withColumn("rate", F.col("unclassified_rows") / F.col("rows"))
     )
     # One row for each week of a source, so the ordered window stays small.

@@ -152,7 +152,7 @@ def test_runs_of_several_dates_share_their_sums(spark, small):
     assert earlier.fact.select(columns).exceptAll(alone.select(columns)).isEmpty() and earlier.fact.count() == alone.count()
 
 
-@pytest.mark.parametrize("name", ["unclassified_rate"])
+@pytest.mark.parametrize("name", ["unclassified_rate", "unclassified_trend"])
 def test_unclassified_shares_read_sums(spark, small, name):
     found = getattr(jobs, name)(spark, small)
     assert not scans(found)[1]
