@@ -32,7 +32,7 @@ from reachbook.plans.bundle import bundle_values, kpi_bundle
 from reachbook.plans.pull_store import WEB_DAY, ad_store, latest_pulls, staged_ads, staged_web, web_store
 from reachbook.plans.run import AttributionRun
 from reachbook.plans.storage import folder_for, replace_dated, shared_root
-from reachbook.sources.tables import Tables, read_table, with_declared_columns
+from reachbook.sources.tables import read_in_small_tasks, read_table, with_declared_columns
 
 
 def _write_dated(df: DataFrame, path: str, cfg: RunConfig) -> None:
@@ -123,12 +123,11 @@ def quality_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def staged_run(spark: SparkSession, root: str, folder: str, cfg: RunConfig) -> tuple[AttributionRun, dict[str, DataFrame]]:
     """Bring the staged tables in ``folder`` up to date with what landed; a run on them, and the batches it is made of."""
-    tables = Tables(spark, root)
     stores = {"web_traffic": web_store(spark, folder, cfg), "ad_performance": ad_store(spark, folder)}
     batches: dict[str, list[int]] = {}
 
     def refresh(name: str) -> None:
-        batches[name] = stores[name].refresh(with_declared_columns(getattr(tables, name), name))
+        batches[name] = stores[name].refresh(with_declared_columns(read_in_small_tasks(spark, root, name), name))
 
     run_concurrently([lambda name=name: refresh(name) for name in stores])
     run = AttributionRun(

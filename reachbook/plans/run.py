@@ -18,13 +18,13 @@ from reachbook.operators.windows import reporting_window
 from reachbook.plans import pull_store
 from reachbook.plans.storage import ensure_checkpoint_dir
 from reachbook.sources import staging
-from reachbook.sources.tables import Tables, landed_fields, with_declared_columns
+from reachbook.sources.tables import Tables, landed_fields, read_in_small_tasks, with_declared_columns
 
 
-def _sums(spark: SparkSession, root: str, cfg: RunConfig) -> tuple[DataFrame, DataFrame]:
+def day_sums(spark: SparkSession, root: str, cfg: RunConfig) -> tuple[DataFrame, DataFrame]:
+    """Sums of every web and ad pull for each day, still to be computed; those of one day are in one task."""
     ensure_checkpoint_dir(spark)
-    tables = Tables(spark, root)
-    web, ads = (with_declared_columns(getattr(tables, name), name) for name in ("web_traffic", "ad_performance"))
+    web, ads = (with_declared_columns(read_in_small_tasks(spark, root, name), name) for name in ("web_traffic", "ad_performance"))
     count, largest = pull_store.day_sizes(web)
     web = pull_store.split_web_pulls(web, count, slim=True, day_parts=1 + largest // pull_store.ROWS_PER_DAY_PART).rows
     ads = pull_store.split_ad_pulls(ads, ads.count()).rows
@@ -33,7 +33,7 @@ def _sums(spark: SparkSession, root: str, cfg: RunConfig) -> tuple[DataFrame, Da
 
 def pull_sums(spark: SparkSession, root: str, cfg: RunConfig) -> tuple[DataFrame, DataFrame]:
     """Sums of every web and ad pull for each day, computed in one pass over each landed table and kept."""
-    web, ads = _sums(spark, root, cfg)
+    web, ads = day_sums(spark, root, cfg)
     return web.checkpoint(), ads.checkpoint()
 
 
@@ -80,7 +80,7 @@ class AttributionRun:
     @classmethod
     def from_sums(cls, spark: SparkSession, root: str, cfg: RunConfig) -> AttributionRun:
         """A run that has read each landed source once, down to sums for each day; absent columns count as nulls."""
-        web, ads = _sums(spark, root, cfg)
+        web, ads = day_sums(spark, root, cfg)
         # Only the pulls that count are kept.
         days = pull_store.latest_pulls(web, pull_store.WEB_DAY, together=True).checkpoint()
         return cls(spark, root, cfg, web_days=days, staged_ads=pull_store.staged_ads(ads, together=True).checkpoint())

@@ -12,6 +12,7 @@ from reachbook.operators import quality
 from reachbook.plans import pull_store, snapshots
 from reachbook.plans.attribution_run import attribution_run, quality_report
 from reachbook.plans.run import AttributionRun
+from reachbook.sources import tables
 from reachbook.sources.staging import stage_ad_performance, stage_web_traffic
 from reachbook.sources.tables import Tables, read_table
 
@@ -159,3 +160,13 @@ def test_unclassified_shares_read_sums(spark, small, name):
     run = AttributionRun(spark, small, CFG)
     main, _ = quality.split_web_by_pinning(run.staged_web, run.properties)
     assert found.exceptAll(getattr(quality, name)(main, run.staged_ads, CFG)).isEmpty() and not found.isEmpty()
+
+
+def test_dealt_rows_are_read_in_small_tasks(spark, small, monkeypatch):
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 10_000)
+    whole, dealt = (read(spark, small, "web_traffic") for read in (read_table, tables.read_in_small_tasks))
+    assert dealt.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
+    assert dealt.exceptAll(whole).isEmpty() and dealt.count() == whole.count()
+    assert dealt.sparkSession is spark and spark.conf.get("spark.sql.files.maxPartitionBytes") == setting
+    assert "Union" not in dealt._jdf.queryExecution().optimizedPlan().toString()
