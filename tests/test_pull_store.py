@@ -170,3 +170,9 @@ def test_dealt_rows_are_read_in_small_tasks(spark, small, monkeypatch):
     assert dealt.exceptAll(whole).isEmpty() and dealt.count() == whole.count()
     assert dealt.sparkSession is spark and spark.conf.get("spark.sql.files.maxPartitionBytes") == setting
     assert "Union" not in dealt._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_restatements_shuffle_only_days_of_the_window(spark, small):
+    plan = jobs.late_data_restatement(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    dealt = plan.split("RepartitionByExpression")
+    assert len(dealt) == 3 and all(">= 2026-03-30" in below for below in dealt[1:])
