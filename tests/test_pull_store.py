@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reachbook import jobs
 from reachbook.config import RunConfig
 from reachbook.operators import quality
+from reachbook.operators.windows import reporting_window
 from reachbook.plans import pull_store, snapshots
 from reachbook.plans.attribution_run import attribution_run, quality_report
 from reachbook.plans.run import AttributionRun
@@ -176,3 +177,10 @@ def test_restatements_shuffle_only_days_of_the_window(spark, small):
     plan = jobs.late_data_restatement(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     dealt = plan.split("RepartitionByExpression")
     assert len(dealt) == 3 and all(">= 2026-03-30" in below for below in dealt[1:])
+
+
+def test_runs_on_sums_can_leave_out_other_dates(spark, small):
+    window = reporting_window(CFG.as_of, CFG.cadence, CFG.periods)
+    run, whole = AttributionRun.from_sums(spark, small, CFG, window), AttributionRun.from_sums(spark, small, CFG)
+    for part, all_days in ((run.web_days, whole.web_days), (run.staged_ads, whole.staged_ads)):
+        assert 0 < part.count() == all_days.where(F.col("date").between(*window)).count() < all_days.count()
